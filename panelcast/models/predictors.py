@@ -26,12 +26,13 @@ class Rule:
     """A prediction that needs no fitting: any column over the features, a pandas UDF included."""
 
     expression: Column
+    name: str = "rule"
 
     def inputs(self) -> list[Column]:
-        return [self.expression.alias("rule_value")]
+        return [self.expression.alias(self.name)]
 
     def predict(self, rows: DataFrame, schedule: DataFrame, timeline: Timeline) -> DataFrame:
-        return rows_to_predict(rows, schedule, timeline).withColumn("y_hat", F.col("rule_value"))
+        return rows_to_predict(rows, schedule, timeline).withColumn("y_hat", F.col(self.name))
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,9 @@ from panelcast.session import materialize
 
 Order = Sequence[Column | str]
 
+# Whether the n ranks that end at n_so_far include one that is less than 1 away from the middle rank.
+_HOLDS_MIDDLE = "n > 0 AND n_so_far - n < middle AND n_so_far > middle - 1"
+
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over a group's rows up to and including each row."""
@@ -60,51 +63,60 @@ def _running(
     return sliced.join(carried, slice_keys).select(*rows.columns, result.alias(name))
 
 
-def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group, the counts of present and missing values, their extremes, mean and exact median.
+def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str) -> DataFrame:
+    """Per group and column, named in ``label``: present and missing counts, extremes, mean and exact median.
 
     Spark's ``median`` holds a group's values in one task's memory. Instead, a first pass counts the
     values by order of magnitude, and a second ranks only those of the magnitudes in the middle.
     ``rows`` is read twice.
     """
-    keys = list(keys)
+    cell = [*keys, "column_no"]
+    values = F.posexplode(F.expr(f"array({', '.join(columns)})")).alias("column_no", "value")
+    summary = materialize(_summarize_bands(rows.select(*keys, values), cell))
+
+    brackets = summary.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(column_no, bracket))) AS brackets"))
+    candidates = (
+        join_lookup(rows, brackets, keys)
+        .select(*keys, "brackets", values)
+        .where("value BETWEEN brackets[column_no].bracket.low AND brackets[column_no].bracket.high")
+        .groupBy(*cell, "value", F.expr("brackets[column_no].bracket.middle AS middle"))
+        .agg(F.count("*").alias("n"))
+    )
+    medians = (
+        running_total(candidates, cell, ["value"], F.col("n"), "n_so_far")
+        .where(_HOLDS_MIDDLE)
+        .groupBy(*cell)
+        .agg(F.avg("value").alias("median_value"))
+    )
+    statistics = ("n_present", "n_missing", "min_value", "max_value", "mean_value", "median_value")
+    name = F.lit(list(columns))[F.col("column_no")].alias(label)
+    return summary.join(medians, cell, "left").select(*keys, name, *statistics)
+
+
+def _summarize_bands(values: DataFrame, cell: list[str]) -> DataFrame:
+    """All statistics but the median, and a ``bracket`` of values with the ``middle`` rank within it."""
     # Rises with the value, in two steps per doubling; the offset lifts the least double above zero.
-    band = F.expr(f"IF({column} = 0, 0, signum({column}) * floor(2 * log2(abs({column})) + 2200))")
-    banded = rows.select(*keys, F.col(column).alias("value"), band.alias("band"))
-    bands = banded.groupBy(*keys, "band").agg(
+    band = F.expr("IF(value = 0, 0, signum(value) * floor(2 * log2(abs(value)) + 2200))").cast("int")
+    bands = values.groupBy(*cell, band.alias("band")).agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         F.sum("value").alias("total"),
     )
-    group = Window.partitionBy(*keys)
-    ranks = {
-        "n_below": F.sum("n").over(group.orderBy("band")) - F.col("n"),
-        "middle": (F.sum("n").over(group) + 1) / 2,
-    }
-    bands = materialize(bands.withColumns(ranks))
-
-    # Ranks n_below + 1 to n_below + n include one that is less than 1 away from the middle rank.
-    holds_middle = "n > 0 AND n_below < middle AND n_below + n > middle - 1"
-    middle_bands = bands.where(holds_middle).select(*keys, "band", "n_below", "middle")
-    candidates = (
-        join_lookup(banded, middle_bands, [*keys, "band"])
-        .groupBy(*middle_bands.columns, "value")
-        .agg(F.count("*").alias("n"))
-    )
-    medians = (
-        running_total(candidates, [*keys, "band"], ["value"], F.col("n"), "n_so_far")
-        .withColumn("n_below", F.expr("n_below + n_so_far - n"))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg("value").alias("median_value"))
-    )
-    summary = bands.groupBy(*keys).agg(
-        F.sum("n").alias("n_present"),
-        (F.sum("n_rows") - F.sum("n")).alias("n_missing"),
-        F.min("low").alias("min_value"),
-        F.max("high").alias("max_value"),
-        F.try_divide(F.sum("total"), F.sum("n")).alias("mean_value"),
+    group = Window.partitionBy(*cell)
+    ranks = {"n_so_far": F.sum("n").over(group.orderBy("band")), "middle": (F.sum("n").over(group) + 1) / 2}
+    bracket = {"low": "min(low)", "high": "max(high)", "middle": "max(middle - n_so_far + n)"}
+    fields = ", ".join(f"{value} FILTER (WHERE {_HOLDS_MIDDLE}) AS {name}" for name, value in bracket.items())
+    return (
+        bands.withColumns(ranks)
+        .groupBy(*cell)
+        .agg(
+            F.sum("n").alias("n_present"),
+            (F.sum("n_rows") - F.sum("n")).alias("n_missing"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("mean_value"),
+            F.expr(f"struct({fields}) AS bracket"),
+        )
     )
-    return summary.join(medians, keys, "left")

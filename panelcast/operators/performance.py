@@ -72,6 +72,12 @@ def with_curve(days: DataFrame, timeline: Timeline) -> DataFrame:
     )
 
 
+def mark_validation(curves: DataFrame, splits: DataFrame, key: str) -> DataFrame:
+    """Add ``is_val_split`` to curves: true on the ``val_split_date`` that ``splits`` gives their ``key``."""
+    marked = curves.join(splits.select(key, "val_split_date"), key)
+    return marked.selectExpr(*curves.columns, "bar_date <=> val_split_date AS is_val_split")
+
+
 def curve_measures(win_above: float = FLAT_DAY) -> list[Column]:
     """The aggregates that sum up a curve."""
     return [

@@ -47,7 +47,7 @@ gaps AS (
     FROM ({current_candles_of("candles")}))
 SELECT counted.*,
        count(*) FILTER (coalesce(if(isnan(mean_dollars), NULL, mean_dollars), 0) = 0) AS n_no_price,
-       count(*) FILTER (if(isnan(high_dollars), NULL, high_dollars) < if(isnan(low_dollars), NULL, low_dollars)) AS n_bad_range,
+       count(*) FILTER (high_dollars < low_dollars AND NOT isnan(low_dollars)) AS n_bad_range,
        count(*) FILTER (ts != date_trunc('day', ts)) AS n_off_midnight,
        max(bar_date) - min(bar_date) + 1 - count(*) AS n_missing_days, coalesce(max(gap), 0) AS longest_gap
 FROM counted JOIN gaps USING (ticker) GROUP BY ALL
@@ -55,8 +55,8 @@ FROM counted JOIN gaps USING (ticker) GROUP BY ALL
 
 CANDLE_TRADE_RECONCILIATION_SQL = f"""
 WITH summed AS (
-    SELECT c.ticker, c.bar_date, coalesce(if(isnan(c.volume), NULL, c.volume), 0) AS volume, count(trade_id) AS n_trades,
-           coalesce(sum(if(isnan(count_fp), NULL, count_fp)), 0) AS traded
+    SELECT c.ticker, c.bar_date, coalesce(if(isnan(c.volume), NULL, c.volume), 0) AS volume,
+           count(trade_id) AS n_trades, coalesce(sum(if(isnan(count_fp), NULL, count_fp)), 0) AS traded
     FROM ({current_candles_of("candles")}) c
     LEFT JOIN (SELECT DISTINCT * FROM trades) t
         ON t.ticker = c.ticker AND t.ts > c.ts - INTERVAL 24 HOURS AND t.ts <= c.ts

@@ -76,7 +76,7 @@ def median_regression_fit(
     )
     y_hat = F.expr(" + ".join(["intercept", *(f"coef_{name} * {name}" for name in features)]))
     return (
-        join_lookup(rows, models.join(describe(rows, keys, "target"), keys), keys)
+        join_lookup(rows, models.join(describe(rows, keys, ["target"], "column"), keys), keys)
         .withColumns({"y_true": F.col("target"), "y_hat": y_hat})
         .groupBy(*keys, F.col("n_present").alias("n_rows"), *terms)
         .agg(measures.mae().alias("train_mae"), measures.mae("median_value").alias("baseline_mae"))

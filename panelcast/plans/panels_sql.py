@@ -4,7 +4,8 @@ from panelcast.columns import CANDLE_VALUES
 
 HISTORY_WINDOW_SCAN_SQL = """
 SELECT candle_id, split_part(ticker, '-', 1) AS series_ticker, ticker, ts, ts::DATE AS bar_date,
-       if(isnan(mean_dollars), NULL, mean_dollars) * 100 AS price, coalesce(if(isnan(volume), NULL, volume), 0) AS volume
+       if(isnan(mean_dollars), NULL, mean_dollars) * 100 AS price,
+       coalesce(if(isnan(volume), NULL, volume), 0) AS volume
 FROM candles
 WHERE ts BETWEEN TIMESTAMPTZ '2025-03-01 00:00:00+00' AND TIMESTAMPTZ '2026-03-01 00:00:00+00'
 """

@@ -76,8 +76,8 @@ def liquid_ticker_screen(spark: SparkSession, data_dir: str, min_obs: int = DEFA
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every feature per series, with the exact median that could stand in for a missing input."""
     names = feature_names()
-    rows = materialize(ticker_feature_matrix(spark, data_dir).withColumn("series_ticker", series_of()))
-    return describe(rows.unpivot("series_ticker", names, "feature", "value"), ["series_ticker", "feature"], "value")
+    rows = ticker_feature_matrix(spark, data_dir).select(series_of().alias("series_ticker"), *names)
+    return describe(materialize(rows), ["series_ticker"], names, "feature")
 
 
 def serving_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,16 +96,15 @@ def approx_dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "approx_ticker_days": F.xxhash64("ticker", "bar_date"),
     }
     sketches = [F.hll_sketch_agg(identity, HLL_PRECISION).alias(name) for name, identity in identities.items()]
-    months = (
+    months = materialize(
         read_table(spark, data_dir, "trades")
         .withColumn("bar_date", utc_day("ts"))
-        .groupBy(F.trunc("bar_date", "month").alias("month"))
+        .groupBy(F.trunc("bar_date", "month").alias("period"))
         .agg(F.count("*").alias("n_rows"), *sketches)
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in identities]
-    period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("all")).alias("period")
-    periods = months.rollup("month").agg(F.sum("n_rows").alias("n_rows"), *estimates)
-    return periods.select(period, "n_rows", *identities)
+    totals = [F.zeroifnull(F.sum("n_rows")), *map(F.hll_union_agg, identities)]
+    periods = months.withColumn("period", F.date_format("period", "yyyy-MM")).union(months.agg(F.lit("all"), *totals))
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in identities})
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,10 +89,7 @@ def pnl_curve(spark: SparkSession, data_dir: str, val_ratio: float = splits.DEFA
     """The equal-weight daily and cumulative PnL with its drawdown, marking where validation begins."""
     days = materialize(performance.daily_pnl(forecast_pnl(spark, data_dir), FORECASTER_DAYS))
     marks = splits.calendar_of(days, SERIES_DAYS).groupBy("series_ticker").agg(splits.validation_date(val_ratio))
-    curves = performance.with_curve(days, FORECASTER_DAYS)
-    return curves.join(marks, "series_ticker").selectExpr(
-        *curves.columns, "bar_date <=> val_split_date AS is_val_split"
-    )
+    return performance.mark_validation(performance.with_curve(days, FORECASTER_DAYS), marks, "series_ticker")
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

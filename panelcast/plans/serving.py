@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import DEFAULT_LAGS
+from panelcast.columns import DEFAULT_LAGS, typed
 from panelcast.functions.names import model_name_of, series_of
-from panelcast.functions.times import DAY, EPOCH, epoch_micros, in_window, micros, utc_day
+from panelcast.functions.times import in_window, utc_day
 from panelcast.models.boosting import fit_boosted
 from panelcast.models.serving import answer_observations, score, serve_last_session
 from panelcast.models.settings import DEFAULT_SETTINGS, Settings, settings_column
@@ -21,9 +21,10 @@ from panelcast.operators.aliases import CHALLENGER, PRODUCTION
 from panelcast.operators.backtest import error_and_pnl
 from panelcast.operators.features import feature_vector, row_hash
 from panelcast.operators.observations import parse_observations
-from panelcast.operators.performance import trade_on_sign
+from panelcast.operators.performance import RESULT_VALUES, trade_on_sign
+from panelcast.operators.replay import Replay
 from panelcast.operators.skew import join_lookup
-from panelcast.operators.timeline import TICKER_DAYS, Timeline
+from panelcast.operators.timeline import Timeline
 from panelcast.plans.features import training_rows
 from panelcast.session import materialize, resolve_output_dir, run_together
 from panelcast.sources.catalog import read_history, read_table
@@ -46,6 +47,19 @@ POSITION_COLUMNS = (
     "weight AS signal",
     "weighted_pnl AS pnl",
 )
+POSITION_SCHEMA = f"series_ticker STRING, ticker STRING, bar_date DATE, model_id BIGINT, {typed(RESULT_VALUES)}"
+
+
+def session_pnl_table(spark: SparkSession, output_dir: str) -> Table:
+    """What the daily job has served, by series and date."""
+    layout = {"key": ["series_ticker", "bar_date"], "partition_by": ["bar_date"], "sort_by": ["ticker"]}
+    return Table(spark, f"{output_dir}/session_pnl", POSITION_SCHEMA, **layout)
+
+
+def session_history_table(spark: SparkSession, output_dir: str) -> Table:
+    """What replays of the daily job have served, by run date."""
+    layout = {"key": ["run_date"], "partition_by": ["run_date"], "sort_by": ["ticker"]}
+    return Table(spark, f"{output_dir}/session_pnl_history", f"run_date DATE, {POSITION_SCHEMA}", **layout)
 
 
 def resolve_model_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,6 +68,17 @@ def resolve_model_aliases(spark: SparkSession, data_dir: str, output_dir: str |
     return aliases.describe_aliases(registry.changes(), registry.versions())
 
 
+def promote_run(
+    spark: SparkSession, data_dir: str, output_dir: str, run_id: int, set_at: datetime, alias_name: str = PRODUCTION
+) -> DataFrame:
+    """Register the saved models, point an alias to that of one run, and return the run's aliases."""
+    registry = Registry(spark, data_dir, output_dir)
+    registry.register_saved()
+    registry.set_alias(run_id, alias_name, set_at)
+    model = registry.published().where(F.col("run_id") == run_id)
+    return resolve_model_aliases(spark, data_dir, output_dir).join(model, "model_id", "semi")
+
+
 def score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each observation with its name's production model, and store the ``predictions``.
 
@@ -139,8 +164,7 @@ def yesterday_pnl(
         .where("model_id IS NULL")
         .selectExpr("series_ticker", "IF(bar_date IS NULL, 'too_few_dates', 'no_model') AS reason")
     )
-    layout = {"key": ["series_ticker", "bar_date"], "partition_by": ["bar_date"], "sort_by": ["ticker"]}
-    table = Table(spark, f"{output_dir}/session_pnl", positions.schema, **layout)
+    table = session_pnl_table(spark, output_dir)
     run_together(spark, lambda: table.write(positions), lambda: store(skipped, f"{output_dir}/skipped_series"))
     return positions
 
@@ -171,45 +195,15 @@ def yesterday_pnl_backfill(
 ) -> DataFrame:
     """Replay the daily job for each of a range of ``run_dates``, knowing only what was known that noon.
 
-    All dates run as one job. A row is visible to an unbroken range of run dates, so trades are summed
-    per range first, and only the sums are repeated per date. A rerun replaces only its own dates in
-    ``session_pnl_history``.
+    All dates run as one job. A rerun replaces only its own dates in ``session_pnl_history``.
     """
     output_dir = resolve_output_dir(spark, output_dir)
     registry = Registry(spark, data_dir, output_dir)
-    if run_dates[0] > run_dates[1]:
-        raise ValueError(f"The first run date lies after the last: {run_dates}.")
-    first, last = map(F.lit, run_dates)
-
-    def per_run_date(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
-
-    def visible(rows: DataFrame, known_from: Column, last_run: Column) -> DataFrame:
-        runs = {"first_run": F.greatest(_first_run_date(known_from), first), "last_run": F.least(last_run, last)}
-        return rows.withColumns(runs).where("first_run <= last_run")
-
-    span = in_window(datetime.combine(run_dates[1], SERVING_TIME), window_days + (run_dates[1] - run_dates[0]).days)
-    last_in_window = F.date_add(_last_run_date(F.col("ts")), window_days)
-    history = [visible(rows.where(span), F.greatest("ts", "received_at"), last_in_window) for rows in read_history(spark, data_dir)]
-    cells = panel.build_cells(*history, TICKER_DAYS.within("first_run", "last_run"))
-    panels = panel.panel_of(panel.merge_cells(per_run_date(cells), TICKER_DAYS.within("run_date")))
-
-    changes = per_run_date(visible(registry.changes(PRODUCTION), F.col("set_at"), last))
-    models = aliases.loadable(aliases.current_aliases(changes, ["run_date"]), registry.versions())
+    replay = Replay(*run_dates, SERVING_TIME)
+    panels = replay.panels(*read_history(spark, data_dir), window_days)
+    then_set = aliases.current_aliases(replay.alias_changes(registry.changes(PRODUCTION)), ["run_date"])
+    models = aliases.loadable(then_set, registry.versions())
     served = serve_last_session(panels, models, registry.versions(), DEFAULT_LAGS, ["run_date"])
     positions = served.positions.selectExpr("run_date", *POSITION_COLUMNS)
-    layout = {"key": ["run_date"], "partition_by": ["run_date"], "sort_by": ["ticker"]}
-    replayed = spark.range(1).select(F.explode(F.sequence(first, last)).alias("run_date"))
-    Table(spark, f"{output_dir}/session_pnl_history", positions.schema, **layout).write(positions, clear=replayed)
+    session_history_table(spark, output_dir).write(positions, clear=replay.run_dates(spark))
     return positions
-
-
-def _last_run_date(ts: Column) -> Column:
-    """The date of the last daily run at or before an instant."""
-    after_midnight = epoch_micros(datetime.combine(EPOCH, SERVING_TIME))
-    return utc_day(F.timestamp_micros(F.unix_micros(ts) - after_midnight))
-
-
-def _first_run_date(ts: Column) -> Column:
-    """The date of the first daily run at or after an instant."""
-    return _last_run_date(F.timestamp_micros(F.unix_micros(ts) + (micros(DAY) - 1)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,7 @@ from panelcast.sources.tables import Table
 # A stop loses at most one batch of about this many runs, less their logged trials.
 RUNS_PER_BATCH = 20_000
 
+SERIES_COUNTS = ("n_tickers", "n_days")
 TRAINING_SCORES = ("mean_r2_train", "mean_acc_train")
 SERIES_MEASURES = (*REPORT_MEASURES, "baseline_total_pnl", *TRAINING_SCORES, "best_val_mse")
 TICKER_MEASURES = (*REPORT_MEASURES, *TRAINING_SCORES, "best_val_mae")
@@ -105,17 +106,10 @@ def series_train_and_backtest(
     if batches := list(_unfinished_batches(requests, summaries)):
         sources = ("market_pages", "candle_pages", "trade_pages")
         listings, candles, trades = read_landed(spark, data_dir, output_dir, *sources)
-        listed, ledger = materialize(listed_tickers(listings)), Ledger(spark, output_dir)
+        listed = materialize(listed_tickers(listings))
         for batch in batches:
             runs = _prepare_listed_series(batch, listed, candles, trades)
-            ledger.log(series_run_entries(runs.checked, listed))
-            best = materialize(best_settings(tune(runs, "mse", ledger), "mse"))
-            summary, _ = run_together(
-                spark,
-                lambda: _backtest_series(runs, best, ledger, f"{output_dir}/series"),
-                lambda: save_final_models(runs, best, Registry(spark, data_dir, output_dir)),
-            )
-            summaries.write(summary)
+            summaries.write(_complete_series_runs(runs, listed, data_dir, output_dir))
     return summaries.read().join(requests, "run_id", "semi")
 
 
@@ -132,11 +126,8 @@ def ticker_train_and_backtest(
     summaries = Table(spark, f"{output_dir}/tickers/summary", TICKER_SUMMARY_SCHEMA)
     if batches := list(_unfinished_batches(requests, summaries)):
         candles, trades = read_landed(spark, data_dir, output_dir, "ticker_pages", "trade_pages")
-        ledger = Ledger(spark, output_dir)
         for batch in batches:
-            runs = prepare_ticker_runs(batch, candles, trades)
-            best = materialize(best_settings(tune(runs, "mae", ledger), "mae"))
-            summaries.write(_backtest_tickers(runs, best, ledger, f"{output_dir}/tickers"))
+            summaries.write(_complete_ticker_runs(prepare_ticker_runs(batch, candles, trades), output_dir))
     return summaries.read().join(requests, "run_id", "semi")
 
 
@@ -162,14 +153,30 @@ def _prepare_listed_series(
     has_listing = listed.select("series_ticker", F.lit(True).alias("is_listed")).distinct()
     status = F.expr("IF(status = 'no_candles' AND is_listed IS NULL, 'no_tickers', status)")
     checked = runs.checked.join(has_listing, "series_ticker", "left").withColumn("status", status)
-    return Runs(materialize(checked.drop("is_listed")), runs.rows, runs.timeline)
+    return replace(runs, checked=materialize(checked.drop("is_listed")))
+
+
+def _complete_series_runs(runs: Runs, listed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
+    spark = runs.rows.sparkSession
+    ledger = Ledger(spark, output_dir)
+    ledger.log(series_run_entries(runs.checked, listed))
+    best = materialize(best_settings(tune(runs, "mse", ledger), "mse"))
+    summary, _ = run_together(
+        spark,
+        lambda: _backtest_series(runs, best, f"{output_dir}/series"),
+        lambda: save_final_models(runs, best, Registry(spark, data_dir, output_dir)),
+    )
+    outcomes = summary.select("*", "settings.*")
+    ledger.log(as_entries(outcomes, ["status", *SEARCH_SPACE], [*SERIES_COUNTS, *SERIES_MEASURES]))
+    return summary
 
 
-def _backtest_series(runs: Runs, best: DataFrame, ledger: Ledger, folder: str) -> DataFrame:
+def _backtest_series(runs: Runs, best: DataFrame, folder: str) -> DataFrame:
+    spark, model = runs.rows.sparkSession, list(MODEL_DAYS.keys)
     backtest = backtest_boosted(runs.rows, runs.schedule(), with_baseline(best), runs.timeline)
-    results, model = backtest.results, list(MODEL_DAYS.keys)
+    results = backtest.results.select(*model, "bar_date", "ticker", *RESULT_VALUES)
     metrics, reports = run_together(
-        results.sparkSession,
+        spark,
         lambda: materialize(backtest.refit_metrics.drop("on_rhythm")),
         lambda: materialize(performance.panel_report(results, MODEL_DAYS)),
     )
@@ -177,31 +184,28 @@ def _backtest_series(runs: Runs, best: DataFrame, ledger: Ledger, folder: str) -
     tuned = reports.join(performance.mean_training_scores(metrics, model), model).where("model = 'opt'")
     summary = _summarize(runs.checked.drop("n_tickers"), tuned.join(baseline, "run_id").join(best, "run_id"), results)
 
-    counts = ("n_tickers", "n_days")
     published = summary.where("status = 'ok'").select(
-        "run_id", "series_ticker", "val_split_date", *counts, *map(as_published, SERIES_MEASURES), "settings"
+        *map(as_published, ["run_id", "series_ticker", "val_split_date", *SERIES_COUNTS, *SERIES_MEASURES]),
+        F.col("settings").alias("best_params"),
     )
     curves = performance.with_curve(performance.daily_pnl(results, MODEL_DAYS), MODEL_DAYS)
-    curves = curves.join(summary.select("run_id", "val_split_date"), "run_id").selectExpr(
-        *curves.columns, "bar_date <=> val_split_date AS is_val_split"
-    )
     export = _Exporter(folder, summary.select("run_id", export_name_of().alias("export_name")))
     run_together(
-        results.sparkSession,
-        lambda: export("results", results.select(*model, "bar_date", "ticker", *RESULT_VALUES), ["bar_date", "ticker"]),
-        lambda: export("refit_metrics", metrics, ["fit_date"]),
-        lambda: export("ticker_pnl", performance.ticker_totals(results, model), performance.best_first()),
-        lambda: export("curves", curves, ["bar_date"]),
+        spark,
+        lambda: export("results", results, ["bar_date", "ticker"], split_by=["model"]),
+        lambda: export("refit_metrics", metrics, ["model", "fit_date"]),
+        lambda: export("ticker_pnl", performance.ticker_totals(results, model), ["model", *performance.best_first()]),
+        lambda: export("curves", performance.mark_validation(curves, summary, "run_id"), ["model", "bar_date"]),
         lambda: export("comparison", performance.compare_reports(reports, ["run_id"], "model", "opt", "def")),
-        lambda: export("reports", published.withColumnRenamed("settings", "best_params"), file_format="json"),
-        lambda: ledger.log(
-            as_entries(summary.select("*", "settings.*"), ["status", *SEARCH_SPACE], [*counts, *SERIES_MEASURES])
-        ),
+        lambda: export("reports", published, file_format="json"),
     )
     return summary
 
 
-def _backtest_tickers(runs: Runs, best: DataFrame, ledger: Ledger, folder: str) -> DataFrame:
+def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
+    spark = runs.rows.sparkSession
+    ledger = Ledger(spark, output_dir)
+    best = materialize(best_settings(tune(runs, "mae", ledger), "mae"))
     backtest = backtest_boosted(runs.rows, runs.schedule(), best.withColumn("model", F.lit("opt")), runs.timeline)
     results, metrics = backtest.results, materialize(backtest.training_scores_on_rhythm())
     curves = performance.ticker_curves(results, runs.timeline)
@@ -209,11 +213,11 @@ def _backtest_tickers(runs: Runs, best: DataFrame, ledger: Ledger, folder: str)
     reports = reports.join(performance.mean_training_scores(metrics, ["run_id"]), "run_id", "left")
     summary = _summarize(runs.checked, reports, results)
 
-    export = _Exporter(folder, summary.select("run_id", export_name_of("ticker").alias("export_name")))
+    export = _Exporter(f"{output_dir}/tickers", summary.select("run_id", export_name_of("ticker").alias("export_name")))
     run_together(
-        results.sparkSession,
+        spark,
         lambda: export("results", results.select("run_id", "ts", *RESULT_VALUES), ["ts"]),
-        lambda: export("refit_metrics", metrics.withColumnRenamed("fit_date", "fit_ts"), ["fit_ts"]),
+        lambda: export("refit_metrics", metrics, ["fit_ts"]),
         lambda: export("curves", curves.select("run_id", "ts", "cum_pnl", "drawdown"), ["ts"]),
         lambda: ledger.log(as_entries(summary, ["ticker", "status", *RUN_ARGUMENTS], ["n_days", *TICKER_MEASURES])),
     )
@@ -223,8 +227,9 @@ def _backtest_tickers(runs: Runs, best: DataFrame, ledger: Ledger, folder: str)
 def _summarize(checked: DataFrame, reports: DataFrame, results: DataFrame) -> DataFrame:
     """Every request with its report. A run in which a fit failed gets none, and the status 'failed'."""
     broken = results.where("y_hat IS NULL").select("run_id").distinct()
-    summary = checked.join(reports.join(broken, "run_id", "anti"), "run_id", "left")
-    return materialize(summary.withColumn("status", F.expr("IF(status = 'ok' AND n_days IS NULL, 'failed', status)")))
+    reported = materialize(checked.join(reports.join(broken, "run_id", "anti"), "run_id"))
+    others = checked.join(reported, "run_id", "anti").drop("val_split_date").replace("ok", "failed", "status")
+    return materialize(reported.unionByName(others, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)
@@ -235,9 +240,14 @@ class _Exporter:
     names: DataFrame
 
     def __call__(
-        self, table: str, rows: DataFrame, sort_by: Sequence[str | Column] = (), file_format: str = "csv"
+        self,
+        table: str,
+        rows: DataFrame,
+        sort_by: Sequence[str | Column] = (),
+        split_by: Sequence[str] = (),
+        file_format: str = "csv",
     ) -> None:
         named = join_lookup(rows, self.names, ["run_id"])
-        folders = ["export_name", "run_id", *(["model"] if "model" in rows.columns else [])]
+        folders = ["export_name", "run_id", *split_by]
         layout = {"key": ["run_id"], "partition_by": folders, "sort_by": sort_by, "file_format": file_format}
         Table(rows.sparkSession, f"{self.folder}/{table}", named.schema, **layout).write(named)

@@ -74,12 +74,11 @@ class Registry:
         }
         self.registered.write(ranked.withColumns(numbers))
 
-    def set_alias(self, model_name: str, alias_name: str, version_no: int, set_at: datetime) -> None:
-        """Point an alias to a version from ``set_at`` on."""
-        wanted = (F.col("model_name") == model_name) & (F.col("version_no") == version_no)
-        version = self.versions().where(wanted).select("model_name", "model_id")
+    def set_alias(self, run_id: int, alias_name: str, set_at: datetime) -> None:
+        """Point an alias of its name to a run's registered model, from ``set_at`` on."""
+        version = self.published().where(F.col("run_id") == run_id)
         if version.isEmpty():
-            raise ValueError(f"{model_name} has no version {version_no}.")
+            raise ValueError(f"Run {run_id} has no registered model.")
         last_id = self.changes().agg(F.max("change_id")).first()[0] or 0
         change = {"change_id": F.lit(last_id + 1).cast("bigint"), "alias_name": F.lit(alias_name)}
         self.alias_changes.write(version.withColumns({**change, "set_at": instant(set_at)}))

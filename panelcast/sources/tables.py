@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A table is compacted before it would take more writes than this on top of its last full one.
+# A table with a key is compacted before it would take more writes than this on top of its last full one.
 MAX_DELTAS = 64
 
 _FORMAT_OPTIONS = {
@@ -92,7 +92,7 @@ class Table:
         recorded = _progress_of(commits)
         if progress is not None and recorded is not None and progress <= recorded:
             return
-        if len(commits) > MAX_DELTAS:
+        if self.key and len(commits) > MAX_DELTAS:
             self.compact()
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))

@@ -25,6 +25,7 @@ from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 DAY_KEY = TICKER_DAYS.columns
 BOOK_KEY = ["series_ticker", "forecaster", "bar_date"]
 FORECAST_KEY = ["forecaster", "ticker", "bar_date"]
+INPUT_KEY = ["is_candle", *FORECAST_KEY]
 
 PRICE_FEATURES = (
     "ret_1",
@@ -83,7 +84,7 @@ def stream_forecast_settlement(
     """
     folder = f"{resolve_output_dir(spark, output_dir)}/live_pnl"
     current = _current_inputs(pace.read(spark, data_dir, "forecasts"), pace.read(spark, data_dir, "candles"))
-    inputs = Table(spark, f"{folder}/inputs", current.schema, key=["is_candle", *FORECAST_KEY])
+    inputs = Table(spark, f"{folder}/inputs", current.schema, key=INPUT_KEY)
     settlements = Table(spark, f"{folder}/settlements", SETTLEMENT_SCHEMA, key=FORECAST_KEY)
     books = Table(spark, f"{folder}/daily_pnl", BOOK_SCHEMA, key=BOOK_KEY)
 
@@ -107,9 +108,9 @@ def _touched_histories(table: Table, batch_no: int) -> DataFrame:
 
 def _current_inputs(forecasts: DataFrame, candles: DataFrame) -> DataFrame:
     """The latest ``value`` of each forecast, and of each day's price."""
-    filings = forecasts.selectExpr("false AS is_candle", *FORECAST_KEY, "forecast_id AS version", "expected_return AS value")
+    filings = forecasts.select(F.lit(False), *FORECAST_KEY, "forecast_id", "expected_return")
     quotes = candles.select(F.lit(True), F.lit(""), "ticker", utc_day("ts"), "candle_id", price_in_cents())
-    return latest_by(filings.union(quotes), ["is_candle", *FORECAST_KEY], "version", ["value"])
+    return latest_by(filings.union(quotes).toDF(*INPUT_KEY, "version", "value"), INPUT_KEY, "version", ["value"])
 
 
 def _settle(inputs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.models.serving import answer_observations
 from panelcast.operators.aliases import PRODUCTION
 from panelcast.operators.observations import parse_observations
+from panelcast.operators.skew import join_lookup
 from panelcast.session import materialize, resolve_output_dir
 from panelcast.sources.registry import Registry
 from panelcast.sources.tables import Table
@@ -15,7 +16,6 @@ from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 ANSWER_SCHEMA = (
     "observation_id BIGINT, requested_at TIMESTAMP, model_id BIGINT, n_missing INT, prediction DOUBLE"
 )
-UNANSWERED_SCHEMA = "observation_id BIGINT, model_name STRING, requested_at TIMESTAMP, features ARRAY<DOUBLE>"
 
 
 def stream_score_observations(
@@ -30,12 +30,17 @@ def stream_score_observations(
     in_production = registry.resolve(PRODUCTION).select("model_name", "model_id")
     models = materialize(in_production.join(registry.versions().drop("model_name"), "model_id"))
     names = models.select("model_name", "model_id")
+    observations = parse_observations(pace.read(spark, data_dir, "observations"))
+    received = Table(spark, f"{folder}/received", observations.schema)
+    unanswered = Table(spark, f"{folder}/unanswered", observations.schema)
     answers = Table(spark, f"{folder}/predictions", ANSWER_SCHEMA)
-    unanswered = Table(spark, f"{folder}/unanswered", UNANSWERED_SCHEMA)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        unanswered.write(batch.join(names, "model_name", "anti"), batch_no)
-        answers.write(answer_observations(batch, names, "model_name", models).where("model_id IS NOT NULL"), batch_no)
+        # Read back from a table, the batch gets the adaptive joins that a stream's own plans lack.
+        received.write(batch, batch_no)
+        new = received.written_at(batch_no)
+        unanswered.write(join_lookup(new, names, ["model_name"], "anti"), batch_no)
+        answers.write(answer_observations(new, names, "model_name", models).where("model_id IS NOT NULL"), batch_no)
 
-    wait_for(start(parse_observations(pace.read(spark, data_dir, "observations")), handle, f"{folder}/state", pace))
+    wait_for(start(observations, handle, f"{folder}/state", pace))
     return answers.read()

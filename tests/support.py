@@ -1,24 +1,42 @@
-"""Running the DuckDB statements, and comparing tables."""
+"""Running the DuckDB statements, comparing tables, and looking at what jobs have written."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from panelcast.sources.catalog import SCHEMAS
+from panelcast.sources.tables import Table
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows, handed over through Arrow so that no Python worker is needed."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    return sorted((tuple(row.values()) for row in rows.toArrow().to_pylist()), key=repr)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -30,6 +48,39 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def written_files(output_dir: str, table: str, pattern: str) -> list[Path]:
+    """The files of a table's newest write."""
+    return sorted(max(Path(output_dir, table).glob("commit=*")).rglob(pattern))
+
+
+def last_write(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The rows of a Parquet table's newest write."""
+    return spark.read.parquet(str(max(Path(output_dir, table).glob("commit=*"))))
+
+
+def n_writes(output_dir: str, table: str) -> int:
+    return len(list(Path(output_dir, table).glob("commit=*/_SUCCESS")))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_in(table: str, after_writes: int = 0) -> Iterator[None]:
+    """Kill the job in a write to ``table``, once its files are there but not yet its marker."""
+    commit, writes = Table._commit, itertools.count()
+
+    def interrupted(self: Table, rows: DataFrame, kind: str, progress: int | None) -> None:
+        commit(self, rows, kind, progress)
+        if self.path.endswith(f"/{table}") and next(writes) == after_writes:
+            (max(Path(self.path).glob("commit=*")) / "_SUCCESS").unlink()
+            raise Stopped("Stopped on purpose")
+
+    with mock.patch.object(Table, "_commit", interrupted), pytest.raises(Exception, match="Stopped on purpose"):
+        yield
+
+
 def as_pandas(rows: DataFrame | pa.Table, order: Sequence[str] = ()) -> pd.DataFrame:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.to_pandas().sort_values(list(order)).reset_index(drop=True)
