@@ -91,7 +91,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run any job with its default arguments, and store what it returns under 'jobs'."""
     job = options.job
     folder = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return store(job(spark, options.data_dir, **folder), f"{options.output_dir}/jobs/{job.__name__}")
+    return store(job(spark, options.data_dir, **folder), f"{options.output_dir}/jobs/{job.__name__}").read()
 
 
 def _run_arguments(options: argparse.Namespace) -> RunArguments:

@@ -7,12 +7,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.functions.measures import r_squared_of
-from panelcast.models.moments import MIN_VARIANCE, History, Moments, final_moments, solve_from_moments
+from panelcast.models import scores
+from panelcast.models.moments import MIN_VARIANCE, History, Moments, solve_by_date, solve_overall
 from panelcast.operators.skew import apply_in_shards
 from panelcast.operators.timeline import Timeline
 
@@ -45,36 +45,21 @@ def line_training_scores(rows: DataFrame, lines: DataFrame, timeline: Timeline,
     """
     keys, time = list(timeline.keys), timeline.time
     fit = [*keys, "fit_date"]
-    totals = StructType.fromDDL("n DOUBLE, mean DOUBLE, deviations DOUBLE, errors DOUBLE, hits DOUBLE")
 
     def score(shard: pa.Table, its_lines: pa.Table) -> pa.Table:
         shard = shard.sort_by(time)
         x, y = shard[feature].to_numpy(), shard["target"].to_numpy()
         ends = np.searchsorted(shard[time].to_numpy(), its_lines["fit_date"].to_numpy())
-        intercepts, slopes = its_lines["intercept"].to_numpy(), its_lines["slope"].to_numpy()
-        sums, signs = np.zeros((len(totals), len(ends))), np.sign(y)
-        for line in np.flatnonzero(ends):
-            n = ends[line]
-            y_hat, mean = intercepts[line] + slopes[line] * x[:n], y[:n].sum() / n
-            squares = np.square(y[:n] - mean).sum(), np.square(y[:n] - y_hat).sum()
-            sums[:, line] = n, mean, *squares, np.count_nonzero(np.sign(y_hat) == signs[:n])
-        return pa.table([*its_lines.select(fit).columns, *sums], names=[*fit, *totals.names])
-
-    moves = rows.where("target != 0").select(*timeline.columns, "ticker", feature, "target")
-    schema = StructType([*lines.select(*fit).schema, *totals])
-    shards = apply_in_shards(moves, lines, keys, ["ticker"], score, schema)
-    n, all_shards = F.col("n"), Window.partitionBy(*fit)
-    mean = F.try_divide(F.sum(n * F.col("mean")).over(all_shards), F.sum(n).over(all_shards))
-    deviations = F.expr("sum(deviations + n * offset * offset)")
-    return (
-        shards.withColumn("offset", F.col("mean") - mean)
-        .groupBy(*fit)
-        .agg(
-            F.sum(n).cast("bigint").alias("n_train"),
-            r_squared_of(F.sum(n), F.sum("errors"), deviations).alias("r2_train"),
-            F.when(F.sum(n) > 1, F.try_divide(F.sum("hits"), F.sum(n))).alias("acc_train"),
-        )
-    )
+        sums = [
+            line | scores.sums_of(y[:end], line["intercept"] + line["slope"] * x[:end])
+            for line, end in zip(its_lines.to_pylist(), ends)
+        ]
+        return pa.Table.from_pylist(sums)
+
+    schema = StructType([*lines.select(*fit).schema, *scores.sums_schema()])
+    examples = rows.select(*timeline.columns, "ticker", feature, "target")
+    sums = scores.merge_sums(apply_in_shards(examples, lines, keys, ["ticker"], score, schema), fit)
+    return sums.select(*fit, F.col("n_moved").alias("n_train"), *scores.training_scores())
 
 
 def linear_prediction(n_features: int) -> Column:
@@ -91,31 +76,31 @@ def fit_expanding_ridge(rows: DataFrame, timeline: Timeline, penalty: float) ->
         return pa.Table.from_pylist(fits)
 
     time_type = rows.schema[timeline.time].dataType.simpleString()
-    return solve_from_moments(rows, timeline, solve, f"fit_date {time_type}, {LINEAR_SCHEMA}")
+    return solve_by_date(rows, timeline, solve, f"fit_date {time_type}, {LINEAR_SCHEMA}")
 
 
-def fit_ridge_path(rows: DataFrame, timeline: Timeline, penalties: Sequence[float]) -> DataFrame:
+def fit_ridge_path(rows: DataFrame, keys: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """Per group and penalty, numbered by ``trial_no``, the ridge model of all rows."""
 
-    def solve(history: History) -> pa.Table:
-        moments = final_moments(history)
-        fits = [{"trial_no": no, "penalty": p, **_ridge(moments, p)} for no, p in enumerate(penalties)]
-        return pa.Table.from_pylist([{**fit, "n_train": moments.n_rows} for fit in fits])
+    def solve(moments: Moments) -> pa.Table:
+        fits = [
+            {"trial_no": trial_no, "penalty": penalty, "n_train": moments.n_rows, **_ridge(moments, penalty)}
+            for trial_no, penalty in enumerate(penalties)
+        ]
+        return pa.Table.from_pylist(fits)
 
-    columns = f"trial_no INT, penalty DOUBLE, n_train BIGINT, {LINEAR_SCHEMA}"
-    return solve_from_moments(rows, timeline, solve, columns)
+    return solve_overall(rows, keys, solve, f"trial_no INT, penalty DOUBLE, n_train BIGINT, {LINEAR_SCHEMA}")
 
 
 def fit_elastic_net(
-    rows: DataFrame, timeline: Timeline, names: Sequence[str], l1_penalty: float, l2_penalty: float
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], l1_penalty: float, l2_penalty: float
 ) -> DataFrame:
     """Per group and term, the coefficient on the standardised scale that minimises
     ``mse / 2 + l1_penalty * sum(|c|) + l2_penalty * sum(c ** 2)``."""
     if l1_penalty < 0 or l2_penalty <= 0:
         raise ValueError("A unique minimum needs l1_penalty >= 0 and l2_penalty > 0.")
 
-    def solve(history: History) -> pa.Table:
-        moments = final_moments(history)
+    def solve(moments: Moments) -> pa.Table:
         _, covariance, with_target = moments.standardized()
         coefficients = _descend_coordinates(covariance, with_target, l1_penalty, l2_penalty)
         return pa.table(
@@ -128,7 +113,7 @@ def fit_elastic_net(
         )
 
     columns = "term STRING, feature_mean DOUBLE, feature_std DOUBLE, coefficient DOUBLE"
-    return solve_from_moments(rows, timeline, solve, columns)
+    return solve_overall(rows, keys, solve, columns)
 
 
 def _ridge(moments: Moments, penalty: float) -> dict:
@@ -138,7 +123,9 @@ def _ridge(moments: Moments, penalty: float) -> dict:
     return {"intercept": moments.mean[-1] - weights @ moments.mean[:-1], "weights": weights}
 
 
-def _descend_coordinates(covariance, with_target, l1_penalty: float, l2_penalty: float) -> np.ndarray:
+def _descend_coordinates(
+    covariance: np.ndarray, with_target: np.ndarray, l1_penalty: float, l2_penalty: float
+) -> np.ndarray:
     coefficients, moved = np.zeros(len(with_target)), np.inf
     while moved > 1e-13 * max(1.0, np.abs(coefficients).max()):
         before = coefficients.copy()

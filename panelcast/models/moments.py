@@ -1,13 +1,13 @@
-"""Means and co-moments of long vectors by group and date, for least-squares fits of any size.
+"""Means and co-moments of long vectors, for least-squares fits of any size.
 
-However many rows a date has, the triangular factor of their QR decomposition has the same sums of
-products in at most as many rows as there are columns. Rows are *condensed* to that in parallel, after
-which a group's whole history is bounded by its calendar and fits into one task.
+However many rows a key has, the triangular factor of their QR decomposition has the same sums of
+products in at most as many rows as there are columns. Rows are *condensed* to that like any aggregate:
+first within each task, and again after the shuffle. What remains of a group fits into one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,15 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.models.arrays import to_matrix, to_vectors
 from panelcast.operators.skew import apply_per_group
 from panelcast.operators.timeline import Timeline
 
-# The rows of one group and date are condensed in up to this many parts.
-N_SALTS = 16
-
 # A feature with less variance than this is constant, and is left out of a fit.
 MIN_VARIANCE = 1e-12
 
@@ -35,6 +31,14 @@ class Moments(NamedTuple):
     mean: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def of(cls, condensed: np.ndarray) -> Moments:
+        """From rows, condensed or not, whose first column began as all ones."""
+        ones, values = condensed[:, 0], condensed[:, 1:]
+        mean = ones @ values / (ones @ ones)
+        deviations = values - np.outer(ones, mean)
+        return cls(np.rint(ones @ ones), mean, deviations.T @ deviations)
+
     def merge(self, other: Moments) -> Moments:
         n_rows, shift = self.n_rows + other.n_rows, other.mean - self.mean
         between = np.outer(shift, shift * (self.n_rows * other.n_rows / n_rows))
@@ -58,30 +62,26 @@ class Moments(NamedTuple):
 History = Iterator[tuple[object, Moments]]
 
 
-def solve_from_moments(
-    rows: DataFrame, timeline: Timeline, solve: Callable[[History], pa.Table], columns: str
+def solve_overall(
+    rows: DataFrame, keys: Sequence[str], solve: Callable[[Moments], pa.Table], columns: str
 ) -> DataFrame:
-    """Call ``solve`` per group with its dates in order, each with the moments of all rows up to it.
-
-    ``rows`` has a ``ticker``, complete ``features`` and a ``target``.
-    """
-    vectors = rows.select(
-        *timeline.columns,
-        F.pmod(F.xxhash64("ticker"), F.lit(N_SALTS)).alias("salt"),
-        F.expr("concat(array(1D), features, array(target)) AS vector"),
-    )
-    ordered = vectors.repartition(*timeline.columns, "salt").drop("salt")
-    ordered = ordered.sortWithinPartitions(*timeline.columns)
-    condensed = ordered.mapInArrow(partial(_condense, keys=timeline.columns), ordered.schema)
-    time = timeline.time
+    """Call ``solve`` with the moments of each group of rows, which have complete ``features`` and a ``target``."""
+    condensed = _condensed(rows, list(keys))
+    return apply_per_group(condensed, keys, lambda group: solve(Moments.of(to_matrix(group["vector"]))), columns)
+
+
+def solve_by_date(rows: DataFrame, timeline: Timeline, solve: Callable[[History], pa.Table], columns: str) -> DataFrame:
+    """Call ``solve`` per group with its dates in order, each with the moments of all rows up to it."""
+    condensed, time = _condensed(rows, timeline.columns), timeline.time
     return apply_per_group(condensed, timeline.keys, lambda group: solve(_history(group, time)), columns)
 
 
-def final_moments(history: History) -> Moments:
-    """The moments of all of a group's rows."""
-    for _, moments in history:
-        last = moments
-    return last
+def _condensed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    def within_tasks(vectors: DataFrame) -> DataFrame:
+        return vectors.sortWithinPartitions(*keys).mapInArrow(partial(_condense, keys=keys), vectors.schema)
+
+    vectors = rows.selectExpr(*keys, "concat(array(1D), features, array(target)) AS vector")
+    return within_tasks(within_tasks(vectors).repartition(*keys))
 
 
 def _runs(rows: pa.Table, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,9 +114,6 @@ def _history(condensed: pa.Table, time: str) -> History:
     matrix, so_far = to_matrix(rows["vector"]), None
     starts, ends = _runs(rows, [time])
     for date, start, end in zip(rows[time].take(starts).to_pylist(), starts, ends):
-        ones, values = matrix[start:end, 0], matrix[start:end, 1:]
-        mean = ones @ values / (ones @ ones)
-        deviations = values - np.outer(ones, mean)
-        on_date = Moments(np.rint(ones @ ones), mean, deviations.T @ deviations)
+        on_date = Moments.of(matrix[start:end])
         so_far = on_date if so_far is None else so_far.merge(on_date)
         yield date, so_far

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import measures
-from panelcast.models.boosting import fit_boosted
-from panelcast.models.ensembles import predict
+from panelcast.models.boosting import forecast_boosted
 from panelcast.models.search import RANDOM_TRIALS, propose_trials
 from panelcast.models.settings import SEARCH_SPACE
 from panelcast.operators.runs import Runs
 from panelcast.operators.skew import join_lookup
-from panelcast.operators.splits import mark_training_rows
+from panelcast.operators.splits import mark_training_rows, training_size
 from panelcast.operators.tracking import as_entries, logged_trials
 from panelcast.session import materialize
 from panelcast.sources.ledger import Ledger
 
 LOSSES = {"mse": measures.mse, "mae": measures.mae}
+TRIAL_KEY = ["run_id", "trial_no"]
 
 
 def tune(runs: Runs, loss: str, ledger: Ledger) -> DataFrame:
@@ -30,47 +30,29 @@ def tune(runs: Runs, loss: str, ledger: Ledger) -> DataFrame:
     size: a wave's fits are independent, and the next wave learns from all before it. Each wave is
     logged when it ends, and a restarted search goes on from the ledger.
     """
-    metric, error = f"val_{loss}", LOSSES[loss]
+    metric, n_train = f"val_{loss}", training_size("n_rows", F.col("val_ratio"))
+    sizes = [n_train.alias("n_train"), (F.col("n_rows") - n_train).alias("n_val")]
+    searches = runs.accepted.select("run_id", "series_ticker", "n_trials", *sizes)
     split = mark_training_rows(runs.rows, runs.calendar, runs.timeline, F.col("val_ratio"))
-    training = split.where("is_train")
-    validation = split.where("NOT is_train").selectExpr("run_id", "row_hash", "features", "target AS y_true")
-    sizes = split.groupBy("run_id").agg(
-        F.expr("count_if(is_train) AS n_train"),
-        F.expr("count_if(NOT is_train) AS n_val"),
-        F.expr("avg(target) FILTER (WHERE is_train) AS y_base"),
-    )
-    searches = materialize(runs.accepted.select("run_id", "series_ticker", "n_trials").join(sizes, "run_id"))
+    split = split.selectExpr("run_id", "NOT is_train AS is_held_out", "row_hash", "features", "target")
 
     def trials_so_far() -> DataFrame:
-        return logged_trials(ledger.entries(), metric, SEARCH_SPACE)
+        return logged_trials(ledger.entries(searches), metric, SEARCH_SPACE)
 
-    trial = ["run_id", "trial_no"]
     for wave_end in _wave_ends(searches.agg(F.max("n_trials")).first()[0] or 0):
         so_far = searches.withColumn("n_trials", F.least("n_trials", F.lit(wave_end)))
         wave = materialize(propose_trials(so_far, trials_so_far()).join(searches, "run_id"))
-        fits = wave.select(*trial, "n_train", F.struct(*SEARCH_SPACE).alias("settings"))
-        models = fit_boosted(training, fits, ["run_id"])
-        scored = predict(join_lookup(validation, wave.select(*trial), ["run_id"]), models, trial, ["row_hash"])
-        outcomes = wave.join(scored.groupBy(*trial).agg(error().alias(metric)), trial, "left")
-        ledger.log(as_entries(outcomes, params=list(SEARCH_SPACE), metrics=[metric]))
-
-    baselines = join_lookup(validation, searches.select("run_id", "y_base"), ["run_id"])
-    baselines = baselines.groupBy("run_id").agg(error("y_base").alias(f"baseline_{loss}"))
-    best_first = Window.partitionBy("run_id").orderBy(F.asc_nulls_last(metric), "trial_no")
+        errors = _validate(split, wave).groupBy(*TRIAL_KEY).agg(LOSSES[loss]().alias(metric))
+        ledger.log(as_entries(wave.join(errors, TRIAL_KEY, "left"), params=list(SEARCH_SPACE), metrics=[metric]))
+
+    baselines = _predict_mean(split).groupBy("run_id").agg(LOSSES[loss]().alias(f"baseline_{loss}"))
+    settings = [F.col(name).cast(bounds.data_type) for name, bounds in SEARCH_SPACE.items()]
+    is_best = F.row_number().over(Window.partitionBy("run_id").orderBy(F.asc_nulls_last(metric), "trial_no")) == 1
     return (
         searches.join(trials_so_far().withColumnRenamed("error", metric), "run_id")
         .where("trial_no < n_trials")
         .join(baselines, "run_id", "left")
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
-        .select(
-            *trial,
-            "n_train",
-            "n_val",
-            *(F.col(name).cast(bounds.data_type) for name, bounds in SEARCH_SPACE.items()),
-            f"baseline_{loss}",
-            metric,
-            "is_best",
-        )
+        .select(*TRIAL_KEY, "n_train", "n_val", *settings, f"baseline_{loss}", metric, is_best.alias("is_best"))
     )
 
 
@@ -80,6 +62,19 @@ def best_settings(trials: DataFrame, loss: str) -> DataFrame:
     return trials.where("is_best").select("run_id", settings, F.col(f"val_{loss}").alias(f"best_val_{loss}"))
 
 
+def _validate(split: DataFrame, wave: DataFrame) -> DataFrame:
+    """Each trial's predictions of the held-out rows, which follow the others as true follows false."""
+    settings = f"struct({', '.join(SEARCH_SPACE)}) AS settings"
+    tested = ["n_val AS n_test", "true AS first_test", "true AS last_test"]
+    fits = wave.where("n_train > 0 AND n_val > 0").selectExpr(*TRIAL_KEY, settings, "n_train", *tested)
+    return forecast_boosted(split, fits, ["run_id"], "is_held_out")
+
+
+def _predict_mean(split: DataFrame) -> DataFrame:
+    means = split.where("NOT is_held_out").groupBy("run_id").agg(F.avg("target").alias("y_hat"))
+    return join_lookup(split.where("is_held_out"), means, ["run_id"]).withColumnRenamed("target", "y_true")
+
+
 def _wave_ends(n_trials: int) -> Iterator[int]:
     end = 0
     while end < n_trials:

@@ -40,7 +40,7 @@ class Backtest:
     @classmethod
     def prepare(cls, matrix: DataFrame, *predictors: Predictor, timeline: Timeline = SERIES_DAYS) -> Backtest:
         inputs = {str(column): column for predictor in predictors for column in predictor.inputs()}
-        names = dict.fromkeys([*timeline.keys, "ticker", timeline.time, "target"])
+        names = dict.fromkeys([*timeline.keys, "series_ticker", "ticker", timeline.time, "target"])
         return cls(materialize(matrix.select(*names, *inputs.values())), timeline)
 
     def calendar(self) -> DataFrame:

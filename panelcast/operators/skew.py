@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,8 @@ ROWS_PER_SHARD = 50_000
 # Bounds the broadcast list of keys to split. Any key beyond it holds under 1/100,000 of the rows.
 MAX_SPLIT_KEYS = 100_000
 
+CogroupFunction = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
     """Per key, ``columns`` of the row with the highest ``version``; rows equal in it must be copies.
@@ -39,12 +41,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def large_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
+    """The keys with more than ``rows_per_shard`` rows and their ``_n_shards``, marked for broadcast."""
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_n_shards"))
+    return F.broadcast(sizes.where("_n_shards > 1").orderBy(F.desc("_n_shards"), *keys).limit(MAX_SPLIT_KEYS))
+
+
+def with_shard(rows: DataFrame, large: DataFrame, spread_by: Sequence[str] | None) -> DataFrame:
+    """Add ``_shard``: one of its key's shards by a hash of ``spread_by``, or without that, each of them."""
+    n_shards = F.coalesce("_n_shards", F.lit(1))
+    shard = F.pmod(F.xxhash64(*spread_by), n_shards) if spread_by else F.explode(F.sequence(F.lit(0), n_shards - 1))
+    return rows.join(large, large.drop("_n_shards").columns, "left").select(*rows.columns, shard.alias("_shard"))
+
+
 def apply_in_shards(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], pa.Table],
+    function: CogroupFunction,
     schema: StructType,
 ) -> DataFrame:
     """Call ``function`` on shards of each key's rows, giving every shard the key's ``lookup`` rows.
@@ -52,29 +67,28 @@ def apply_in_shards(
     A large key is cut into shards of about ``ROWS_PER_SHARD`` rows by a hash of ``spread_by``, and
     only such keys have their lookup rows copied. ``rows`` is read twice, first to count it.
     """
-    keys = list(keys)
-    split_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_n_shards"))
-        .where("_n_shards > 1")
-        .orderBy(F.desc("_n_shards"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    n_shards = F.coalesce("_n_shards", F.lit(1))
+    large = large_keys(rows, keys, ROWS_PER_SHARD)
+    shards, copies = with_shard(rows, large, spread_by), with_shard(lookup, large, None)
+    return apply_to_cogroups(shards, copies, [*keys, "_shard"], function, schema)
+
+
+def apply_to_cogroups(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], function: CogroupFunction, schema: StructType
+) -> DataFrame:
+    """Call ``function`` on each group of ``rows``, with the ``lookup`` rows that share its keys.
+
+    A group is held in memory, so the caller must have bounded its size.
+    """
     arrow_schema = to_arrow_schema(schema.toNullable())
 
-    def sharded(side, shard):
-        side = side.join(split_keys, keys, "left").withColumn("_shard", shard).drop("_n_shards")
-        return side.toDF(*side.columns).groupBy(*keys, "_shard")
+    def grouped(side: DataFrame) -> GroupedData:
+        # Fresh column identities, as both sides often descend from the same DataFrame.
+        return side.toDF(*side.columns).groupBy(*keys)
 
-    def apply(shard, its_lookup):
-        if not shard.num_rows:
-            return arrow_schema.empty_table()
-        return function(shard, its_lookup).select(arrow_schema.names).cast(arrow_schema)
+    def apply(group, its_lookup):
+        return _conformed(function(group, its_lookup) if group.num_rows else group, arrow_schema)
 
-    shards = sharded(rows, F.pmod(F.xxhash64(*spread_by), n_shards))
-    copies = sharded(lookup, F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    return shards.cogroup(copies).applyInArrow(apply, schema.toNullable())
+    return grouped(rows).cogroup(grouped(lookup)).applyInArrow(apply, schema.toNullable())
 
 
 def apply_per_group(
@@ -90,9 +104,7 @@ def apply_per_group(
 
     def apply(group):
         result = function(group)
-        if not result.num_rows:
-            return arrow_schema.empty_table()
-        return with_keys_of(group, keys, result).select(arrow_schema.names).cast(arrow_schema)
+        return _conformed(with_keys_of(group, keys, result), arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
@@ -108,3 +120,7 @@ def with_keys_of(group: pa.Table, keys: Sequence[str], result: pa.Table) -> pa.T
 def task_limit(spark: SparkSession) -> int:
     """How many numbers one task may hold for a single fit; larger fits are spread over many tasks."""
     return int(spark.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
+
+
+def _conformed(result: pa.Table, schema: pa.Schema) -> pa.Table:
+    return result.select(schema.names).cast(schema) if result.num_rows else schema.empty_table()

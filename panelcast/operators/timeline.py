@@ -53,3 +53,6 @@ TICKER_TIMES = Timeline(("ticker",), "ts")
 SERIES_DAYS = Timeline(("series_ticker",))
 RUN_DAYS = Timeline(("run_id",))
 RUN_TIMES = Timeline(("run_id",), "ts")
+
+# All series together, under a constant key.
+POOL_DAYS = Timeline(("pool",))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +13,15 @@ from panelcast.columns import typed
 from panelcast.functions.measures import n_moved
 from panelcast.functions.numbers import snap_to_zero
 from panelcast.models import linear
-from panelcast.models.predictors import Line, Ridge, Rule
+from panelcast.models.predictors import Line, Ridge, Rule, SparkEstimator
+from panelcast.models.settings import SEED
 from panelcast.operators import performance, splits
 from panelcast.operators.backtest import Backtest, Predictor, error_and_pnl
 from panelcast.operators.features import with_features
 from panelcast.operators.panel import exact_time_panel
 from panelcast.operators.performance import RESULT_VALUES
 from panelcast.operators.splits import DEFAULT_MIN_TRAIN
-from panelcast.operators.timeline import SERIES_DAYS, TICKER_TIMES, Timeline
+from panelcast.operators.timeline import POOL_DAYS, SERIES_DAYS, TICKER_TIMES, Timeline
 from panelcast.plans.features import training_rows
 from panelcast.session import materialize, resolve_output_dir
 from panelcast.sources.catalog import read_table
@@ -65,6 +67,16 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str, penalty: float = 0.1)
     return walk_forward(spark, data_dir, Ridge(penalty)).drop("n_train")
 
 
+def pooled_forest_backtest(
+    spark: SparkSession, data_dir: str, refit_freq: int = 120, n_trees: int = 30
+) -> DataFrame:
+    """Backtest one Spark ML random forest across all series, as an alternative to per-series boosting."""
+    forest = SparkEstimator(RandomForestRegressor(numTrees=n_trees, minInstancesPerNode=20, seed=SEED))
+    matrix = training_rows(spark, data_dir).withColumn("pool", F.lit(0))
+    backtest = Backtest.prepare(matrix, forest, timeline=POOL_DAYS)
+    return backtest.run(forest, backtest.schedule(refit_freq=refit_freq)).select(*ROW_KEY, "n_train", *RESULT_VALUES)
+
+
 def ticker_walk_forward_linear(
     spark: SparkSession, data_dir: str, min_train: int = DEFAULT_MIN_TRAIN
 ) -> DataFrame:
@@ -88,11 +100,8 @@ def refit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     testing = backtest.run(TREND_LINE, schedule).groupBy(*SERIES_DAYS.columns)
     testing = testing.agg(n_moved().alias("n_test"), *performance.accuracy_measures("r2_test", "acc_test"))
     training = _training_scores(backtest, schedule).withColumnRenamed("fit_date", "bar_date")
-    return (
-        testing.join(training, SERIES_DAYS.columns, "left")
-        .fillna(0, ["n_train"])
-        .select(*SERIES_DAYS.columns, "n_train", "n_test", "r2_train", "acc_train", "r2_test", "acc_test")
-    )
+    columns = ("n_train", "n_test", "r2_train", "acc_train", "r2_test", "acc_test")
+    return testing.join(training, SERIES_DAYS.columns).select(*SERIES_DAYS.columns, *columns)
 
 
 def linear_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:

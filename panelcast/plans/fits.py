@@ -18,15 +18,12 @@ from panelcast.operators.features import feature_vector, row_hash
 from panelcast.operators.ordering import describe
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.splits import calendar_of, mark_training_rows
-from panelcast.operators.timeline import SERIES_DAYS, Timeline
+from panelcast.operators.timeline import POOL_DAYS, SERIES_DAYS, Timeline
 from panelcast.plans.features import training_rows
 from panelcast.session import materialize
 
-# All series together, under the constant key ``pool``.
-POOL_DAYS = Timeline(("pool",))
-
 # Returns are mostly noise, so shallow trees hold up best on later rows; each level is also a pass.
-POOLED_SETTINGS = Settings(max_depth=3)
+POOLED_SETTINGS = Settings(max_depth=2)
 
 MEDIAN_FEATURES = ("ret_1", "ret_mean_5", "dist_50", "vol_imbalance")
 
@@ -39,7 +36,7 @@ def ridge_penalty_search(
 ) -> DataFrame:
     """Try each penalty on each series' chronological split, and mark the best; ties go to the first."""
     split = _split_rows(spark, data_dir, SERIES_DAYS)
-    models = linear.fit_ridge_path(split.where("is_train"), SERIES_DAYS, penalties)
+    models = linear.fit_ridge_path(split.where("is_train"), ["series_ticker"], penalties)
     validation = split.where("NOT is_train").withColumnRenamed("target", "y_true")
     trials = (
         join_lookup(validation, models, ["series_ticker"])
@@ -58,7 +55,7 @@ def elastic_net_fit(
 ) -> DataFrame:
     """Fit one sparse linear model across all series; features that carry no signal get coefficient 0."""
     rows = _vector_rows(spark, data_dir)
-    return linear.fit_elastic_net(rows, POOL_DAYS, vector_names(), l1_penalty, l2_penalty).drop("pool")
+    return linear.fit_elastic_net(rows, ["pool"], vector_names(), l1_penalty, l2_penalty).drop("pool")
 
 
 def median_regression_fit(
@@ -138,4 +135,4 @@ def _fit_pooled(spark: SparkSession, data_dir: str, settings: Settings) -> tuple
     split = _split_rows(spark, data_dir, POOL_DAYS)
     training = split.where("is_train")
     fits = training.groupBy("pool").agg(F.count("*").alias("n_train"), settings_column(settings))
-    return split, fit_boosted(training, materialize(fits), ["pool"], always_spread=True)
+    return split, fit_boosted(training, fits, ["pool"], always_spread=True)

@@ -80,7 +80,7 @@ def page_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     found = [pages.faulty_pages(read_table(spark, data_dir, name), name) for name in pages.PARSERS]
     path = f"{resolve_output_dir(spark, output_dir)}/faulty_pages"
-    return store(reduce(DataFrame.unionByName, found), path).drop("payload")
+    return store(reduce(DataFrame.unionByName, found), path).read().drop("payload")
 
 
 def series_panel_from_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def series_panel_from_pages(spark: SparkSession, data_dir: str, output_dir: str
         f"{output_dir}/series_panel",
         partition_by=["bar_month"],
         sort_by=["series_ticker", "bar_date", "ticker"],
-    )
+    ).read()
     _report_absent(listings, stored, "series_ticker", f"{output_dir}/series_without_candles")
     return stored.drop("bar_month")
 
@@ -111,7 +111,7 @@ def ticker_panel_from_pages(spark: SparkSession, data_dir: str, output_dir: str
     """
     output_dir = resolve_output_dir(spark, output_dir)
     candles, trades = read_landed(spark, data_dir, output_dir, "ticker_pages", "trade_pages")
-    stored = store(panel.exact_time_panel(candles, trades), f"{output_dir}/ticker_panel")
+    stored = store(panel.exact_time_panel(candles, trades), f"{output_dir}/ticker_panel").read()
     requested = read_table(spark, data_dir, "ticker_pages")
     _report_absent(requested, stored, "ticker", f"{output_dir}/tickers_without_candles")
     return stored

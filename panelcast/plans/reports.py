@@ -17,7 +17,7 @@ from panelcast.plans.panels import price_panel
 from panelcast.session import materialize, resolve_output_dir
 from panelcast.sources.catalog import read_table
 from panelcast.sources.ledger import Ledger
-from panelcast.sources.tables import store
+from panelcast.sources.tables import EXPORT_ROWS, ONE_FILE, store
 
 FORECASTER_DAYS = Timeline(("series_ticker", "forecaster"))
 FORECASTER_TICKER_DAYS = Timeline(("forecaster", "ticker"))
@@ -37,7 +37,7 @@ def performance_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     report = materialize(_reports(spark, data_dir))
     published = report.select(*map(measures.as_published, report.columns), export_name_of().alias("export_name"))
     path = f"{resolve_output_dir(spark, output_dir)}/forecaster_reports"
-    store(published, path, partition_by=["export_name"], file_format="json")
+    store(published, path, partition_by=["export_name"], rows_per_file=ONE_FILE, file_format="json")
     return report
 
 
@@ -49,7 +49,7 @@ def ticker_performance_report(spark: SparkSession, data_dir: str, output_dir: st
     """
     output_dir, timeline = resolve_output_dir(spark, output_dir), FORECASTER_TICKER_DAYS
     curves = performance.ticker_curves(forecast_pnl(spark, data_dir), timeline)
-    report = performance.ticker_report(store(curves, f"{output_dir}/ticker_curves"), timeline)
+    report = performance.ticker_report(store(curves, f"{output_dir}/ticker_curves").read(), timeline)
     runs = report.select(
         *map(measures.as_published, report.columns),
         F.xxhash64(*timeline.keys).alias("run_id"),
@@ -68,8 +68,9 @@ def backtest_results_export(spark: SparkSession, data_dir: str, output_dir: str
         f"{resolve_output_dir(spark, output_dir)}/forecast_results",
         partition_by=folder,
         sort_by=["bar_date", "ticker"],
+        rows_per_file=EXPORT_ROWS,
         file_format="csv",
-    )
+    ).read()
     # Neither folder names nor CSV fields tell an empty text from a missing one, and these are never missing.
     return (
         exported.fillna("", [*folder, "ticker"])
@@ -115,6 +116,7 @@ def ticker_total_pnl(spark: SparkSession, data_dir: str, output_dir: str | None
         f"{resolve_output_dir(spark, output_dir)}/forecaster_ticker_pnl",
         partition_by=["export_name", "forecaster"],
         sort_by=performance.best_first(),
+        rows_per_file=EXPORT_ROWS,
         file_format="csv",
     )
     return ranked

@@ -90,7 +90,7 @@ def score_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
     models = registry.resolve(PRODUCTION).select("model_name", "model_id")
     answers = answer_observations(observations, models, "model_name", registry.versions())
     columns = ("observation_id", "model_name", "model_id", "n_missing", "prediction")
-    return store(answers.select(*columns), f"{output_dir}/predictions")
+    return store(answers.select(*columns), f"{output_dir}/predictions").read()
 
 
 def score_observations_as_of(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,10 +113,10 @@ def train_and_score_observations(
     """
     matrix = training_rows(spark, data_dir)
     rows = materialize(matrix.select(model_name_of().alias("model_name"), row_hash(), feature_vector(), "target"))
-    fits = materialize(rows.groupBy("model_name").agg(F.count("*").alias("n_train"), settings_column(settings)))
-    fitted = fit_boosted(rows, fits, ["model_name"]).join(fits, "model_name")
+    fits = rows.groupBy("model_name").agg(F.count("*").alias("n_train"), settings_column(settings))
+    fitted = fit_boosted(rows, fits, ["model_name"]).select("*", settings_column(settings))
     path = f"{resolve_output_dir(spark, output_dir)}/trained_models"
-    saved = store(fitted.withColumn("model_id", F.monotonically_increasing_id()), path)
+    saved = store(fitted.withColumn("model_id", F.monotonically_increasing_id()), path).read()
     observations = parse_observations(read_table(spark, data_dir, "observations"))
     answers = answer_observations(observations, saved.select("model_name", "model_id", "n_train"), "model_name", saved)
     has_model = "model_id IS NOT NULL AS has_model"

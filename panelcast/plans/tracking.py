@@ -10,7 +10,7 @@ from panelcast.models.search import propose_trials
 from panelcast.models.settings import DEFAULT_TRIALS, MAIN_SETTINGS, SEARCH_SPACE
 from panelcast.operators import tracking
 from panelcast.operators.ordering import number_rows
-from panelcast.operators.runs import RUN_ARGUMENTS, dataset_bounds, in_run_windows
+from panelcast.operators.runs import dataset_bounds, in_run_windows, series_run_entries
 from panelcast.plans.runs import series_requests
 from panelcast.session import materialize, resolve_output_dir
 from panelcast.sources.catalog import read_table
@@ -38,14 +38,6 @@ def run_ledger_append(spark: SparkSession, data_dir: str, output_dir: str | None
     return ledger.entries().fillna(NO_TRIAL, ["trial_no"]).select(*tracking.ENTRY_KEY, "entry_text")
 
 
-def series_run_entries(runs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The entries with which series runs begin: arguments, listed tickers and dataset bounds."""
-    counts = listed.groupBy("series_ticker").agg(F.count("*").alias("n_tickers"))
-    described = runs.drop("n_tickers").join(counts, "series_ticker", "left")
-    params = ["series_ticker", *RUN_ARGUMENTS, "n_tickers", "dataset_start", "dataset_end"]
-    return tracking.as_entries(described.withColumn("val_ratio", F.format_string("%.4f", "val_ratio")), params)
-
-
 def best_logged_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier run's best trial with its tuned settings, leaving out the logged constants."""
     return tracking.best_trials(_entries(spark, data_dir), MAIN_SETTINGS)

@@ -7,7 +7,7 @@ finished, so a job that is started again keeps the finished runs and completes t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
@@ -30,19 +30,19 @@ from panelcast.operators.runs import (
     in_run_windows,
     prepare_series_runs,
     prepare_ticker_runs,
+    series_run_entries,
 )
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.splits import DEFAULT_MIN_TRAIN, DEFAULT_VAL_RATIO
 from panelcast.operators.timeline import Timeline
 from panelcast.operators.tracking import as_entries
 from panelcast.plans.runs import save_final_models, series_requests, ticker_requests
-from panelcast.plans.tracking import series_run_entries
 from panelcast.session import materialize, resolve_output_dir, run_together
-from panelcast.sources.landing import read_landed
+from panelcast.sources.landing import parse_landed, screen
 from panelcast.sources.ledger import Ledger
 from panelcast.sources.pages import listed_tickers
 from panelcast.sources.registry import Registry
-from panelcast.sources.tables import Table
+from panelcast.sources.tables import EXPORT_ROWS, ONE_FILE, Table
 
 # A stop loses at most one batch of about this many runs, less their logged trials.
 RUNS_PER_BATCH = 20_000
@@ -103,10 +103,9 @@ def series_train_and_backtest(
     output_dir = resolve_output_dir(spark, output_dir)
     requests = series_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/series/summary", SERIES_SUMMARY_SCHEMA)
-    if batches := list(_unfinished_batches(requests, summaries)):
-        sources = ("market_pages", "candle_pages", "trade_pages")
-        listings, candles, trades = read_landed(spark, data_dir, output_dir, *sources)
-        listed = materialize(listed_tickers(listings))
+    unfinished = materialize(requests.join(summaries.read(), "run_id", "anti"))
+    if batches := _batches_of(unfinished):
+        listed, candles, trades = _read_series_pages(unfinished, data_dir, output_dir)
         for batch in batches:
             runs = _prepare_listed_series(batch, listed, candles, trades)
             summaries.write(_complete_series_runs(runs, listed, data_dir, output_dir))
@@ -124,8 +123,11 @@ def ticker_train_and_backtest(
     output_dir = resolve_output_dir(spark, output_dir)
     requests = ticker_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/tickers/summary", TICKER_SUMMARY_SCHEMA)
-    if batches := list(_unfinished_batches(requests, summaries)):
-        candles, trades = read_landed(spark, data_dir, output_dir, "ticker_pages", "trade_pages")
+    unfinished = materialize(requests.join(summaries.read(), "run_id", "anti"))
+    if batches := _batches_of(unfinished):
+        tickers = unfinished.select("ticker").distinct()
+        parsed = (parse_landed(spark, data_dir, name, tickers) for name in ("ticker_pages", "trade_pages"))
+        candles, trades = screen(output_dir, *parsed)
         for batch in batches:
             summaries.write(_complete_ticker_runs(prepare_ticker_runs(batch, candles, trades), output_dir))
     return summaries.read().join(requests, "run_id", "semi")
@@ -137,11 +139,20 @@ def _single_request(spark: SparkSession, arguments: RunArguments, **subject: Col
     return request.withColumn("run_id", F.shiftrightunsigned(F.xxhash64(*request.columns), 1))
 
 
-def _unfinished_batches(requests: DataFrame, summaries: Table) -> Iterator[DataFrame]:
-    unfinished = materialize(requests.join(summaries.read(), "run_id", "anti"))
-    n_batches = math.ceil(unfinished.count() / RUNS_PER_BATCH)
-    for batch_no in range(n_batches):
-        yield unfinished.where(F.pmod(F.xxhash64("run_id"), F.lit(n_batches)) == batch_no)
+def _batches_of(requests: DataFrame) -> list[DataFrame]:
+    n_batches = math.ceil(requests.count() / RUNS_PER_BATCH)
+    return [requests.where(F.pmod(F.xxhash64("run_id"), F.lit(n_batches)) == number) for number in range(n_batches)]
+
+
+def _read_series_pages(requests: DataFrame, data_dir: str, output_dir: str) -> list[DataFrame]:
+    """The listed tickers of the requested series, their candles and their trades."""
+    spark, series = requests.sparkSession, requests.select("series_ticker").distinct()
+    (listings,) = screen(output_dir, parse_landed(spark, data_dir, "market_pages", series))
+    listed = materialize(listed_tickers(listings))
+    # Any batched response may hold candles of a listed ticker, so all of those are read.
+    candles = parse_landed(spark, data_dir, "candle_pages")
+    trades = parse_landed(spark, data_dir, "trade_pages", listed.select("ticker").distinct())
+    return [listed, *screen(output_dir, candles, trades)]
 
 
 def _prepare_listed_series(
@@ -175,11 +186,7 @@ def _backtest_series(runs: Runs, best: DataFrame, folder: str) -> DataFrame:
     spark, model = runs.rows.sparkSession, list(MODEL_DAYS.keys)
     backtest = backtest_boosted(runs.rows, runs.schedule(), with_baseline(best), runs.timeline)
     results = backtest.results.select(*model, "bar_date", "ticker", *RESULT_VALUES)
-    metrics, reports = run_together(
-        spark,
-        lambda: materialize(backtest.refit_metrics.drop("on_rhythm")),
-        lambda: materialize(performance.panel_report(results, MODEL_DAYS)),
-    )
+    metrics, reports = backtest.refit_metrics(), materialize(performance.panel_report(results, MODEL_DAYS))
     baseline = reports.where("model = 'def'").selectExpr("run_id", "total_pnl AS baseline_total_pnl")
     tuned = reports.join(performance.mean_training_scores(metrics, model), model).where("model = 'opt'")
     summary = _summarize(runs.checked.drop("n_tickers"), tuned.join(baseline, "run_id").join(best, "run_id"), results)
@@ -207,7 +214,7 @@ def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
     ledger = Ledger(spark, output_dir)
     best = materialize(best_settings(tune(runs, "mae", ledger), "mae"))
     backtest = backtest_boosted(runs.rows, runs.schedule(), best.withColumn("model", F.lit("opt")), runs.timeline)
-    results, metrics = backtest.results, materialize(backtest.training_scores_on_rhythm())
+    results, metrics = backtest.results, backtest.ticker_refit_metrics()
     curves = performance.ticker_curves(results, runs.timeline)
     reports = performance.ticker_report(curves, runs.timeline).join(best, "run_id")
     reports = reports.join(performance.mean_training_scores(metrics, ["run_id"]), "run_id", "left")
@@ -248,6 +255,14 @@ class _Exporter:
         file_format: str = "csv",
     ) -> None:
         named = join_lookup(rows, self.names, ["run_id"])
-        folders = ["export_name", "run_id", *split_by]
-        layout = {"key": ["run_id"], "partition_by": folders, "sort_by": sort_by, "file_format": file_format}
-        Table(rows.sparkSession, f"{self.folder}/{table}", named.schema, **layout).write(named)
+        Table(
+            rows.sparkSession,
+            f"{self.folder}/{table}",
+            named.schema,
+            key=["run_id"],
+            partition_by=["export_name", "run_id", *split_by],
+            sort_by=sort_by,
+            # Only tables with a row per ticker can outgrow a file.
+            rows_per_file=EXPORT_ROWS if "ticker" in rows.columns else ONE_FILE,
+            file_format=file_format,
+        ).write(named)

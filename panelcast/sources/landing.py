@@ -5,12 +5,15 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import materialize, run_together
 from panelcast.sources import pages
 from panelcast.sources.catalog import read_table
 from panelcast.sources.tables import Table
 
+MAX_BROADCAST_NAMES = 1_000_000
+
 QUARANTINE_SCHEMA = (
     "source_table STRING, page_id BIGINT, subject STRING, http_status INT, reason STRING, content STRING"
 )
@@ -21,9 +24,17 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/quarantine", QUARANTINE_SCHEMA, key=("source_table", "page_id"))
 
 
-def parse_landed(spark: SparkSession, data_dir: str, source_table: str) -> DataFrame:
-    """The records and faults of one of the four tables of responses."""
-    return pages.PARSERS[source_table](read_table(spark, data_dir, source_table))
+def parse_landed(spark: SparkSession, data_dir: str, source_table: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The records and faults of one of the four tables of responses.
+
+    ``wanted`` holds the distinct series or tickers that the caller needs. If they are few enough to
+    broadcast, the responses to other requests are not parsed. Otherwise all are, as that costs less
+    than shuffling their payloads.
+    """
+    landed = read_table(spark, data_dir, source_table)
+    if wanted is not None and wanted.count() <= MAX_BROADCAST_NAMES:
+        landed = landed.join(F.broadcast(wanted), wanted.columns, "semi")
+    return pages.PARSERS[source_table](landed)
 
 
 def screen(output_dir: str, *parsed: DataFrame, strict: bool = False) -> list[DataFrame]:

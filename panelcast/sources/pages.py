@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import CANDLE_VALUES, DOLLAR_COLUMNS, TRADE_COLUMNS, TRADE_VALUES, typed
@@ -19,7 +20,6 @@ from panelcast.functions.numbers import parse_number
 from panelcast.functions.times import parse_epoch_seconds, parse_instant
 
 FAULT_COLUMNS = ("source_table", "page_id", "subject", "http_status", "reason", "content")
-PAGE_FAULTS = ("no_response", "rate_limited", "http_error", "malformed_payload")
 
 # Numbers are declared as text: they come quoted or bare, and a bad one must not spoil its page.
 _CANDLE = f"STRUCT<end_period_ts STRING, price STRUCT<{typed(DOLLAR_COLUMNS, 'STRING')}>, volume STRING>"
@@ -54,8 +54,8 @@ def open_pages(pages: DataFrame, source_table: str) -> DataFrame:
                 WHEN closed AND corrupt IS NULL AND size(bodies) = 1 AND get(bodies, 0) IS NOT NULL THEN NULL
                 ELSE 'malformed_payload' END"""
     )
-    # Through a generator, as later filters would otherwise each get their own copy of from_json.
-    opened = pages.select("*", F.inline(F.array(envelope))).withColumn("reason", reason)
+    parsed = pages.withColumn("envelope", _once(envelope))
+    opened = parsed.select("*", "envelope.*").withColumn("reason", reason)
     return opened.select(
         *pages.columns,
         F.lit(source_table).alias("source_table"),
@@ -91,15 +91,7 @@ def parse_trade_pages(pages: DataFrame, require_id: bool = False) -> DataFrame:
     trades = open_pages(pages, "trade_pages").select(
         *FAULT_COLUMNS, "ticker", F.posexplode_outer("body.trades").alias("trade_no", "record")
     )
-    trades = trades.where("reason IS NOT NULL OR trade_no IS NOT NULL").withColumns(
-        {
-            "trade_id": F.col("record.trade_id").try_cast("bigint"),
-            "ts": parse_instant(F.col("record.created_time")),
-            "taker_side": F.col("record.taker_side"),
-        }
-    )
-    required = {"ts": "unreadable_time", **({"trade_id": "no_trade_id"} if require_id else {})}
-    checked = _check_records(trades, required, {name: f"record.{name}" for name in TRADE_VALUES})
+    checked = _read_trade(F.col("record"), require_id).add_to(trades.where("reason IS NOT NULL OR trade_no >= 0"))
     return checked.select(*FAULT_COLUMNS, "trade_no", *TRADE_COLUMNS)
 
 
@@ -122,16 +114,16 @@ def faults(records: DataFrame) -> DataFrame:
 
 
 def faulty_pages(pages: DataFrame, source_table: str) -> DataFrame:
-    """One row per page that is unusable or holds rejected records, with its unchanged payload."""
-    reason = F.when(F.col("reason").isin(*PAGE_FAULTS), F.col("reason")).otherwise("bad_records")
-    found = (
-        faults(PARSERS[source_table](pages))
-        .groupBy("source_table", "page_id", "subject", "http_status", reason.alias("reason"))
-        .count()
-        .withColumn("n_rejected", F.when(F.col("reason") == "bad_records", F.col("count")))
-        .drop("count")
+    """One row per page that is unusable or holds rejected records, with its unchanged payload.
+
+    Records are counted inside their page's row, so no payload is ever shuffled.
+    """
+    n_rejected = F.when(F.isnull("reason"), _count_rejected(F.col("body"), source_table)).cast("bigint")
+    counted = open_pages(pages, source_table).withColumn("n_rejected", _once(n_rejected))
+    reason = "nvl(reason, 'bad_records') AS reason"
+    return counted.where("reason IS NOT NULL OR n_rejected > 0").selectExpr(
+        "source_table", "page_id", "subject", "http_status", reason, "n_rejected", "payload"
     )
-    return found.join(pages.select("page_id", "payload"), "page_id").select(*found.columns, "payload")
 
 
 def listed_tickers(listings: DataFrame) -> DataFrame:
@@ -139,35 +131,78 @@ def listed_tickers(listings: DataFrame) -> DataFrame:
     return listings.select("series_ticker", F.explode("tickers").alias("ticker")).distinct()
 
 
+def _once(value: Column) -> Column:
+    """Pass a costly value through a generator, or later filters would each get their own copy of it."""
+    return F.explode(F.array(value))
+
+
+@dataclass(frozen=True)
+class _Reading:
+    """The typed ``values`` of a record, the reason to reject it for each ``required`` value that is null,
+    and the ``texts`` of the numbers that may be absent but not unreadable."""
+
+    values: Mapping[str, Column]
+    required: Mapping[str, str]
+    texts: Mapping[str, Column]
+
+    def fault(self) -> Column:
+        unreadable = [text.isNotNull() & self.values[name].isNull() for name, text in self.texts.items()]
+        return F.coalesce(
+            *(F.when(self.values[name].isNull(), reason) for name, reason in self.required.items()),
+            F.when(reduce(operator.or_, unreadable), "unreadable_number"),
+        )
+
+    def add_to(self, records: DataFrame) -> DataFrame:
+        """Add the values as columns, and give rejected records their ``reason`` and ``content``."""
+        fault = replace(self, values={name: F.col(name) for name in self.values}).fault()
+        content = F.coalesce("content", F.when(fault.isNotNull() & F.isnotnull("record"), F.to_json("record")))
+        return records.withColumns(self.values).withColumns({"content": content, "reason": F.coalesce("reason", fault)})
+
+
+def _read_candle(record: Column, ticker: Column) -> _Reading:
+    texts = {**{name: record.price[name] for name in DOLLAR_COLUMNS}, "volume": record.volume}
+    values = {name: parse_number(text) for name, text in texts.items()}
+    values |= {"ticker": ticker, "ts": parse_epoch_seconds(record.end_period_ts)}
+    return _Reading(values, {"ticker": "no_ticker", "ts": "unreadable_time"}, texts)
+
+
+def _read_trade(record: Column, require_id: bool = False) -> _Reading:
+    texts = {name: record[name] for name in TRADE_VALUES}
+    values = {name: parse_number(text) for name, text in texts.items()} | {
+        "trade_id": record.trade_id.try_cast("bigint"),
+        "ts": parse_instant(record.created_time),
+        "taker_side": record.taker_side,
+    }
+    return _Reading(values, {"ts": "unreadable_time", **({"trade_id": "no_trade_id"} if require_id else {})}, texts)
+
+
+def _is_quoted(candle: Column) -> Column:
+    """The exchange sends a candle without a price for a day without quotes. That is dropped, but no fault."""
+    return candle.price.isNotNull()
+
+
 def _candles(markets: DataFrame, candle_list: str) -> DataFrame:
+    record = F.col("record")
     candles = markets.select(
         *FAULT_COLUMNS, "market_no", "ticker", F.posexplode_outer(candle_list).alias("candle_no", "record")
     )
-    # The exchange sends a candle without a price for a day without quotes; that is no fault.
-    candles = candles.where("reason IS NOT NULL OR record.price IS NOT NULL")
-    checked = _check_records(
-        candles.withColumn("ts", parse_epoch_seconds(F.col("record.end_period_ts"))),
-        required={"ticker": "no_ticker", "ts": "unreadable_time"},
-        numbers={**{name: f"record.price.{name}" for name in DOLLAR_COLUMNS}, "volume": "record.volume"},
-    )
+    checked = _read_candle(record, F.col("ticker")).add_to(candles.where(F.isnotnull("reason") | _is_quoted(record)))
     # As in the stored table, a later version of a candle has the higher candle_id.
-    candle_id = F.expr("(CAST(page_id AS DECIMAL(19)) * 1000000000 + market_no) * 1000000000 + candle_no")
+    candle_id = F.expr("(CAST(page_id AS DECIMAL(19)) * 100000000 + market_no) * 100000000 + candle_no")
     return checked.withColumns({"volume": F.zeroifnull("volume"), "candle_id": candle_id}).select(
         *FAULT_COLUMNS, "market_no", "candle_no", "candle_id", "ticker", "ts", *CANDLE_VALUES
     )
 
 
-def _check_records(records: DataFrame, required: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
-    """Read ``numbers`` (column: text field), and reject records that lack ``required`` (column: reason)."""
-    records = records.withColumns({name: parse_number(F.col(text)) for name, text in numbers.items()})
-    unreadable = [F.isnotnull(text) & F.isnull(name) for name, text in numbers.items()]
-    fault = F.coalesce(
-        *(F.when(F.isnull(name), reason) for name, reason in required.items()),
-        F.when(reduce(operator.or_, unreadable), "unreadable_number"),
-    )
-    return records.withColumn("fault", fault).withColumns(
-        {
-            "content": F.coalesce("content", F.when(F.isnotnull("fault"), F.to_json("record"))),
-            "reason": F.coalesce("reason", "fault"),
-        }
-    )
+def _count_rejected(body: Column, source_table: str) -> Column:
+    def rejected_candles(candles: Column, ticker: Column) -> Column:
+        rejected = F.filter(candles, lambda c: _is_quoted(c) & _read_candle(c, ticker).fault().isNotNull())
+        return F.zeroifnull(F.array_size(rejected))
+
+    if source_table == "candle_pages":
+        return F.aggregate(body.markets, F.lit(0), lambda n, m: n + rejected_candles(m.candlesticks, m.market_ticker))
+    if source_table == "ticker_pages":
+        return rejected_candles(body.candlesticks, F.col("ticker"))
+    if source_table == "trade_pages":
+        return F.array_size(F.filter(body.trades, lambda trade: _read_trade(trade).fault().isNotNull()))
+    return F.lit(0)

@@ -9,6 +9,7 @@ can be left to the storage's retention rules. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,9 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.operators.skew import large_keys, with_shard
+from panelcast.session import materialize
+
 # A table with a key is compacted before it would take more writes than this on top of its last full one.
 MAX_DELTAS = 64
 
+# Choices for rows_per_file: about what a spreadsheet can open, or never more than one file.
+EXPORT_ROWS = 1_000_000
+ONE_FILE = math.inf
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _FORMAT_OPTIONS = {
     # Any text survives the trip through CSV: quotes, line breaks and outer white space.
     "csv": {
@@ -56,8 +66,10 @@ class Table:
     """A table in a folder.
 
     Without a ``key`` a write appends. With one, a write replaces all stored rows that share a key
-    value with a written row; key columns are never null, and need not be unique. ``sort_by`` orders
-    each file, and ``single_files`` allows a partition only one.
+    value with a written row; key columns are never null, and need not be unique.
+
+    ``sort_by`` orders each file. Files are sized by their bytes, which suits a few large partitions.
+    For very many small ones, whose cost lies in creating them, give ``rows_per_file`` instead.
     """
 
     spark: SparkSession
@@ -66,7 +78,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str | Column] = ()
-    single_files: bool = False
+    rows_per_file: float | None = None
     file_format: str = "parquet"
 
     def commits(self) -> list[Commit]:
@@ -142,11 +154,8 @@ class Table:
 
     def _commit(self, rows: DataFrame, kind: str, progress: int | None) -> None:
         number = 1 + max((Commit.parse(folder.getName()).number for folder in self._glob()), default=0)
-        if self.single_files:
-            rows = rows.repartition(*self.partition_by)
-        elif self.partition_by:
-            # Gathers each partition into few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.partition_by:
+            rows = self._gather_partitions(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         names = self._struct().names + (["_cleared"] if "_cleared" in rows.columns else [])
@@ -155,13 +164,24 @@ class Table:
         folder = f"{self.path}/{Commit(number, kind, progress).folder}"
         writer.partitionBy(*self.partition_by).save(folder, self.file_format)
 
+    def _gather_partitions(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition together in few tasks, yet split one that is too large for a single task."""
+        if self.rows_per_file is None:
+            return rows.hint("rebalance", *self.partition_by)
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get(_SHUFFLE_PARTITIONS, "1")))
+        if self.rows_per_file == ONE_FILE:
+            return rows.repartition(n_tasks, *self.partition_by)
+        rows = materialize(rows)
+        sharded = with_shard(rows, large_keys(rows, self.partition_by, self.rows_per_file), rows.columns)
+        return sharded.repartition(n_tasks, *self.partition_by, "_shard")
+
 
 def _progress_of(commits: list[Commit]) -> int | None:
     return max((commit.progress for commit in commits if commit.progress is not None), default=None)
 
 
-def store(rows: DataFrame, path: str, **layout) -> DataFrame:
-    """Make ``rows`` the whole table at ``path``, and return them as read back from there."""
+def store(rows: DataFrame, path: str, **layout) -> Table:
+    """Make ``rows`` the whole table at ``path``."""
     table = Table(rows.sparkSession, path, rows.schema, **layout)
     table.replace(rows)
-    return table.read()
+    return table

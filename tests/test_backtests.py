@@ -47,6 +47,13 @@ def test_a_model_learns_from_exactly_the_rows_before_its_fit(spark, small_dir, m
     np.testing.assert_allclose(as_pandas(results, ORDER).y_hat, expected)
 
 
+def test_the_pooled_forest_predicts_every_later_row_and_finds_signal(spark, medium_dir):
+    rows = as_pandas(run_sql(FEATURE_MATRIX_SQL, medium_dir), ORDER)
+    results = as_pandas(backtests.pooled_forest_backtest(spark, medium_dir, refit_freq=200, n_trees=10), ORDER)
+    np.testing.assert_allclose(results.y_true, rows.target[rows.bar_date.rank(method="dense") > 60])
+    assert results.y_hat.corr(results.y_true) > 0.1
+
+
 def test_too_many_sequential_fits_are_refused(spark, small_dir):
     with pytest.raises(ValueError, match="refit_freq"):
         backtests.walk_forward(spark, small_dir, SparkEstimator(DecisionTreeRegressor(), max_fits=3))

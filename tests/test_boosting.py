@@ -11,7 +11,7 @@ from panelcast.models.settings import Settings, settings_column
 from panelcast.operators import skew
 from panelcast.plans.features_sql import FEATURE_MATRIX_SQL
 from panelcast.plans.fits import boosting_learning_curve, pooled_boosted_holdout
-from tests.support import as_pandas, run_sql
+from tests.support import as_pandas, frame, run_sql
 
 
 def _rows(spark, x, y, group=0):
@@ -89,6 +89,23 @@ def test_a_fit_spread_over_blocks_gives_the_model_of_a_single_task(spark, exampl
     np.testing.assert_allclose(_predict(rows, _fit(rows.repartition(5), settings)), in_tasks, rtol=0, atol=1e-12)
 
 
+@pytest.mark.parametrize("task_rows", [600, 350], ids=["all in tasks", "one in blocks"])
+def test_forecasts_come_from_models_of_the_earlier_rows(spark, examples, configure, task_rows):
+    (x, y), settings = examples, Settings(n_estimators=3, max_depth=2)
+    rows, spans = _rows(spark, x, y), [(100, 200), (200, 350), (350, 590)]
+    expected = [_predict(rows, _fit(rows.where(F.col("id") < first), settings)) for first, _ in spans]
+
+    configure({skew.TASK_LIMIT_SETTING: task_rows * x.shape[1]})
+    schema = "part BIGINT, name BIGINT, n_train BIGINT, n_test BIGINT, first_test BIGINT, last_test BIGINT"
+    fits = frame(spark, schema, [(0, first, first, end - first, first, end - 1) for first, end in spans])
+    forecasts = boosting.forecast_boosted(rows, fits.select("*", settings_column(settings)), ["part"], "id")
+    for (first, end), y_hat, (_, found) in zip(spans, expected, as_pandas(forecasts, ["id"]).groupby("name")):
+        np.testing.assert_allclose(found[["y_true", "y_hat"]].T, [y[first:end], y_hat[first:end]])
+        np.testing.assert_allclose(found.r2_train, 1 - np.mean((y - y_hat)[:first] ** 2) / y[:first].var())
+        np.testing.assert_allclose(found.acc_train, np.mean((y * y_hat)[:first] > 0))
+    assert forecasts.count() == 490
+
+
 def test_trees_keep_to_their_limits(spark, examples):
     rows = _rows(spark, *examples)
     settings = Settings(n_estimators=1, max_depth=12, num_leaves=9, min_child_samples=30)

@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.plans import features, panels, reports
 from panelcast.sources import pages
+from panelcast.sources.catalog import read_table
 from panelcast.sources.landing import parse_landed
 
 
@@ -45,5 +46,11 @@ def test_a_payload_is_parsed_once(spark, small_dir, plan_of, table):
     assert plan_of(pages.sound(parse_landed(spark, small_dir, table))).count("from_json") == 1
 
 
+@pytest.mark.parametrize("table", pages.PARSERS)
+def test_faulty_pages_are_found_without_a_shuffle(spark, small_dir, plan_of, table):
+    plan = plan_of(pages.faulty_pages(read_table(spark, small_dir, table), table))
+    assert (plan.count("from_json"), _count("Exchange", plan)) == (1, 0)
+
+
 def test_top_tickers_are_thinned_out_before_a_series_is_gathered(spark, small_dir, plan_of):
     assert _count("WindowGroupLimit", plan_of(reports.top_tickers(spark, small_dir))) == 2

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -68,8 +69,15 @@ def test_compaction_keeps_rows_and_progress_and_deletes_nothing(keyed, rows, out
 def test_storing_again_replaces_the_table_and_spares_other_files(rows, output_dir, file_format):
     layout = {"partition_by": ["amount"], "file_format": file_format}
     awkward = [(' a,"b"\\\r\n ', 1), ("#\t\x00é\U0001f600", 2)]
-    assert sorted(tuples(store(rows(*awkward), output_dir, **layout))) == awkward
+    assert sorted(tuples(store(rows(*awkward), output_dir, **layout).read())) == awkward
     bystander = Path(output_dir, "notes.txt")
     bystander.touch()
-    assert tuples(store(rows(), output_dir, **layout)) == []
+    assert tuples(store(rows(), output_dir, **layout).read()) == []
     assert bystander.exists()
+
+
+def test_only_a_large_partition_is_cut_into_several_files(spark, output_dir):
+    rows = spark.range(0, 1000, numPartitions=5).selectExpr("id", "IF(id < 900, 'hot', string(id % 3)) AS name")
+    assert store(rows, output_dir, partition_by=["name"], rows_per_file=100).read().count() == 1000
+    n_files = Counter(file.parent.name for file in Path(output_dir).rglob("*.parquet"))
+    assert n_files.pop("name=hot") > 1 and list(n_files.values()) == [1, 1, 1]
