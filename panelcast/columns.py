@@ -47,6 +47,14 @@ def vector_names(n_lags: int = DEFAULT_LAGS) -> list[str]:
     return [*WINDOW_FEATURES, *lag_names(n_lags)]
 
 
+def vector_name(position: int) -> str:
+    """The feature that stands at a position of a feature vector."""
+    if position < len(WINDOW_FEATURES):
+        return WINDOW_FEATURES[position]
+    earlier_lags, column = divmod(position - len(WINDOW_FEATURES), len(LAGGED_COLUMNS))
+    return f"{LAGGED_COLUMNS[column]}_{earlier_lags + 1}"
+
+
 def vector_position(name: str) -> int:
     """Where a feature stands in a feature vector."""
     if name in WINDOW_FEATURES:

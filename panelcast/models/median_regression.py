@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.models.arrays import to_matrix
 from panelcast.operators.skew import apply_per_group, join_lookup, task_limit
-from panelcast.session import materialize
+from panelcast.session import materialize_sized
 
 # Residuals under this share of the mean error all get the same weight.
 RESIDUAL_FLOOR = 1e-5
@@ -31,7 +31,7 @@ def fit_median_regression(rows: DataFrame, keys: Sequence[str], features: Sequen
     """Per group the ``coefficients``, intercept first, for its ``target``. ``rows`` is read many times."""
     keys = list(keys)
     design = rows.select(*keys, F.array(F.lit(1.0), *features).alias("x"), "target")
-    sizes = materialize(rows.groupBy(*keys).count())
+    sizes = materialize_sized(rows.groupBy(*keys).count())
     is_small = F.col("count") * (len(features) + 1) <= task_limit(rows.sparkSession)
     small = join_lookup(design, sizes.where(is_small), keys, "semi")
     models = apply_per_group(small, keys, _fit_in_task, "coefficients ARRAY<DOUBLE>")
@@ -79,5 +79,5 @@ def _fit_on_cluster(design: DataFrame, groups: DataFrame, keys: list[str], n_ter
         weighted = join_lookup(design, going, keys).withColumn("residual", residual).withColumn("weight", weight)
         measured = going.join(weighted.groupBy(*keys).agg(*map(F.expr, sums)), keys)
         columns = "coefficients ARRAY<DOUBLE>, error DOUBLE, n_steps INT, improves BOOLEAN"
-        fits = materialize(fits.where("NOT improves").union(apply_per_group(measured, keys, advance, columns)))
+        fits = materialize_sized(fits.where("NOT improves").union(apply_per_group(measured, keys, advance, columns)))
     return fits.select(*keys, "coefficients")

@@ -15,7 +15,7 @@ from panelcast.operators.portfolio import with_weights
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.splits import calendar_of
 from panelcast.operators.timeline import SERIES_DAYS, TICKER_DAYS
-from panelcast.session import materialize
+from panelcast.session import materialize, materialize_sized
 
 
 class Served(NamedTuple):
@@ -57,7 +57,7 @@ def serve_last_session(
     )
     dates = calendar_of(recent, series).where("date_no = n_dates - 2")
     named = dates.select(*series.columns, model_name_of().alias("model_name"))
-    sessions = materialize(named.join(models, [*scope, "model_name"], "left").select(*series.columns, "model_id"))
+    sessions = materialize_sized(named.join(models, [*scope, "model_name"], "left").select(*series.columns, "model_id"))
     rows = join_lookup(recent, sessions.where("model_id IS NOT NULL"), series.columns)
     predictions = materialize(score(rows, versions, tickers.keys))
     return Served(with_weights(predictions, series.keys), sessions)

@@ -10,7 +10,7 @@ from panelcast.operators.ordering import running_min
 from panelcast.operators.panel import current_candles
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.timeline import TICKER_DAYS
-from panelcast.session import materialize
+from panelcast.session import materialize_sized
 
 # Contracts are counted in hundredths, so a smaller difference is floating-point residue.
 VOLUME_TOLERANCE = 0.005
@@ -107,7 +107,7 @@ def follow_downloads(opened_pages: DataFrame) -> DataFrame:
     Each pass joins every walk to the walk that starts at its next page. That doubles their lengths,
     so a download of a million pages takes twenty passes and is never gathered in one task.
     """
-    walks = materialize(_single_steps(opened_pages))
+    walks = materialize_sized(_single_steps(opened_pages))
     while not walks.where("is_start AND next_page_id IS NOT NULL").isEmpty():
         onward = walks.select(F.col("first_page_id").alias("next_page_id"), F.struct("*").alias("onward"))
         extended = walks.join(onward, "next_page_id").selectExpr(
@@ -120,7 +120,7 @@ def follow_downloads(opened_pages: DataFrame) -> DataFrame:
             "n_pages + onward.n_pages AS n_pages",
             "n_trades + onward.n_trades AS n_trades",
         )
-        walks = materialize(walks.where("next_page_id IS NULL").unionByName(extended))
+        walks = materialize_sized(walks.where("next_page_id IS NULL").unionByName(extended))
     return walks.where("is_start").selectExpr(
         "first_page_id",
         "ticker",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import join_lookup
-from panelcast.session import materialize
+from panelcast.session import materialize, materialize_sized
 
 Order = Sequence[Column | str]
 
@@ -72,7 +72,7 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], label
     """
     cell = [*keys, "column_no"]
     values = F.posexplode(F.expr(f"array({', '.join(columns)})")).alias("column_no", "value")
-    summary = materialize(_summarize_bands(rows.select(*keys, values), cell))
+    summary = materialize_sized(_summarize_bands(rows.select(*keys, values), cell))
 
     brackets = summary.groupBy(*keys).agg(F.expr("sort_array(collect_list(struct(column_no, bracket))) AS brackets"))
     candidates = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.ordering import number_rows
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.timeline import Timeline
-from panelcast.session import materialize
+from panelcast.session import materialize_sized
 
 DEFAULT_VAL_RATIO = 0.2
 DEFAULT_MIN_TRAIN = 60
@@ -59,7 +59,7 @@ def mark_training_rows(
         .select(*timeline.columns, "cut")
     )
     on_cut_date = join_lookup(rows.select(*timeline.columns, "ticker"), cut_dates, timeline.columns)
-    last_rows = materialize(
+    last_rows = materialize_sized(
         number_rows(on_cut_date, keys, ["ticker"], "place")
         .where("place = cut")
         .select(*keys, F.struct(time, "ticker").alias("last_training_row"))

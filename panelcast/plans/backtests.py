@@ -23,7 +23,7 @@ from panelcast.operators.performance import RESULT_VALUES
 from panelcast.operators.splits import DEFAULT_MIN_TRAIN
 from panelcast.operators.timeline import POOL_DAYS, SERIES_DAYS, TICKER_TIMES, Timeline
 from panelcast.plans.features import training_rows
-from panelcast.session import materialize, resolve_output_dir
+from panelcast.session import materialize, materialize_sized, resolve_output_dir
 from panelcast.sources.catalog import read_table
 from panelcast.sources.tables import Table
 
@@ -96,7 +96,7 @@ def ticker_walk_forward_linear(
 def refit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track overfitting: score each date's line on its whole training history and on that date."""
     backtest = Backtest.prepare(training_rows(spark, data_dir), TREND_LINE)
-    schedule = materialize(backtest.schedule())
+    schedule = materialize_sized(backtest.schedule())
     testing = backtest.run(TREND_LINE, schedule).groupBy(*SERIES_DAYS.columns)
     testing = testing.agg(n_moved().alias("n_test"), *performance.accuracy_measures("r2_test", "acc_test"))
     training = _training_scores(backtest, schedule).withColumnRenamed("fit_date", "bar_date")
@@ -108,7 +108,7 @@ def linear_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report of the daily refitted line, 'linear', and of its baseline, 'momentum'."""
     momentum = momentum_rule()
     backtest = Backtest.prepare(training_rows(spark, data_dir), TREND_LINE, momentum)
-    schedule = materialize(backtest.schedule())
+    schedule = materialize_sized(backtest.schedule())
 
     def results_of(predictor: Predictor, name: str) -> DataFrame:
         return backtest.run(predictor, schedule).select(*ROW_KEY, *RESULT_VALUES, F.lit(name).alias("model"))
@@ -153,7 +153,7 @@ def continue_backtest(
     table = Table(spark, f"{output_dir}/resumable_results", RESUMABLE_SCHEMA, sort_by=["bar_date", "ticker"])
     attempt = 1 + (table.read().agg(F.max("attempt")).first()[0] or 0)
     backtest = Backtest.prepare(training_rows(spark, data_dir), predictor)
-    schedule = materialize(backtest.schedule())
+    schedule = materialize_sized(backtest.schedule())
     # The distinct dates of all series are as few as the days of the calendar.
     dates = sorted(row.bar_date for row in schedule.select("bar_date").distinct().collect())
     stored_until = table.progress() or 0

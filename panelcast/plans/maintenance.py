@@ -16,7 +16,7 @@ from panelcast.functions.times import epoch_micros
 from panelcast.operators.features import feature_matrix
 from panelcast.operators.panel import CELL_SCHEMA, build_cells, current_candles, merge_cells, panel_of
 from panelcast.operators.timeline import TICKER_DAYS
-from panelcast.session import materialize, resolve_output_dir
+from panelcast.session import materialize, materialize_sized, resolve_output_dir
 from panelcast.sources.catalog import TRADE_SCHEMA, read_history, read_table
 from panelcast.sources.landing import screen
 from panelcast.sources.pages import parse_candle_pages, parse_trade_pages
@@ -108,7 +108,7 @@ def feature_table_refresh(
     since, until = table.progress(), cells.progress()
     if since < until:
         candles, trades = (_received(rows, since, until).select("ticker") for rows in history)
-        touched = materialize(candles.union(trades).distinct())
+        touched = materialize_sized(candles.union(trades).distinct())
         values = F.expr(f"struct({', '.join(FEATURE_VALUES)})")
         fresh = feature_matrix(panel_of(cells.read().join(touched, "ticker", "semi")), min_obs=0)
         stored = table.read().join(touched, "ticker", "semi").select(*DAY_KEY, values.alias("stored"), "is_new")
@@ -154,7 +154,7 @@ def _refresh_cells(table: Table, history: tuple[DataFrame, DataFrame]) -> None:
     newest = times.agg(F.unix_micros(F.max("received_at"))).first()[0]
     if newest is None:
         return
-    arrived = materialize(build_cells(candles, trades))
+    arrived = materialize_sized(build_cells(candles, trades))
     stored = table.read().join(arrived, DAY_KEY, "semi").withColumn("had_candle", F.isnotnull("candle_id"))
     outcome = F.expr("IF(bool_or(had_candle), 'updated', 'inserted') AS outcome")
     merged = merge_cells(stored.unionByName(arrived, allowMissingColumns=True), TICKER_DAYS, outcome)

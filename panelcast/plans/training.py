@@ -37,7 +37,7 @@ from panelcast.operators.splits import DEFAULT_MIN_TRAIN, DEFAULT_VAL_RATIO
 from panelcast.operators.timeline import Timeline
 from panelcast.operators.tracking import as_entries
 from panelcast.plans.runs import save_final_models, series_requests, ticker_requests
-from panelcast.session import materialize, resolve_output_dir, run_together
+from panelcast.session import materialize, materialize_sized, resolve_output_dir, run_together
 from panelcast.sources.landing import parse_landed, screen
 from panelcast.sources.ledger import Ledger
 from panelcast.sources.pages import listed_tickers
@@ -103,7 +103,7 @@ def series_train_and_backtest(
     output_dir = resolve_output_dir(spark, output_dir)
     requests = series_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/series/summary", SERIES_SUMMARY_SCHEMA)
-    unfinished = materialize(requests.join(summaries.read(), "run_id", "anti"))
+    unfinished = materialize_sized(requests.join(summaries.read(), "run_id", "anti"))
     if batches := _batches_of(unfinished):
         listed, candles, trades = _read_series_pages(unfinished, data_dir, output_dir)
         for batch in batches:
@@ -123,7 +123,7 @@ def ticker_train_and_backtest(
     output_dir = resolve_output_dir(spark, output_dir)
     requests = ticker_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/tickers/summary", TICKER_SUMMARY_SCHEMA)
-    unfinished = materialize(requests.join(summaries.read(), "run_id", "anti"))
+    unfinished = materialize_sized(requests.join(summaries.read(), "run_id", "anti"))
     if batches := _batches_of(unfinished):
         tickers = unfinished.select("ticker").distinct()
         parsed = (parse_landed(spark, data_dir, name, tickers) for name in ("ticker_pages", "trade_pages"))
@@ -148,7 +148,7 @@ def _read_series_pages(requests: DataFrame, data_dir: str, output_dir: str) -> l
     """The listed tickers of the requested series, their candles and their trades."""
     spark, series = requests.sparkSession, requests.select("series_ticker").distinct()
     (listings,) = screen(output_dir, parse_landed(spark, data_dir, "market_pages", series))
-    listed = materialize(listed_tickers(listings))
+    listed = materialize_sized(listed_tickers(listings))
     # Any batched response may hold candles of a listed ticker, so all of those are read.
     candles = parse_landed(spark, data_dir, "candle_pages")
     trades = parse_landed(spark, data_dir, "trade_pages", listed.select("ticker").distinct())
@@ -159,19 +159,19 @@ def _prepare_listed_series(
     requests: DataFrame, listed: DataFrame, candles: DataFrame, trades: DataFrame
 ) -> Runs:
     """Prepare series runs on the tickers that the exchange lists for their series."""
-    wanted = join_lookup(listed, requests.where(has_valid_arguments()), ["series_ticker"])
+    wanted = materialize_sized(join_lookup(listed, requests.where(has_valid_arguments()), ["series_ticker"]))
     runs = prepare_series_runs(requests, *(in_run_windows(rows, wanted, "ticker") for rows in (candles, trades)))
     has_listing = listed.select("series_ticker", F.lit(True).alias("is_listed")).distinct()
     status = F.expr("IF(status = 'no_candles' AND is_listed IS NULL, 'no_tickers', status)")
     checked = runs.checked.join(has_listing, "series_ticker", "left").withColumn("status", status)
-    return replace(runs, checked=materialize(checked.drop("is_listed")))
+    return replace(runs, checked=materialize_sized(checked.drop("is_listed")))
 
 
 def _complete_series_runs(runs: Runs, listed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
     spark = runs.rows.sparkSession
     ledger = Ledger(spark, output_dir)
     ledger.log(series_run_entries(runs.checked, listed))
-    best = materialize(best_settings(tune(runs, "mse", ledger), "mse"))
+    best = materialize_sized(best_settings(tune(runs, "mse", ledger), "mse"))
     summary, _ = run_together(
         spark,
         lambda: _backtest_series(runs, best, f"{output_dir}/series"),
@@ -212,7 +212,7 @@ def _backtest_series(runs: Runs, best: DataFrame, folder: str) -> DataFrame:
 def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
     spark = runs.rows.sparkSession
     ledger = Ledger(spark, output_dir)
-    best = materialize(best_settings(tune(runs, "mae", ledger), "mae"))
+    best = materialize_sized(best_settings(tune(runs, "mae", ledger), "mae"))
     backtest = backtest_boosted(runs.rows, runs.schedule(), best.withColumn("model", F.lit("opt")), runs.timeline)
     results, metrics = backtest.results, backtest.ticker_refit_metrics()
     curves = performance.ticker_curves(results, runs.timeline)
@@ -236,7 +236,7 @@ def _summarize(checked: DataFrame, reports: DataFrame, results: DataFrame) -> Da
     broken = results.where("y_hat IS NULL").select("run_id").distinct()
     reported = materialize(checked.join(reports.join(broken, "run_id", "anti"), "run_id"))
     others = checked.join(reported, "run_id", "anti").drop("val_split_date").replace("ok", "failed", "status")
-    return materialize(reported.unionByName(others, allowMissingColumns=True))
+    return materialize_sized(reported.unionByName(others, allowMissingColumns=True))
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size the planner knows.
+
+    A checkpoint inherits its plan's estimate, which multiplies with every join. So this suits lookups,
+    which are then broadcast if small before the large side is shuffled, and the state of iterations.
+    """
+    spark = rows.sparkSession
+    path = resolve_output_dir(spark, None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -98,7 +98,7 @@ class Table:
     def write(self, rows: DataFrame, progress: int | None = None, clear: DataFrame | None = None) -> None:
         """Append or upsert ``rows``; a write whose ``progress`` is already recorded is skipped.
 
-        ``clear`` names keys whose stored rows go even if ``rows`` brings no new ones for them.
+        In a Parquet table, ``clear`` names keys whose rows go even if ``rows`` brings no new ones for them.
         """
         commits = self.commits()
         recorded = _progress_of(commits)
@@ -127,12 +127,15 @@ class Table:
             newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
             rows = rows.join(newest.hint("rebalance"), list(self.key), "left")
             rows = rows.where("_newest IS NULL OR _number = _newest")
-        return rows.where("_cleared IS NULL").select(*self._struct().names)
+        return self._visible(rows)
 
     def written_at(self, progress: int) -> DataFrame:
         """The rows of the write that recorded ``progress``."""
-        commits = [commit for commit in self.commits() if commit.progress == progress]
-        return self._scan(commits).select(*self._struct().names)
+        return self._visible(self._scan([commit for commit in self.commits() if commit.progress == progress]))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        kept = rows.where("_cleared IS NULL") if "_cleared" in rows.columns else rows
+        return kept.select(*self._struct().names)
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -143,11 +146,13 @@ class Table:
         return [status.getPath() for status in found or ()]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = StructType(list(self._struct())).add("_cleared", "boolean").add("commit", "string")
+        schema = StructType(list(self._struct())).add("commit", "string")
+        if self.file_format == "parquet":
+            schema = schema.add("_cleared", "boolean")
         if commits:
             reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
             folders = [f"{self.path}/{commit.folder}" for commit in commits]
-            rows = reader.load(folders, self.file_format, basePath=self.path)
+            rows = reader.load(folders, self.file_format, basePath=self.path, mode="FAILFAST")
         else:
             rows = self.spark.createDataFrame([], schema).limit(0)
         return rows.withColumn("_number", F.substring_index("commit", "_", 1).cast("int"))

@@ -8,9 +8,10 @@ from panelcast.models.serving import answer_observations
 from panelcast.operators.aliases import PRODUCTION
 from panelcast.operators.observations import parse_observations
 from panelcast.operators.skew import join_lookup
-from panelcast.session import materialize, resolve_output_dir
+from panelcast.session import materialize_sized, resolve_output_dir
 from panelcast.sources.registry import Registry
 from panelcast.sources.tables import Table
+from panelcast.streaming.repeats import thin_repeats
 from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 ANSWER_SCHEMA = (
@@ -28,9 +29,9 @@ def stream_score_observations(
     output_dir = resolve_output_dir(spark, output_dir)
     folder, registry = f"{output_dir}/live_predictions", Registry(spark, data_dir, output_dir)
     in_production = registry.resolve(PRODUCTION).select("model_name", "model_id")
-    models = materialize(in_production.join(registry.versions().drop("model_name"), "model_id"))
+    models = materialize_sized(in_production.join(registry.versions().drop("model_name"), "model_id"))
     names = models.select("model_name", "model_id")
-    observations = parse_observations(pace.read(spark, data_dir, "observations"))
+    observations = parse_observations(thin_repeats(pace.read(spark, data_dir, "observations"), ["observation_id"]))
     received = Table(spark, f"{folder}/received", observations.schema)
     unanswered = Table(spark, f"{folder}/unanswered", observations.schema)
     answers = Table(spark, f"{folder}/predictions", ANSWER_SCHEMA)

@@ -15,6 +15,7 @@ from panelcast.sources import pages
 from panelcast.sources.catalog import TRADE_SCHEMA
 from panelcast.sources.landing import QUARANTINE_SCHEMA
 from panelcast.sources.tables import Table
+from panelcast.streaming.repeats import drop_repeats, thin_repeats
 from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 
@@ -31,7 +32,7 @@ def stream_trade_page_ingest(
     records = pages.parse_trade_pages(pace.read(spark, data_dir, "trade_pages"), require_id=True)
     # Faults are told apart by where they stand, so that all of them pass the search for repeats.
     fault_place = F.when(F.isnotnull("reason"), F.concat_ws("/", "page_id", "trade_no"))
-    distinct = records.withColumn("fault_place", fault_place).dropDuplicates([*TRADE_COLUMNS, "fault_place"])
+    distinct = drop_repeats(records.withColumn("fault_place", fault_place), [*TRADE_COLUMNS, "fault_place"])
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         quarantine.write(pages.faults(batch), batch_no)
@@ -47,7 +48,7 @@ def stream_daily_side_volume(
     """Keep daily yes and no dollar volume current. Each trade counts once, however late or often it comes."""
     folder = f"{resolve_output_dir(spark, output_dir)}/live_side_volume"
     sided = pace.read(spark, data_dir, "trades").where(F.col("taker_side").isin(*SIDES))
-    volumes = side_volumes(sided.dropDuplicates(["trade_id"]))
+    volumes = side_volumes(drop_repeats(sided.select(*TRADE_COLUMNS), ["trade_id"]))
     table = Table(spark, f"{folder}/volumes", volumes.schema, key=["ticker", "bar_date"])
     wait_for(start(volumes, table.write, f"{folder}/state", pace))
     return table.read()
@@ -67,11 +68,11 @@ def stream_hourly_bars(
     """
     folder = f"{resolve_output_dir(spark, output_dir)}/live_bars"
     trades, late = pace.read(spark, data_dir, "trades"), is_late(interval, grace)
-    bars = price_bars(trades.where(~late), interval)
+    bars = price_bars(thin_repeats(trades.where(~late), ["trade_id"]), interval)
     bar_table = Table(spark, f"{folder}/bars", bars.schema, key=["ticker", "bar_start"])
     late_table = Table(spark, f"{folder}/late_trades", trades.schema)
     wait_for(
         start(bars, bar_table.write, f"{folder}/state", pace),
-        start(trades.where(late).dropDuplicates(["trade_id"]), late_table.write, f"{folder}/late_state", pace),
+        start(drop_repeats(trades.where(late), ["trade_id"]), late_table.write, f"{folder}/late_state", pace),
     )
     return bar_table.read()

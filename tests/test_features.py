@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.columns import SIDE_VOLUMES, feature_names, typed, vector_names, vector_position
+from panelcast.columns import SIDE_VOLUMES, feature_names, typed, vector_name, vector_names, vector_position
 from panelcast.operators import features, splits
 from panelcast.operators.timeline import SERIES_DAYS, TICKER_DAYS
 from panelcast.plans.features import feature_matrix
@@ -91,6 +91,7 @@ def test_vectors_of_any_lag_count_equal_the_named_features(spark, prices):
             np.testing.assert_array_equal(vector, expected[: len(vector)])
             assert np.isnan(expected[len(vector) :]).all()
     assert [vector_position(name) for name in vector_names(12)] == list(range(58))
+    assert [vector_name(position) for position in range(58)] == vector_names(12)
 
 
 def test_the_refit_rhythm_counts_from_min_train(spark):

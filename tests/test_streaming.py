@@ -10,6 +10,7 @@ from panelcast.plans.serving_sql import ANSWERS
 from panelcast.sources import pages
 from panelcast.sources.catalog import read_table
 from panelcast.streaming import panels, results_sql, scoring, trades
+from panelcast.streaming.repeats import thin_repeats
 from panelcast.streaming.runner import STATE_SETTINGS, Pace
 from tests.support import assert_same_rows, run_sql, stopping_in
 
@@ -57,3 +58,9 @@ def test_scoring_sets_observations_without_a_model_aside(spark, odd_dir, output_
     _kill_and_resume(spark, odd_dir, output_dir, scoring.stream_score_observations, "predictions")
     unanswered = _appended(spark, output_dir, "live_predictions/unanswered").select("observation_id")
     assert_same_rows(unanswered, run_sql(f"SELECT observation_id FROM ({ANSWERS}) WHERE model_id IS NULL", odd_dir))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS trade_id", "'x' AS ticker")
+    thinned = thin_repeats(flood, ["trade_id"]).toArrow()["trade_id"]
+    assert (thinned.null_count, len(thinned)) == (6, 40_006)
