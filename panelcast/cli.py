@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
 from datetime import UTC, datetime
@@ -16,11 +17,14 @@ from panelcast.plans import serving, training
 from panelcast.plans.training import RunArguments
 from panelcast.session import build_session
 from panelcast.sources.tables import store
+from panelcast.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and show the first rows of its result. The exit status is 1 if a run was refused."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
     result = options.run(build_session(), options)
     is_training = options.command in ("series", "ticker")
     result.show(truncate=False, vertical=is_training)
@@ -57,7 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     pnl.add_argument("--window-days", type=int, default=serving.SERVING_WINDOW_DAYS, help="default: %(default)s")
 
     command("score", _score)
-    command("job", _job).add_argument("job", type=_find_job, help="such as plans.reports.pnl_curve")
+
+    job = command("job", _job)
+    job.add_argument("job", type=_find_job, help="such as plans.reports.pnl_curve")
+    job.add_argument("--every", help="keeps a stream running, with a batch this often, such as '1 minute'")
     return parser
 
 
@@ -89,9 +96,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run any job with its default arguments, and store what it returns under 'jobs'."""
-    job = options.job
-    folder = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return store(job(spark, options.data_dir, **folder), f"{options.output_dir}/jobs/{job.__name__}").read()
+    job, offered = options.job, {"output_dir": options.output_dir, "pace": Pace(interval=options.every)}
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    return store(job(spark, options.data_dir, **taken), f"{options.output_dir}/jobs/{job.__name__}").read()
 
 
 def _run_arguments(options: argparse.Namespace) -> RunArguments:

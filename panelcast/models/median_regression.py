@@ -21,6 +21,9 @@ from panelcast.session import materialize_sized
 RESIDUAL_FLOOR = 1e-5
 SMALLEST_FLOOR = 1e-100
 
+# A reweighted step lowers the error at up to twice its length, and longer steps need fewer passes.
+STRIDE = 1.7
+
 # A fit stops when a step lowers its error by less than this share. Steps on the cluster cost more,
 # and with that many rows the error is smooth enough not to pause on its way down.
 TOLERANCE_IN_TASK = 1e-10
@@ -38,9 +41,9 @@ def fit_median_regression(rows: DataFrame, keys: Sequence[str], features: Sequen
     return models.unionByName(_fit_on_cluster(design, sizes.where(~is_small), keys, len(features) + 1))
 
 
-def _step(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    """The change that minimises the weighted squared residuals; features may be collinear."""
-    return np.linalg.lstsq(gram, pull, rcond=1e-14)[0]
+def _step(gram: np.ndarray, pull: np.ndarray, is_first: bool) -> np.ndarray:
+    """A change towards the least weighted squared residuals; features may be collinear."""
+    return np.linalg.lstsq(gram, pull, rcond=1e-14)[0] * (1 if is_first else STRIDE)
 
 
 def _fit_in_task(group: pa.Table) -> pa.Table:
@@ -48,12 +51,13 @@ def _fit_in_task(group: pa.Table) -> pa.Table:
     coefficients, residual, weights, error = np.zeros(x.shape[1]), y, np.ones(len(y)), np.inf
     while True:
         weighted = x.T * weights
-        coefficients = coefficients + _step(weighted @ x, weighted @ residual)
+        coefficients = coefficients + _step(weighted @ x, weighted @ residual, is_first=error == np.inf)
         residual = y - x @ coefficients
-        error, before = np.abs(residual).mean(), error
+        weights = 1 / np.maximum(np.abs(residual), max(RESIDUAL_FLOOR * np.abs(residual).mean(), SMALLEST_FLOOR))
+        # The absolute error, smoothed below the floor: unlike the plain one, it falls with every step.
+        error, before = np.mean(1 / weights + weights * residual**2) / 2, error
         if not error < before * (1 - TOLERANCE_IN_TASK):
             return pa.table({"coefficients": [coefficients]})
-        weights = 1 / np.maximum(np.abs(residual), max(RESIDUAL_FLOOR * error, SMALLEST_FLOOR))
 
 
 def _fit_on_cluster(design: DataFrame, groups: DataFrame, keys: list[str], n_terms: int) -> DataFrame:
@@ -67,7 +71,7 @@ def _fit_on_cluster(design: DataFrame, groups: DataFrame, keys: list[str], n_ter
 
     def advance(group: pa.Table) -> pa.Table:
         (fit,) = group.to_pylist()
-        change = _step(np.reshape(fit["gram"], (n_terms, n_terms)), np.array(fit["pull"]))
+        change = _step(np.reshape(fit["gram"], (n_terms, n_terms)), np.array(fit["pull"]), fit["n_steps"] == 0)
         # The first step is plain least squares, which may well be worse than predicting 0.
         improves = fit["n_steps"] < 2 or fit["new_error"] < fit["error"] * (1 - TOLERANCE_ON_CLUSTER)
         state = [fit["coefficients"] + change, fit["new_error"], fit["n_steps"] + 1, improves]

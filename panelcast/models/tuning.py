@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,8 @@ from panelcast.operators.tracking import as_entries, logged_trials
 from panelcast.session import materialize
 from panelcast.sources.ledger import Ledger
 
+_log = logging.getLogger(__name__)
+
 LOSSES = {"mse": measures.mse, "mae": measures.mae}
 TRIAL_KEY = ["run_id", "trial_no"]
 
@@ -40,6 +43,7 @@ def tune(runs: Runs, loss: str, ledger: Ledger) -> DataFrame:
         return logged_trials(ledger.entries(searches), metric, SEARCH_SPACE)
 
     for wave_end in _wave_ends(searches.agg(F.max("n_trials")).first()[0] or 0):
+        _log.info("Running each search up to trial %d", wave_end)
         so_far = searches.withColumn("n_trials", F.least("n_trials", F.lit(wave_end)))
         wave = materialize(propose_trials(so_far, trials_so_far()).join(searches, "run_id"))
         errors = _validate(split, wave).groupBy(*TRIAL_KEY).agg(LOSSES[loss]().alias(metric))

@@ -41,30 +41,41 @@ def with_returns(panel: DataFrame, timeline: Timeline = TICKER_DAYS, pad: bool =
             "padded_price": padded.over(timeline.so_far),
             "previous_padded_price": padded.over(timeline.earlier),
             "previous_price": F.lag("price").over(ordered),
+            "next_price": F.lead("price").over(ordered),
             "is_last": F.lead(timeline.time).over(ordered).isNull(),
         }
     )
     unpadded = F.expr("price / previous_price - 1")
     ret = F.expr("padded_price / previous_padded_price - 1") if pad else unpadded
-    rows = rows.withColumns({"ret": ret, "ret_unpadded": unpadded})
-    return rows.withColumn("target", F.zeroifnull(F.lead("ret").over(ordered)))
+    target = F.zeroifnull(F.col("next_price") / F.col("padded_price" if pad else "price") - 1)
+    return rows.withColumns({"ret": ret, "ret_unpadded": unpadded, "target": target})
+
+
+def with_streaks(panel: DataFrame, timeline: Timeline = TICKER_DAYS, pad: bool = True) -> DataFrame:
+    """Add the returns, and ``price_streak``, ``ret_streak`` and ``vol_total_streak``.
+
+    A streak counts the unbroken run of rows, just before this one, that have the value. A ``vol_total``
+    of 0 is a gap too, and becomes null.
+    """
+    earlier = timeline.over("UNBOUNDED")
+    streaks = [
+        f"row_no - 1 - nvl(max(IF({name} IS NULL, row_no, 0)) {earlier}, 0) AS {name}_streak"
+        for name in ("price", "ret", "vol_total")
+    ]
+    rows = with_returns(panel.withColumn("vol_total", F.nullifzero("vol_total")), timeline, pad)
+    return rows.selectExpr("*", *streaks)
 
 
 def with_features(
     panel: DataFrame, timeline: Timeline = TICKER_DAYS, n_lags: int = DEFAULT_LAGS, pad: bool = True
 ) -> DataFrame:
-    """Add the returns and all features. A feature is null if its window is short or holds a gap.
+    """Add the returns, the streaks and all features. A feature is null if its window is short or has a gap."""
+    return _add_features(with_streaks(panel, timeline, pad), timeline, n_lags)
 
-    A ``vol_total`` of 0 is a gap too. ``price_streak``, ``ret_streak`` and ``vol_total_streak`` count
-    the unbroken run of rows, just before this one, that have that value.
-    """
+
+def _add_features(rows: DataFrame, timeline: Timeline, n_lags: int) -> DataFrame:
     over = timeline.over
-    windows = {
-        f"{name}_streak": f"row_no - 1 - nvl(max(IF({name} IS NULL, row_no, 0)) {over('UNBOUNDED')}, 0)"
-        for name in ("price", "ret", "vol_total")
-    }
-    imbalance = f"try_divide(vol_yes - vol_no, vol_total + {EPSILON})"
-    windows["vol_imbalance"] = f"lag({imbalance}) {over()}"
+    windows = {"vol_imbalance": f"lag(try_divide(vol_yes - vol_no, vol_total + {EPSILON})) {over()}"}
     for lag in range(1, n_lags + 1):
         windows.update({f"{name}_{lag}": f"lag({name}, {lag}) {over()}" for name in LAGGED_COLUMNS})
 
@@ -79,8 +90,7 @@ def with_features(
         full_only[name] = F.expr(f"IF({column}_streak >= {length}, {name}, NULL)")
 
     return (
-        with_returns(panel.withColumn("vol_total", F.nullifzero("vol_total")), timeline, pad)
-        .selectExpr("*", *(f"{expression} AS {name}" for name, expression in windows.items()))
+        rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in windows.items()))
         .withColumns(full_only)
         .selectExpr(
             "*",
@@ -107,12 +117,14 @@ def is_complete(n_lags: int | Column = DEFAULT_LAGS) -> Column:
     return (F.col("price_streak") >= RANGE_ROWS) & (F.least("ret_streak", "vol_total_streak") >= needed)
 
 
-def keep_liquid(rows: DataFrame, timeline: Timeline, min_obs: int | Column) -> DataFrame:
-    """Keep the tickers that have at least ``min_obs`` rows."""
-    if isinstance(min_obs, int) and min_obs <= 1:
-        return rows
-    counted = rows.withColumn("_n_rows", F.count("*").over(timeline.whole))
-    return counted.where(F.col("_n_rows") >= min_obs).drop("_n_rows")
+def is_liquid(complete: Column, min_obs: int | Column, timeline: Timeline = TICKER_DAYS) -> Column:
+    """Whether a row's ticker has ``min_obs`` rows that are ``complete``, and at least one."""
+    return F.count_if(complete).over(timeline.whole) >= F.greatest(F.lit(min_obs), F.lit(1))
+
+
+def keep_liquid(rows: DataFrame, timeline: Timeline, complete: Column, min_obs: int | Column) -> DataFrame:
+    """Keep all rows of the liquid tickers, so that no feature is computed for the others."""
+    return rows.withColumn("is_liquid", is_liquid(complete, min_obs, timeline)).where("is_liquid").drop("is_liquid")
 
 
 def feature_matrix(
@@ -129,11 +141,10 @@ def feature_matrix(
     """
     if n_lags < 1:
         raise ValueError(f"n_lags must be at least 1, not {n_lags}.")
-    rows = with_features(panel, timeline, n_lags, pad).where(is_complete(n_lags))
-    if drop_last_target:
-        rows = rows.where("NOT is_last")
-    liquid = keep_liquid(rows, timeline, min_obs)
-    return liquid.select("series_ticker", *timeline.columns, *feature_names(n_lags), "target")
+    complete = is_complete(n_lags) & ~(F.col("is_last") & F.lit(drop_last_target))
+    liquid = keep_liquid(with_streaks(panel, timeline, pad), timeline, complete, min_obs)
+    rows = _add_features(liquid, timeline, n_lags).where(complete)
+    return rows.selectExpr("series_ticker", *timeline.columns, *feature_names(n_lags), "target")
 
 
 def feature_vector(n_lags: int = DEFAULT_LAGS) -> Column:
@@ -146,8 +157,8 @@ def row_hash(time: str = "bar_date") -> Column:
     return F.xxhash64("ticker", time).alias("row_hash")
 
 
-def with_feature_vectors(panel: DataFrame, timeline: Timeline, most_lags: int) -> DataFrame:
-    """Add ``features`` to a panel whose histories each have their own ``n_lags``, up to ``most_lags``."""
+def with_feature_vectors(rows: DataFrame, timeline: Timeline, most_lags: int) -> DataFrame:
+    """Add ``features`` to ``with_streaks`` rows whose histories each have their own ``n_lags``, up to ``most_lags``."""
     recent = f"collect_list(array({', '.join(LAGGED_COLUMNS)})) {timeline.over(most_lags)}"
     vector = f"concat(array({', '.join(WINDOW_FEATURES)}), flatten(slice(reverse({recent}), 1, n_lags)))"
-    return with_features(panel, timeline, n_lags=0).withColumn("features", F.expr(vector))
+    return _add_features(rows, timeline, n_lags=0).withColumn("features", F.expr(vector))

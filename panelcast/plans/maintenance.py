@@ -1,7 +1,8 @@
 """Keeping stored tables current. Each job builds its table on the first call and updates it after that.
 
 A table records how far its input has been applied in the same step as the rows, so a job can be
-stopped anywhere and run again, and it only ever reads the input that is new.
+stopped anywhere and run again, and it only ever reads the input that is new. That relies on input
+landing in the order of its ``page_id`` or ``received_at``; the times inside it may be of any age.
 """
 
 from __future__ import annotations

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from panelcast.columns import feature_names
 from panelcast.functions.names import series_of
 from panelcast.functions.times import utc_day
-from panelcast.operators.features import DEFAULT_MIN_OBS, RANGE_ROWS, is_complete, with_features
+from panelcast.operators.features import DEFAULT_MIN_OBS, RANGE_ROWS, is_complete, is_liquid, with_streaks
 from panelcast.operators.observations import feature_drift
 from panelcast.operators.ordering import describe
-from panelcast.operators.timeline import TICKER_DAYS
 from panelcast.operators.trades import SIDES
 from panelcast.plans.features import ticker_feature_matrix, training_rows
 from panelcast.plans.panels import daily_panel, trade_notional
@@ -31,8 +30,8 @@ NOTIONAL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def dataset_summary(spark: SparkSession, data_dir: str, min_obs: int = DEFAULT_MIN_OBS) -> DataFrame:
     """Count each series' rows, tickers and dates, before and after feature building."""
-    rows = with_features(daily_panel(spark, data_dir), n_lags=0).withColumn("is_complete", is_complete())
-    rows = rows.withColumn("is_liquid", F.count_if("is_complete").over(TICKER_DAYS.whole) >= max(min_obs, 1))
+    flags = {"is_complete": is_complete(), "is_liquid": is_liquid(is_complete(), min_obs)}
+    rows = with_streaks(daily_panel(spark, data_dir)).withColumns(flags)
     # A ticker is counted on its first row, which saves an aggregation by ticker.
     days = rows.groupBy("series_ticker", "bar_date").agg(
         F.expr("count(*) AS n_rows"),
@@ -62,7 +61,7 @@ def liquid_ticker_screen(spark: SparkSession, data_dir: str, min_obs: int = DEFA
         .otherwise("n_complete")
     )
     return (
-        with_features(daily_panel(spark, data_dir), n_lags=0)
+        with_streaks(daily_panel(spark, data_dir))
         .withColumn("row_class", row_class)
         .groupBy("series_ticker", "ticker")
         .agg(

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # A response is up to 300 KB, so the usual 4096 rows per batch could take over a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Joins on a series or a run depend on hot keys being split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

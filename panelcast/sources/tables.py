@@ -9,6 +9,7 @@ can be left to the storage's retention rules. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from panelcast.operators.skew import large_keys, with_shard
 from panelcast.session import materialize
 
+_log = logging.getLogger(__name__)
+
 # A table with a key is compacted before it would take more writes than this on top of its last full one.
 MAX_DELTAS = 64
 
@@ -39,8 +42,9 @@ _FORMAT_OPTIONS = {
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timeZone": "UTC",
     },
-    "json": {"ignoreNullFields": "false"},
+    "json": {"ignoreNullFields": "false", "timeZone": "UTC"},
 }
 
 
@@ -168,6 +172,7 @@ class Table:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/{Commit(number, kind, progress).folder}"
         writer.partitionBy(*self.partition_by).save(folder, self.file_format)
+        _log.info("Wrote %s", folder)
 
     def _gather_partitions(self, rows: DataFrame) -> DataFrame:
         """Bring each partition together in few tasks, yet split one that is too large for a single task."""

@@ -68,7 +68,8 @@ def stream_latest_features(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         prices.write(batch, batch_no)
-        latest.write(next_session_features(_touched_histories(prices, batch_no)), batch_no)
+        histories = prices.read().join(_touched_tickers(prices, batch_no), "ticker", "semi")
+        latest.write(next_session_features(histories), batch_no)
 
     wait_for(start(current, handle, f"{folder}/state", pace))
     return latest.read()
@@ -90,8 +91,10 @@ def stream_forecast_settlement(
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         inputs.write(batch, batch_no)
-        settled = _settle(materialize(_touched_histories(inputs, batch_no)))
-        settlements.write(settled.join(settlements.read(), settled.columns, "anti"), batch_no)
+        tickers = _touched_tickers(inputs, batch_no)
+        settled = _settle(materialize(inputs.read().join(tickers, "ticker", "semi")))
+        before = settlements.read().join(tickers, "ticker", "semi")
+        settlements.write(settled.join(before, settled.columns, "anti"), batch_no)
 
         changed = settlements.written_at(batch_no).withColumn("series_ticker", series_of())
         touched = changed.select(*BOOK_KEY).distinct()
@@ -102,8 +105,8 @@ def stream_forecast_settlement(
     return books.read()
 
 
-def _touched_histories(table: Table, batch_no: int) -> DataFrame:
-    return table.read().join(table.written_at(batch_no).select("ticker").distinct(), "ticker", "semi")
+def _touched_tickers(table: Table, batch_no: int) -> DataFrame:
+    return table.written_at(batch_no).select("ticker").distinct()
 
 
 def _current_inputs(forecasts: DataFrame, candles: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def test_an_empty_matrix_is_an_error_that_says_what_to_do(spark, small_dir):
 
 
 def test_vectors_of_any_lag_count_equal_the_named_features(spark, prices):
-    panels = _panel(spark, prices).withColumn("n_lags", F.explode(F.lit([2, 12])))
+    panels = features.with_streaks(_panel(spark, prices)).withColumn("n_lags", F.explode(F.lit([2, 12])))
     vectors = as_pandas(features.with_feature_vectors(panels, TICKER_DAYS.within("n_lags"), 12), ["bar_date"])
     named = as_pandas(features.with_features(_panel(spark, prices), n_lags=12), ["bar_date"])
     for n_lags, rows in vectors.groupby("n_lags"):

@@ -1,3 +1,5 @@
+"""Column functions, on texts and numbers that are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
