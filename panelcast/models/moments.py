@@ -40,6 +40,7 @@ class Moments(NamedTuple):
         return cls(np.rint(ones @ ones), mean, deviations.T @ deviations)
 
     def merge(self, other: Moments) -> Moments:
+        """The moments of both sets of rows together, without the cancellation of raw sums of squares."""
         n_rows, shift = self.n_rows + other.n_rows, other.mean - self.mean
         between = np.outer(shift, shift * (self.n_rows * other.n_rows / n_rows))
         mean = self.mean + shift * (other.n_rows / n_rows)

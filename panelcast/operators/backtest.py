@@ -39,14 +39,17 @@ class Backtest:
 
     @classmethod
     def prepare(cls, matrix: DataFrame, *predictors: Predictor, timeline: Timeline = SERIES_DAYS) -> Backtest:
+        """Compute the keys, the target and the inputs of the given predictors."""
         inputs = {str(column): column for predictor in predictors for column in predictor.inputs()}
         names = dict.fromkeys([*timeline.keys, "series_ticker", "ticker", timeline.time, "target"])
         return cls(materialize(matrix.select(*names, *inputs.values())), timeline)
 
     def calendar(self) -> DataFrame:
+        """One row per group and date, with its row counts."""
         return calendar_of(self.rows, self.timeline)
 
     def schedule(self, min_train: int = DEFAULT_MIN_TRAIN, refit_freq: int = 1) -> DataFrame:
+        """Test every date after the first ``min_train``, and refit on every ``refit_freq``-th of them."""
         if min_train < 0 or refit_freq < 1:
             raise ValueError("min_train must be at least 0, and refit_freq at least 1.")
         return refit_schedule(self.calendar(), self.timeline, min_train, refit_freq)

@@ -30,6 +30,7 @@ class Replay:
             raise ValueError(f"The first run date, {self.first}, lies after the last, {self.last}.")
 
     def run_dates(self, spark: SparkSession) -> DataFrame:
+        """One row per ``run_date``."""
         return spark.range(1).select(F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("run_date"))
 
     def panels(self, candles: DataFrame, trades: DataFrame, window_days: int) -> DataFrame:

@@ -28,18 +28,22 @@ class Timeline:
 
     @property
     def whole(self) -> WindowSpec:
+        """The whole history, unordered."""
         return Window.partitionBy(*self.keys)
 
     @property
     def ordered(self) -> WindowSpec:
+        """The history in time order, for ranks and offsets."""
         return self.whole.orderBy(self.time)
 
     @property
     def so_far(self) -> WindowSpec:
+        """The history up to and including the current row."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     @property
     def earlier(self) -> WindowSpec:
+        """The history before the current row."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     def over(self, previous: int | str | None = None) -> str:

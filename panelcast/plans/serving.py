@@ -150,6 +150,7 @@ def yesterday_pnl(
 
     Only the ``window_days`` up to ``end`` are read. The rows replace those of the same series and date
     in ``session_pnl``. ``skipped_series`` names the series with 'too_few_dates' or 'no_model'.
+    A model that was trained on more than ``n_lags`` lags sees the further ones as missing.
     """
     output_dir = resolve_output_dir(spark, output_dir)
     registry = Registry(spark, data_dir, output_dir)

@@ -34,6 +34,7 @@ class Pace:
     interval: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """An input table as a stream at this pace."""
         return read_stream(spark, data_dir, name, self.files_per_batch)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -60,6 +62,25 @@ def test_scoring_sets_observations_without_a_model_aside(spark, odd_dir, output_
     assert_same_rows(unanswered, run_sql(f"SELECT observation_id FROM ({ANSWERS}) WHERE model_id IS NULL", odd_dir))
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, odd_dir, tmp_path, output_dir):
+    feed = tmp_path / "trades.parquet"
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(trades.stream_daily_side_volume, spark, str(tmp_path), output_dir, Pace(interval="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for file in Path(odd_dir, "trades.parquet").iterdir():
+                (feed / file.name).hardlink_to(file)
+                query.processAllAvailable()
+            # A look at the folder may have begun just before the last file landed.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(results_sql.STREAM_DAILY_SIDE_VOLUME_SQL, odd_dir))
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     flood = spark.range(0, 60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS trade_id", "'x' AS ticker")
     thinned = thin_repeats(flood, ["trade_id"]).toArrow()["trade_id"]
