@@ -58,7 +58,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Per document, its words, how many lie in windows seen earlier, and a digest of the others joined by spaces."""
     cleaned = remove_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), window)
-    kept_words = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

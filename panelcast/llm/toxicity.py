@@ -33,8 +33,8 @@ STEM_BYTES = 4
 # The Dirichlet mass of a term, shared between the classes in proportion to their tokens.
 PRIOR_COUNT = 2.0
 
-# The likelihood-ratio statistic that a term needs; chance reaches it for about one term in 10,000.
-MIN_SIGNIFICANCE = 15.0
+# The likelihood-ratio statistic that a term needs; chance reaches it for about one term in 1,000.
+MIN_SIGNIFICANCE = 10.0
 
 _COLUMNS = (
     "toxicity DOUBLE, "
