@@ -2,6 +2,7 @@
 
 Texts are packed into blocks, and each block lists its distinct words once. ``aggregate`` folds the ranked
 merges over the bytes of those words, and every text then gathers the ids of its words. Nothing is shuffled.
+A word is first cut wherever no token could span two of its bytes, which leaves fewer and shorter words to merge.
 
 While a word is merged it is a byte array with four bytes per token: the UTF-8 form of one character, the
 token's *symbol*. Symbols sort as their ranks do, and ``replace`` applies a merge to a whole word at once.
@@ -13,15 +14,20 @@ import base64
 import json
 import zlib
 from collections.abc import Callable, Mapping
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from panelcast.llm.blocks import blocks, map_blocks
+from panelcast.llm.ragged import offsets_of, to_lists
 from panelcast.llm.vocabulary import SPLIT_PATTERN
+from panelcast.llm.words import to_strings
 
 # Text per block. Larger blocks merge a common word less often, and take more memory.
 BLOCK_BYTES = 8 << 20
@@ -30,7 +36,7 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
-_N_BUCKETS = 1 << 15
+_N_BUCKETS = 1 << 16
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -50,7 +56,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
         return F.transform("rows", gather)
 
     encoded_rows = _let(F.transform("words", lambda word: encode_word(word, ranks)), with_ids)
-    return map_blocks(rows, _pack, schema, block_bytes).select(F.inline(encoded_rows))
+    return map_blocks(rows, partial(_pack, _Seams(ranks)), schema, block_bytes).select(F.inline(encoded_rows))
 
 
 def encode_word(word: Column, ranks: Mapping[bytes, int]) -> Column:
@@ -98,7 +104,30 @@ def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
-def _pack(block: pa.RecordBatch) -> dict[str, pa.Array]:
+class _Seams:
+    """Finds where two bytes can never be merged: they are no token, and with neither neighbour part of one."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        triples = {piece[start : start + 3] for piece in ranks for start in range(len(piece) - 2)}
+        self.pairs = np.array([int.from_bytes(piece) for piece in ranks if len(piece) == 2], np.int32)
+        self.triples = np.array(list(map(int.from_bytes, triples)), np.int32)
+
+    def cut(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of the words, end to end, and where each word's parts begin."""
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        pairs = data[:-1].astype(np.int32) << 8 | data[1:]
+        inside = np.isin(pairs[:-1] << 8 | data[2:], self.triples, kind="table")
+        joined = np.zeros(len(data) + 1, bool)
+        joined[1:-1] = np.isin(pairs, self.pairs, kind="table")
+        joined[1:-2] |= inside
+        joined[2:-1] |= inside
+        joined[offsets] = False
+        seams = np.flatnonzero(~joined)
+        return to_strings(data, np.diff(seams)).view(pa.large_binary()), np.searchsorted(seams, offsets)
+
+
+def _pack(seams: _Seams, block: pa.RecordBatch) -> dict[str, pa.Array]:
     """One row with the block's distinct words, and its rows with word numbers in place of token ids."""
     pattern = regex.compile(SPLIT_PATTERN)
 
@@ -108,10 +137,12 @@ def _pack(block: pa.RecordBatch) -> dict[str, pa.Array]:
 
     words = pa.concat_arrays([split(part["text"]) for part in blocks([block], 1 << 16)])
     distinct = words.values.dictionary_encode()
-    rows = block.drop_columns("text").append_column(
-        "token_ids", pa.ListArray.from_arrays(words.offsets, distinct.indices)
-    )
-    columns = {"words": distinct.dictionary, "rows": rows.to_struct_array()}
+    parts, first_part = seams.cut(distinct.dictionary)
+    parts = parts.dictionary_encode()
+    by_word = to_lists(parts.indices, np.diff(first_part)).take(distinct.indices)
+    by_row = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+    rows = block.drop_columns("text").append_column("token_ids", by_row)
+    columns = {"words": parts.dictionary, "rows": rows.to_struct_array()}
     return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
 
 
@@ -123,7 +154,7 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
             if piece[:cut] in ranks and piece[cut:] in ranks:
                 pair = _symbol(ranks[piece[:cut]]) + _symbol(ranks[piece[cut:]])
                 buckets[zlib.crc32(pair.encode()) % _N_BUCKETS][pair] = _symbol(rank) + pair
-    return _literal(buckets, "ARRAY<MAP<STRING, STRING>>")
+    return _literal([bucket or None for bucket in buckets], "ARRAY<MAP<STRING, STRING>>")
 
 
 def _symbol(rank: int) -> str:
