@@ -39,7 +39,7 @@ _PASSAGE = "doc_id BIGINT, version BIGINT, start BIGINT, text STRING"
 _ADDED = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, max_anchor_load: int = 8192) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, max_anchor_load: int = 2048) -> DataFrame:
     """Cut from ``text`` every word of a ``window`` of words that also starts earlier in the input.
 
     Words are separated by ASCII white space and compared unchanged. Earlier means in a document with a smaller
