@@ -32,12 +32,17 @@ def predict(rows: DataFrame, models: DataFrame, keys: Sequence[str], spread_by:
     def score(shard: pa.Table, model: pa.Table) -> pa.Table:
         if not _is_fitted(model):
             return shard.append_column("y_hat", pa.nulls(shard.num_rows, pa.float64()))
-        sums = np.concatenate([leaves.sum(axis=1) for _, leaves in _leaf_values(model, shard["features"])])
-        return shard.append_column("y_hat", [model["base_score"][0].as_py() + sums])
+        return shard.append_column("y_hat", [predictions_of(model, shard["features"])])
 
     return apply_in_shards(rows, models.select(*keys, "base_score", "nodes"), keys, spread_by, score, schema)
 
 
+def predictions_of(model: pa.Table, features: pa.ChunkedArray) -> np.ndarray:
+    """Inside a task, the predictions of a model given as one row; NaN if its fit has failed."""
+    sums = np.concatenate([np.zeros(0), *(leaves.sum(axis=1) for _, leaves in _leaf_values(model, features))])
+    return model["base_score"].to_numpy()[0] + sums
+
+
 def staged_errors(
     rows: DataFrame, models: DataFrame, keys: Sequence[str], spread_by: Sequence[str], n_stages: int
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """Linear models of least absolute error, by iteratively reweighted least squares.
 
-A group that fits into a task iterates there. All larger groups iterate together on the cluster, each
-step being one aggregation of weighted sums.
+A step needs only sums over the rows. A group that fits into a task takes them there; all larger groups take them
+together on the cluster, in one aggregation per step. Both hand them to ``_advance``, so they stop by the same rule.
+
+That rule is a duality gap. After a weighted fit, the weighted residuals ``u`` are orthogonal to every feature, so
+no model has an absolute error below ``sum(u * target) / max(abs(u))``.
 """
 
 from __future__ import annotations
@@ -10,24 +13,31 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.arrays import to_matrix
 from panelcast.operators.skew import apply_per_group, join_lookup, task_limit
 from panelcast.session import materialize_sized
 
+# A fit stops once its error is proven to be within this share of the least possible.
+MAX_GAP = 8e-4
+
+# It also stops where rounding has the last word: at this share of the error of predicting 0, or of progress per step.
+PRECISION = 1e-13
+
 # Residuals under this share of the mean error all get the same weight.
-RESIDUAL_FLOOR = 1e-5
+RESIDUAL_FLOOR = 1e-3
 SMALLEST_FLOOR = 1e-100
 
 # A reweighted step lowers the error at up to twice its length, and longer steps need fewer passes.
 STRIDE = 1.7
 
-# A fit stops when a step lowers its error by less than this share. Steps on the cluster cost more,
-# and with that many rows the error is smooth enough not to pause on its way down.
-TOLERANCE_IN_TASK = 1e-10
-TOLERANCE_ON_CLUSTER = 1e-6
+# ``solved`` is the weighted fit at ``previous`` under ``previous_floor``, and ``coefficients`` is a stride beyond it.
+_STATE = (
+    "coefficients ARRAY<DOUBLE>, previous ARRAY<DOUBLE>, solved ARRAY<DOUBLE>, floor DOUBLE, previous_floor DOUBLE, "
+    "previous_smooth_error DOUBLE, is_done BOOLEAN"
+)
 
 
 def fit_median_regression(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -41,47 +51,78 @@ def fit_median_regression(rows: DataFrame, keys: Sequence[str], features: Sequen
     return models.unionByName(_fit_on_cluster(design, sizes.where(~is_small), keys, len(features) + 1))
 
 
-def _step(gram: np.ndarray, pull: np.ndarray, is_first: bool) -> np.ndarray:
-    """A change towards the least weighted squared residuals; features may be collinear."""
-    return np.linalg.lstsq(gram, pull, rcond=1e-14)[0] * (1 if is_first else STRIDE)
+def _start(n_terms: int) -> dict:
+    origin = dict.fromkeys(("coefficients", "previous", "solved"), [0.0] * n_terms)
+    return origin | {"floor": 1.0, "previous_floor": np.inf, "previous_smooth_error": np.inf, "is_done": False}
+
+
+def _advance(fit: dict) -> dict:
+    """A fit's next state, from its state and its sums. Features may be collinear."""
+    coefficients, error, smooth_error = np.array(fit["coefficients"]), fit["error"], fit["smooth_error"]
+    least_possible = fit["dual_value"] / fit["dual_size"] if fit["dual_size"] else 0.0
+    is_open = error > (1 + MAX_GAP) * least_possible + PRECISION * fit["zero_error"]
+    moves = abs(fit["previous_smooth_error"] - smooth_error) > PRECISION * smooth_error
+    change = np.zeros(len(coefficients))
+    if is_open and moves:
+        change = np.linalg.lstsq(np.reshape(fit["gram"], (len(change), -1)), fit["pull"], rcond=1e-14)[0]
+    return {
+        "coefficients": coefficients + STRIDE * change,
+        "previous": coefficients,
+        "solved": coefficients + change,
+        "floor": max(RESIDUAL_FLOOR * error, SMALLEST_FLOOR),
+        "previous_floor": fit["floor"],
+        "previous_smooth_error": smooth_error,
+        "is_done": not (is_open and moves),
+    }
 
 
 def _fit_in_task(group: pa.Table) -> pa.Table:
     x, y = to_matrix(group["x"]), group["target"].to_numpy()
-    coefficients, residual, weights, error = np.zeros(x.shape[1]), y, np.ones(len(y)), np.inf
-    while True:
-        weighted = x.T * weights
-        coefficients = coefficients + _step(weighted @ x, weighted @ residual, is_first=error == np.inf)
-        residual = y - x @ coefficients
-        weights = 1 / np.maximum(np.abs(residual), max(RESIDUAL_FLOOR * np.abs(residual).mean(), SMALLEST_FLOOR))
-        # The absolute error, smoothed below the floor: unlike the plain one, it falls with every step.
-        error, before = np.mean(1 / weights + weights * residual**2) / 2, error
-        if not error < before * (1 - TOLERANCE_IN_TASK):
-            return pa.table({"coefficients": [coefficients]})
+    fit = _start(x.shape[1])
+    while not fit["is_done"]:
+        residual = y - x @ fit["coefficients"]
+        weight = 1 / np.maximum(np.abs(residual), fit["floor"])
+        dual = (y - x @ fit["solved"]) / np.maximum(np.abs(y - x @ fit["previous"]), fit["previous_floor"])
+        sums = {
+            "gram": x.T * weight @ x,
+            "pull": x.T @ (weight * residual),
+            "error": np.abs(residual).mean(),
+            "smooth_error": np.mean(1 / weight + weight * residual**2),
+            "zero_error": np.abs(y).mean(),
+            "dual_value": np.mean(dual * y),
+            "dual_size": np.abs(dual).max(),
+        }
+        fit = _advance(fit | sums)
+    return pa.table({"coefficients": [fit["coefficients"]]})
 
 
 def _fit_on_cluster(design: DataFrame, groups: DataFrame, keys: list[str], n_terms: int) -> DataFrame:
-    terms = range(n_terms)
-    residual = F.expr(f"target - ({' + '.join(f'coefficients[{i}] * x[{i}]' for i in terms)})")
-    floor = f"greatest({RESIDUAL_FLOOR} * error, {SMALLEST_FLOOR})"
-    weight = F.expr(f"IF(n_steps = 0, 1, 1 / greatest(abs(residual), {floor}))")
-    gram = ", ".join(f"sum(weight * x[{i}] * x[{j}])" for i in terms for j in terms)
-    pull = ", ".join(f"sum(weight * x[{i}] * residual)" for i in terms)
-    sums = [f"array({gram}) AS gram", f"array({pull}) AS pull", "avg(abs(residual)) AS new_error"]
+    x, y = [F.col("x")[term] for term in range(n_terms)], F.col("target")
+
+    def residual_of(model: str) -> Column:
+        return y - sum(F.col(model)[term] * value for term, value in enumerate(x))
+
+    residual, weight, dual = map(F.col, ("residual", "weight", "dual"))
+    per_row = {
+        "residual": residual_of("coefficients"),
+        "weight": 1 / F.greatest(F.abs(residual_of("coefficients")), "floor"),
+        "dual": residual_of("solved") / F.greatest(F.abs(residual_of("previous")), "previous_floor"),
+    }
+    sums = [
+        F.array(*(F.sum(weight * one * other) for one in x for other in x)).alias("gram"),
+        F.array(*(F.sum(weight * one * residual) for one in x)).alias("pull"),
+        F.avg(F.abs(residual)).alias("error"),
+        F.avg(1 / weight + weight * residual * residual).alias("smooth_error"),
+        F.avg(F.abs(y)).alias("zero_error"),
+        F.avg(dual * y).alias("dual_value"),
+        F.max(F.abs(dual)).alias("dual_size"),
+    ]
 
     def advance(group: pa.Table) -> pa.Table:
-        (fit,) = group.to_pylist()
-        change = _step(np.reshape(fit["gram"], (n_terms, n_terms)), np.array(fit["pull"]), fit["n_steps"] == 0)
-        # The first step is plain least squares, which may well be worse than predicting 0.
-        improves = fit["n_steps"] < 2 or fit["new_error"] < fit["error"] * (1 - TOLERANCE_ON_CLUSTER)
-        state = [fit["coefficients"] + change, fit["new_error"], fit["n_steps"] + 1, improves]
-        return pa.table([[value] for value in state], names=["coefficients", "error", "n_steps", "improves"])
-
-    start = [f"array_repeat(0D, {n_terms}) AS coefficients", "0D AS error", "0 AS n_steps", "true AS improves"]
-    fits = groups.selectExpr(*keys, *start)
-    while not (going := fits.where("improves")).isEmpty():
-        weighted = join_lookup(design, going, keys).withColumn("residual", residual).withColumn("weight", weight)
-        measured = going.join(weighted.groupBy(*keys).agg(*map(F.expr, sums)), keys)
-        columns = "coefficients ARRAY<DOUBLE>, error DOUBLE, n_steps INT, improves BOOLEAN"
-        fits = materialize_sized(fits.where("NOT improves").union(apply_per_group(measured, keys, advance, columns)))
+        return pa.Table.from_pylist([_advance(*group.to_pylist())])
+
+    fits = groups.select(*keys, *(F.lit(value).alias(name) for name, value in _start(n_terms).items()))
+    while not (going := fits.where("NOT is_done")).isEmpty():
+        measured = going.join(join_lookup(design, going, keys).withColumns(per_row).groupBy(*keys).agg(*sums), keys)
+        fits = materialize_sized(fits.where("is_done").unionByName(apply_per_group(measured, keys, advance, _STATE)))
     return fits.select(*keys, "coefficients")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.columns import DEFAULT_LAGS, vector_names
@@ -18,7 +19,7 @@ from panelcast.models.settings import DEFAULT_SETTINGS, Settings, settings_colum
 from panelcast.operators.backtest import rows_to_predict
 from panelcast.operators.features import feature_vector, row_hash
 from panelcast.operators.timeline import Timeline
-from panelcast.session import materialize
+from panelcast.session import materialize, run_together, scratch_dir
 
 
 @dataclass(frozen=True)
@@ -93,27 +94,32 @@ class BoostedTrees:
 class SparkEstimator:
     """Any Spark ML regressor with the usual ``features``, ``label`` and ``prediction`` columns.
 
-    Every refit is a distributed fit of its own, one after the other. That suits a few large series with
-    rare refits; a schedule of more than ``max_fits`` is refused rather than left to run for days.
+    Every refit is a distributed fit of its own. They run ``fits_at_once`` at a time, and each such step stores
+    its predictions, so a schedule may be of any length. This suits large groups better than many small ones.
     """
 
     estimator: Estimator
     n_lags: int = DEFAULT_LAGS
-    max_fits: int = 500
+    fits_at_once: int = 16
 
     def inputs(self) -> list[Column]:
         return [feature_vector(self.n_lags)]
 
     def predict(self, rows: DataFrame, schedule: DataFrame, timeline: Timeline) -> DataFrame:
-        fits = schedule.select(*timeline.keys, "fit_date").distinct().take(self.max_fits + 1)
-        if len(fits) > self.max_fits:
-            raise ValueError(f"The schedule has over {self.max_fits} fits; raise refit_freq or max_fits.")
+        spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession)
         examples = rows.withColumns({"features": array_to_vector("features"), "label": F.col("target")})
         tested = materialize(rows_to_predict(examples, schedule, timeline))
-        predictions = [tested.limit(0).withColumn("prediction", F.lit(0.0))]
-        for fit in fits:
+        predicted = tested.drop("features", "label").withColumn("y_hat", F.lit(0.0)).limit(0)
+
+        def forecast(fit: Row) -> DataFrame:
             in_group = reduce(operator.and_, (F.col(key) == fit[key] for key in timeline.keys))
-            model = self.estimator.fit(examples.where(in_group & (F.col(timeline.time) < fit.fit_date)))
-            predicted = model.transform(tested.where(in_group & (F.col("fit_date") == fit.fit_date)))
-            predictions.append(predicted.select(*tested.columns, "prediction"))
-        return reduce(DataFrame.unionByName, predictions).withColumnRenamed("prediction", "y_hat")
+            model = self.estimator.copy().fit(examples.where(in_group & (F.col(timeline.time) < fit.fit_date)))
+            own = model.transform(tested.where(in_group & (F.col("fit_date") == fit.fit_date)))
+            return own.withColumnRenamed("prediction", "y_hat").select(*predicted.columns)
+
+        predicted.write.parquet(folder)
+        fits = schedule.select(*timeline.keys, "fit_date").distinct().toLocalIterator()
+        for step in batched(fits, self.fits_at_once):
+            forecasts = run_together(spark, *(partial(forecast, fit) for fit in step), at_once=self.fits_at_once)
+            reduce(DataFrame.union, forecasts).write.mode("append").parquet(folder)
+        return spark.read.schema(predicted.schema).parquet(folder)

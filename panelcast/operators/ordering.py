@@ -20,6 +20,12 @@ Order = Sequence[Column | str]
 _HOLDS_MIDDLE = "n > 0 AND n_so_far - n < middle AND n_so_far > middle - 1"
 
 
+def highest(rows: DataFrame, column: str, default: int = 0) -> int:
+    """A column's highest value, found without a shuffle."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return default if top is None or top[0] is None else top[0]
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over a group's rows up to and including each row."""
     return _running(rows, keys, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))

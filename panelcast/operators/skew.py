@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.session import materialize_sized
+
 TASK_LIMIT_SETTING = "spark.panelcast.maxValuesPerTask"
 DEFAULT_TASK_LIMIT = 10_000_000
 
 ROWS_PER_SHARD = 50_000
 
-# Bounds the broadcast list of keys to split. Any key beyond it holds under 1/100,000 of the rows.
-MAX_SPLIT_KEYS = 100_000
-
 CogroupFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -42,9 +41,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def large_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
-    """The keys with more than ``rows_per_shard`` rows and their ``_n_shards``, marked for broadcast."""
+    """The keys with more than ``rows_per_shard`` rows and their ``_n_shards``."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_n_shards"))
-    return F.broadcast(sizes.where("_n_shards > 1").orderBy(F.desc("_n_shards"), *keys).limit(MAX_SPLIT_KEYS))
+    return materialize_sized(sizes.where("_n_shards > 1"))
 
 
 def with_shard(rows: DataFrame, large: DataFrame, spread_by: Sequence[str] | None) -> DataFrame:

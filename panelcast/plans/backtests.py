@@ -68,9 +68,12 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str, penalty: float = 0.1)
 
 
 def pooled_forest_backtest(
-    spark: SparkSession, data_dir: str, refit_freq: int = 120, n_trees: int = 30
+    spark: SparkSession, data_dir: str, refit_freq: int = 20, n_trees: int = 30
 ) -> DataFrame:
-    """Backtest one Spark ML random forest across all series, as an alternative to per-series boosting."""
+    """Backtest one Spark ML random forest across all series, as an alternative to per-series boosting.
+
+    The forest is grown anew on every ``refit_freq``-th date, from all earlier rows.
+    """
     forest = SparkEstimator(RandomForestRegressor(numTrees=n_trees, minInstancesPerNode=20, seed=SEED))
     matrix = training_rows(spark, data_dir).withColumn("pool", F.lit(0))
     backtest = Backtest.prepare(matrix, forest, timeline=POOL_DAYS)

@@ -13,7 +13,7 @@ from panelcast.models import linear
 from panelcast.models.boosting import fit_boosted
 from panelcast.models.ensembles import predict, staged_errors
 from panelcast.models.median_regression import fit_median_regression
-from panelcast.models.settings import Settings, settings_column
+from panelcast.models.settings import DEFAULT_SETTINGS, Settings, settings_column
 from panelcast.operators.features import feature_vector, row_hash
 from panelcast.operators.ordering import describe
 from panelcast.operators.skew import join_lookup
@@ -22,9 +22,6 @@ from panelcast.operators.timeline import POOL_DAYS, SERIES_DAYS, Timeline
 from panelcast.plans.features import training_rows
 from panelcast.session import materialize
 
-# Returns are mostly noise, so shallow trees hold up best on later rows; each level is also a pass.
-POOLED_SETTINGS = Settings(max_depth=2)
-
 MEDIAN_FEATURES = ("ret_1", "ret_mean_5", "dist_50", "vol_imbalance")
 
 # Validation errors closer than this are a tie.
@@ -81,7 +78,7 @@ def median_regression_fit(
 
 
 def pooled_boosted_holdout(
-    spark: SparkSession, data_dir: str, settings: Settings = POOLED_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Train one boosted model across all series, and predict the newest fifth of the rows with it.
 
@@ -96,7 +93,7 @@ def pooled_boosted_holdout(
 
 
 def boosting_learning_curve(
-    spark: SparkSession, data_dir: str, settings: Settings = POOLED_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Follow the pooled model's training and validation error tree by tree, to see how many trees pay."""
     split, model = _fit_pooled(spark, data_dir, settings)

@@ -56,8 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def resolve_output_dir(spark: SparkSession, output_dir: str | None) -> str:
-    """The caller's output folder, or else a new one inside the shared folder."""
-    return output_dir or f"{shared_dir(spark)}/panelcast-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one under ``outputs`` in the shared folder."""
+    return output_dir or f"{shared_dir(spark)}/outputs/{uuid.uuid4().hex}"
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """A new folder under ``scratch`` in the shared folder, which nothing needs once its application has ended."""
+    return f"{shared_dir(spark)}/scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,13 +80,13 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     which are then broadcast if small before the large side is shuffled, and the state of iterations.
     """
     spark = rows.sparkSession
-    path = resolve_output_dir(spark, None)
+    path = scratch_dir(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

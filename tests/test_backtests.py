@@ -34,7 +34,10 @@ def test_a_pandas_function_can_be_the_predictor(spark, small_dir, matrix):
 
 @pytest.mark.parametrize(
     "mean_predictor",
-    [lambda: BoostedTrees(Settings(n_estimators=0)), lambda: SparkEstimator(DecisionTreeRegressor(maxDepth=0))],
+    [
+        lambda: BoostedTrees(Settings(n_estimators=0)),
+        lambda: SparkEstimator(DecisionTreeRegressor(maxDepth=0), fits_at_once=3),
+    ],
     ids=["boosted trees", "Spark ML"],
 )
 def test_a_model_learns_from_exactly_the_rows_before_its_fit(spark, small_dir, matrix, mean_predictor):
@@ -49,16 +52,11 @@ def test_a_model_learns_from_exactly_the_rows_before_its_fit(spark, small_dir, m
 
 def test_the_pooled_forest_predicts_every_later_row_and_finds_signal(spark, medium_dir):
     rows = as_pandas(run_sql(FEATURE_MATRIX_SQL, medium_dir), ORDER)
-    results = as_pandas(backtests.pooled_forest_backtest(spark, medium_dir, refit_freq=200, n_trees=10), ORDER)
+    results = as_pandas(backtests.pooled_forest_backtest(spark, medium_dir), ORDER)
     np.testing.assert_allclose(results.y_true, rows.target[rows.bar_date.rank(method="dense") > 60])
     assert results.y_hat.corr(results.y_true) > 0.1
 
 
-def test_too_many_sequential_fits_are_refused(spark, small_dir):
-    with pytest.raises(ValueError, match="refit_freq"):
-        backtests.walk_forward(spark, small_dir, SparkEstimator(DecisionTreeRegressor(), max_fits=3))
-
-
 def test_training_scores_add_up_over_shards(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 20)
     assert_same_rows(backtests.refit_metrics(spark, odd_dir), run_sql(REFIT_METRICS_SQL, odd_dir))

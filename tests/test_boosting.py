@@ -1,17 +1,21 @@
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import block_boosting, boosting
+from panelcast.models.binning import Binning, grid_counts
 from panelcast.models.ensembles import predict, staged_errors
 from panelcast.models.settings import Settings, settings_column
+from panelcast.models.trees import Booster
 from panelcast.operators import skew
 from panelcast.plans.features_sql import FEATURE_MATRIX_SQL
 from panelcast.plans.fits import boosting_learning_curve, pooled_boosted_holdout
-from tests.support import as_pandas, frame, run_sql
+from tests.support import as_pandas, count_jobs, frame, run_sql
 
 
 def _rows(spark, x, y, group=0):
@@ -78,13 +82,12 @@ def test_a_fit_spread_over_blocks_gives_the_model_of_a_single_task(spark, exampl
     noisy = x + np.random.default_rng(4).random(x.shape)
     rows = _rows(spark, noisy, y, group=np.arange(600) // 170)
     settings = Settings(n_estimators=4, max_depth=3, min_child_samples=5, subsample=0.7, colsample_bytree=0.6)
-    monkeypatch.setattr(boosting, "EDGE_SAMPLE_ROWS", 100)
     in_tasks = _predict(rows, _fit(rows, settings))
 
     # Three of the four fits now count as large. They need two waves, checkpoints and staged additions.
     configure({skew.TASK_LIMIT_SETTING: 100 * x.shape[1]})
-    monkeypatch.setattr(boosting, "FITS_PER_WAVE", 2)
-    for name, value in {"ROWS_PER_TASK": (10, 1000), "JOBS_PER_CHECKPOINT": 5, "FAN_IN": 2, "FETCH_BYTES": 0}.items():
+    monkeypatch.setattr(boosting, "WAVE_BYTES", 150_000)
+    for name, value in {"PAIRS_PER_TASK": (10, 1000), "PASSES_PER_CHECKPOINT": 5, "FAN_IN": 2}.items():
         monkeypatch.setattr(block_boosting, name, value)
     np.testing.assert_allclose(_predict(rows, _fit(rows.repartition(5), settings)), in_tasks, rtol=0, atol=1e-12)
 
@@ -106,6 +109,44 @@ def test_forecasts_come_from_models_of_the_earlier_rows(spark, examples, configu
     assert forecasts.count() == 490
 
 
+def test_many_large_fits_share_the_passes_of_a_few(spark, examples, configure):
+    rows, settings = _rows(spark, *examples), Settings(n_estimators=3, max_depth=3, subsample=0.8)
+    schema = "part BIGINT, n_train BIGINT, n_test BIGINT, first_test BIGINT, last_test BIGINT"
+    found = []
+
+    def forecast(n_fits: int) -> None:
+        fits = frame(spark, schema, [(0, first, 7, first, first + 6) for first in range(100, 100 + 7 * n_fits, 7)])
+        forecasts = boosting.forecast_boosted(rows, fits.select("*", settings_column(settings)), ["part"], "id")
+        found.append(as_pandas(forecasts, ["id"])[["y_hat", "r2_train", "acc_train"]])
+
+    forecast(64)
+    configure({skew.TASK_LIMIT_SETTING: 0})
+    few, many = (count_jobs(spark, partial(forecast, n_fits)) for n_fits in (16, 64))
+    assert many <= 1.1 * few
+    np.testing.assert_allclose(found[2], found[0], rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("task_limit", [10**7, 0], ids=["in a task", "in blocks"])
+def test_a_split_that_explains_the_target_is_found_whatever_the_feature_looks_like(spark, configure, task_limit):
+    random = np.random.default_rng(5)
+    rare = np.where(np.arange(60_000) < 20, 3.0, 0.0)
+    mostly_at_its_top = np.where(np.arange(4000) < 100, random.uniform(0.1, 0.9, 4000), 0.99)
+    constant_or_missing = np.where(np.arange(400) < 150, np.nan, 7.0)
+    features = [rare, mostly_at_its_top, constant_or_missing]
+    target = np.concatenate([values != values[-1] for values in features]) * 1.0
+    rows = _rows(spark, np.concatenate(features)[:, None], target, np.repeat(range(3), list(map(len, features))))
+
+    configure({skew.TASK_LIMIT_SETTING: task_limit})
+    models = _fit(rows, Settings(n_estimators=1, learning_rate=1.0))
+    np.testing.assert_allclose(_predict(rows, models), target, atol=1e-7)
+
+
+def test_a_tree_is_tried_whenever_its_draw_could_fill_two_leaves():
+    binning = Binning.of([grid_counts(np.arange(40.0))], 40)
+    assert Booster(Settings(subsample=0.4), binning, 0.0, n_rows=40).growing
+    assert not Booster(Settings(), binning, 0.0, n_rows=39).growing
+
+
 def test_trees_keep_to_their_limits(spark, examples):
     rows = _rows(spark, *examples)
     settings = Settings(n_estimators=1, max_depth=12, num_leaves=9, min_child_samples=30)
@@ -143,18 +184,17 @@ def test_impossible_settings_are_refused():
 
 
 def test_the_pooled_model_beats_the_mean_on_later_rows(spark, medium_dir):
-    settings = Settings(n_estimators=15, max_depth=2)
     matrix = as_pandas(run_sql(FEATURE_MATRIX_SQL, medium_dir), ["bar_date", "ticker"])
     training, validation = matrix[: int(len(matrix) * 0.8)], matrix[int(len(matrix) * 0.8) :]
-    holdout = as_pandas(pooled_boosted_holdout(spark, medium_dir, settings), ["bar_date", "ticker"])
+    holdout = as_pandas(pooled_boosted_holdout(spark, medium_dir), ["bar_date", "ticker"])
     np.testing.assert_allclose(holdout.y_true, validation.target)
     np.testing.assert_allclose(holdout.y_base, training.target.mean())
     error, base_error = (np.mean((holdout[name] - holdout.y_true) ** 2) for name in ("y_hat", "y_base"))
     assert error < base_error
 
-    curve = as_pandas(boosting_learning_curve(spark, medium_dir, settings), ["n_trees"])
-    assert list(curve.n_trees) == list(range(16)) and (curve.train_mse.diff()[1:] < 0).all()
+    curve = as_pandas(boosting_learning_curve(spark, medium_dir), ["n_trees"])
+    assert list(curve.n_trees) == list(range(101)) and (curve.train_mse.diff()[1:] < 0).all()
     assert set(zip(curve.n_train, curve.n_val)) == {(len(training), len(validation))}
     np.testing.assert_allclose(curve.base_train_mse, training.target.var(ddof=0))
-    np.testing.assert_allclose(curve.val_mse[[0, 15]], [base_error, error])
+    np.testing.assert_allclose(curve.val_mse[[0, 100]], [base_error, error])
     assert list(curve.n_trees[curve.is_best]) == [curve.val_mse.idxmin()]

@@ -5,7 +5,14 @@ from unittest import mock
 
 import pytest
 
-from panelcast.session import CHECKPOINT_DIR, materialize, resolve_output_dir, run_together, shared_dir
+from panelcast.session import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_sized,
+    resolve_output_dir,
+    run_together,
+    shared_dir,
+)
 
 
 def _session_without_folder(master: str) -> mock.Mock:
@@ -20,7 +27,8 @@ def test_checkpoints_and_unnamed_outputs_lie_in_the_shared_folder(spark):
     rows = materialize(spark.range(5))
     assert list(folder.glob("*/rdd-*/part-*")) and rows.count() == 5
     first, second = resolve_output_dir(spark, None), resolve_output_dir(spark, None)
-    assert first != second and Path(first).parent == folder
+    assert first != second and Path(first).parent == folder / "outputs"
+    assert all(f"{folder}/scratch/" in file for file in materialize_sized(rows).inputFiles())
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
