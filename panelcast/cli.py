@@ -11,9 +11,10 @@ from dataclasses import MISSING, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators.aliases import PRODUCTION
-from panelcast.plans import serving, training
+from panelcast.plans import promotion, serving, tracking, training
 from panelcast.plans.training import RunArguments
 from panelcast.session import build_session
 from panelcast.sources.tables import store
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         train = command(name, run)
         train.add_argument("name", help=f"the {name} to train on")
         train.add_argument("--as-of", type=_instant, required=True, help="the end of the history window")
+        train.add_argument("--experiment", help="a name under which the ledger groups runs")
         for field in fields(RunArguments):
             if field.default is not MISSING:
                 flag = "--" + field.name.replace("_", "-")
@@ -59,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     pnl = command("pnl", _pnl)
     pnl.add_argument("--end", type=_instant, required=True, help="the end of the history window")
     pnl.add_argument("--window-days", type=int, default=serving.SERVING_WINDOW_DAYS, help="default: %(default)s")
+    pnl.add_argument("--series", nargs="+", default=(), help="the series to serve; default: all")
 
+    command("runs", _runs).add_argument("--experiment", help="show only the runs of this experiment")
     command("score", _score)
 
     job = command("job", _job)
@@ -70,23 +74,29 @@ def _parser() -> argparse.ArgumentParser:
 
 def _series(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune, backtest, report and save a model for one series."""
-    return training.train_series(spark, options.data_dir, options.name, _run_arguments(options), options.output_dir)
+    return training.train_series(spark, options.data_dir, options.name, *_training_options(options))
 
 
 def _ticker(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Tune, backtest and report a model for one ticker."""
-    return training.train_ticker(spark, options.data_dir, options.name, _run_arguments(options), options.output_dir)
+    return training.train_ticker(spark, options.data_dir, options.name, *_training_options(options))
 
 
 def _promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Register a run's saved model, and point an alias to it."""
-    return serving.promote_run(spark, options.data_dir, options.output_dir, options.run_id, options.at, options.alias)
+    return promotion.promote(spark, options.data_dir, options.output_dir, options.run_id, options.at, options.alias)
 
 
 def _pnl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve every series' last finished session, and publish its weights and PnL."""
-    window = (options.end, options.window_days)
-    return serving.yesterday_pnl_documents(spark, options.data_dir, options.output_dir, *window)
+    scope = (options.end, options.window_days, options.series)
+    return serving.yesterday_pnl_documents(spark, options.data_dir, options.output_dir, *scope)
+
+
+def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rank the logged runs of each series, those trained into the output folder included."""
+    ranked = tracking.run_leaderboard(spark, options.data_dir, options.output_dir, options.experiment)
+    return ranked.drop("artifacts").orderBy(F.asc_nulls_last("series_rank"), "series_ticker")
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -101,8 +111,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store(job(spark, options.data_dir, **taken), f"{options.output_dir}/jobs/{job.__name__}").read()
 
 
-def _run_arguments(options: argparse.Namespace) -> RunArguments:
-    return RunArguments(**{field.name: getattr(options, field.name) for field in fields(RunArguments)})
+def _training_options(options: argparse.Namespace) -> tuple[RunArguments, str, str | None]:
+    arguments = RunArguments(**{field.name: getattr(options, field.name) for field in fields(RunArguments)})
+    return arguments, options.output_dir, options.experiment
 
 
 def _instant(text: str) -> datetime:

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.columns import DEFAULT_LAGS
 from panelcast.functions.names import model_name_of
 from panelcast.models.ensembles import predict
 from panelcast.operators.features import feature_matrix, feature_vector
+from panelcast.operators.ordering import highest
 from panelcast.operators.portfolio import with_weights
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.splits import calendar_of
@@ -39,21 +41,35 @@ def answer_observations(observations: DataFrame, models: DataFrame, on: str, ver
     return score(assigned, versions, ["observation_id"]).withColumnRenamed("y_hat", "prediction")
 
 
-def serve_last_session(
-    panel: DataFrame, models: DataFrame, versions: DataFrame, n_lags: int, scope: Sequence[str] = ()
-) -> Served:
+def rows_for_models(panel: DataFrame, models: DataFrame, min_obs: int, scope: Sequence[str] = ()) -> DataFrame:
+    """Each series' complete rows, with ``features`` of as many lags as its ``models`` were trained on, and ``y_true``.
+
+    ``models`` gives the ``n_lags`` of each ``model_name``, for each value of ``scope``.
+    """
+    tickers, keys = TICKER_DAYS.within(*scope), [*scope, "model_name"]
+    # Fewer lags than the default complete the same rows, and are the first of the same vector.
+    longer = models.where(F.col("n_lags") > DEFAULT_LAGS).groupBy(*keys).agg(F.max("n_lags").alias("n_lags"))
+    most_lags, needed_lags = highest(longer, "n_lags", DEFAULT_LAGS), None
+    if most_lags > DEFAULT_LAGS:
+        panel = join_lookup(panel.withColumn("model_name", model_name_of()), longer, keys, "left")
+        needed_lags = F.coalesce("n_lags", F.lit(DEFAULT_LAGS))
+    matrix = feature_matrix(panel, tickers, most_lags, min_obs, needed_lags=needed_lags)
+    return matrix.select("series_ticker", *tickers.columns, feature_vector(most_lags), F.col("target").alias("y_true"))
+
+
+def serve_last_session(panel: DataFrame, models: DataFrame, versions: DataFrame, scope: Sequence[str] = ()) -> Served:
     """Predict each series' last finished session with its model, and weight the tickers by prediction.
 
     That session is the series' second latest date, as the return of the latest is not known yet.
-    ``models`` gives the ``model_id`` of each ``model_name``, for each value of ``scope``.
+    ``models`` gives the ``model_id`` and ``n_lags`` of each ``model_name``, for each value of ``scope``.
     """
     tickers, series = TICKER_DAYS.within(*scope), SERIES_DAYS.within(*scope)
     # A series' last two dates, and its rows on them, are among the last two rows of its tickers.
     recent = materialize(
-        feature_matrix(panel, tickers, n_lags, min_obs=0)
+        rows_for_models(panel, models, 0, scope)
         .withColumn("is_recent", F.lead("bar_date", 2).over(tickers.ordered).isNull())
         .where("is_recent")
-        .select(*series.columns, "ticker", feature_vector(n_lags), F.col("target").alias("y_true"))
+        .drop("is_recent")
     )
     dates = calendar_of(recent, series).where("date_no = n_dates - 2")
     named = dates.select(*series.columns, model_name_of().alias("model_name"))

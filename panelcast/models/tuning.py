@@ -12,6 +12,7 @@ from panelcast.functions import measures
 from panelcast.models.boosting import forecast_boosted
 from panelcast.models.search import RANDOM_TRIALS, propose_trials
 from panelcast.models.settings import SEARCH_SPACE
+from panelcast.operators.ordering import highest
 from panelcast.operators.runs import Runs
 from panelcast.operators.skew import join_lookup
 from panelcast.operators.splits import mark_training_rows, training_size
@@ -42,12 +43,12 @@ def tune(runs: Runs, loss: str, ledger: Ledger) -> DataFrame:
     def trials_so_far() -> DataFrame:
         return logged_trials(ledger.entries(searches), metric, SEARCH_SPACE)
 
-    for wave_end in _wave_ends(searches.agg(F.max("n_trials")).first()[0] or 0):
+    for wave_end in _wave_ends(highest(searches, "n_trials")):
         _log.info("Running each search up to trial %d", wave_end)
         so_far = searches.withColumn("n_trials", F.least("n_trials", F.lit(wave_end)))
         wave = materialize(propose_trials(so_far, trials_so_far()).join(searches, "run_id"))
         errors = _validate(split, wave).groupBy(*TRIAL_KEY).agg(LOSSES[loss]().alias(metric))
-        ledger.log(as_entries(wave.join(errors, TRIAL_KEY, "left"), params=list(SEARCH_SPACE), metrics=[metric]))
+        ledger.append(as_entries(wave.join(errors, TRIAL_KEY, "left"), params=list(SEARCH_SPACE), metrics=[metric]))
 
     baselines = _predict_mean(split).groupBy("run_id").agg(LOSSES[loss]().alias(f"baseline_{loss}"))
     settings = [F.col(name).cast(bounds.data_type) for name, bounds in SEARCH_SPACE.items()]

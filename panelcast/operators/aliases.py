@@ -21,8 +21,8 @@ def current_aliases(changes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def loadable(aliases: DataFrame, versions: DataFrame) -> DataFrame:
-    """The aliases that point to a stored model, with its ``version_no`` and ``created_at``."""
-    return aliases.join(versions.select("model_id", "version_no", "created_at"), "model_id")
+    """The aliases that point to a stored model, with its ``version_no``, ``created_at`` and ``n_lags``."""
+    return aliases.join(versions.select("model_id", "version_no", "created_at", "n_lags"), "model_id")
 
 
 def describe_aliases(changes: DataFrame, versions: DataFrame) -> DataFrame:

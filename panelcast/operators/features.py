@@ -134,14 +134,17 @@ def feature_matrix(
     min_obs: int = DEFAULT_MIN_OBS,
     pad: bool = True,
     drop_last_target: bool = False,
+    needed_lags: Column | None = None,
 ) -> DataFrame:
     """The training set of a daily panel: the complete rows of tickers that have ``min_obs`` of them.
 
     ``drop_last_target`` leaves out each ticker's last row, whose target of 0 is only a placeholder.
+    With ``needed_lags``, a row counts as complete once it has that many of the ``n_lags``.
     """
     if n_lags < 1:
         raise ValueError(f"n_lags must be at least 1, not {n_lags}.")
-    complete = is_complete(n_lags) & ~(F.col("is_last") & F.lit(drop_last_target))
+    complete = is_complete(n_lags if needed_lags is None else needed_lags)
+    complete &= ~(F.col("is_last") & F.lit(drop_last_target))
     liquid = keep_liquid(with_streaks(panel, timeline, pad), timeline, complete, min_obs)
     rows = _add_features(liquid, timeline, n_lags).where(complete)
     return rows.selectExpr("series_ticker", *timeline.columns, *feature_names(n_lags), "target")

@@ -11,6 +11,8 @@ from panelcast.functions.times import floor_time, micros, utc_day
 
 SIDES = ("yes", "no")
 
+_SIZE_AND_PRICE = ("count_fp", "yes_price_dollars")
+
 
 def notional() -> Column:
     """The dollars that the taker paid. Every side other than exactly 'yes' pays the no price."""
@@ -33,25 +35,43 @@ def side_volumes(trades: DataFrame) -> DataFrame:
 
 
 def price_bars(trades: DataFrame, interval: timedelta) -> DataFrame:
-    """Bars of yes prices from the distinct trades that have a size and a price; also on streams."""
-    price, order = "yes_price_dollars", F.struct("ts", "trade_id")
-    return (
-        trades.where("count_fp > 0 AND yes_price_dollars > 0")
-        .select("trade_id", "ticker", "ts", "count_fp", price)
-        .distinct()
-        .groupBy("ticker", floor_time("ts", interval).alias("bar_start"))
-        .agg(
-            F.min_by(price, order).alias("open_dollars"),
-            F.max(price).alias("high_dollars"),
-            F.min(price).alias("low_dollars"),
-            F.max_by(price, order).alias("close_dollars"),
-            (F.sum(F.col(price) * F.col("count_fp")) / F.sum("count_fp")).alias("mean_dollars"),
-            F.sum("count_fp").alias("volume"),
-            F.count("*").alias("n_trades"),
-        )
+    """Bars of yes prices from the distinct trades that have a size and a price."""
+    # Copies of a trade fall into the same bar, so one shuffle serves both to drop them and to merge.
+    return show_bars(merge_bars(as_bars(trades, interval).repartition("ticker", "bar_start").distinct()))
+
+
+def as_bars(trades: DataFrame, interval: timedelta) -> DataFrame:
+    """Each trade that has a size and a price as a bar of its own, ready to be merged with others."""
+    size, price = map(F.col, _SIZE_AND_PRICE)
+    moment = F.struct("ts", "trade_id", price.alias("dollars"))
+    return trades.where((size > 0) & (price > 0)).select(
+        "ticker",
+        floor_time("ts", interval).alias("bar_start"),
+        moment.alias("open"),
+        price.alias("high_dollars"),
+        price.alias("low_dollars"),
+        moment.alias("close"),
+        (size * price).alias("dollars"),
+        size.alias("volume"),
+        F.lit(1).alias("n_trades"),
     )
 
 
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and interval."""
+    return bars.groupBy("ticker", "bar_start").agg(
+        *(F.min(name).alias(name) for name in ("open", "low_dollars")),
+        *(F.max(name).alias(name) for name in ("close", "high_dollars")),
+        *(F.sum(name).alias(name) for name in ("dollars", "volume", "n_trades")),
+    )
+
+
+def show_bars(bars: DataFrame) -> DataFrame:
+    """Merged bars with plain prices."""
+    prices = ("open.dollars AS open_dollars", "high_dollars", "low_dollars", "close.dollars AS close_dollars")
+    return bars.selectExpr("ticker", "bar_start", *prices, "dollars / volume AS mean_dollars", "volume", "n_trades")
+
+
 def is_late(interval: timedelta, grace: timedelta) -> Column:
     """Whether a trade was received more than ``grace`` after its bar had ended."""
     waited = F.unix_micros("received_at") - F.unix_micros(floor_time("ts", interval))

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.functions.times import utc_day
 from panelcast.operators import audits
+from panelcast.operators.features import with_returns
+from panelcast.operators.panel import price_in_cents
+from panelcast.operators.skew import latest_by
+from panelcast.operators.timeline import TICKER_DAYS
 from panelcast.sources.catalog import read_history, read_table
 from panelcast.sources.landing import parse_landed
 from panelcast.sources.pages import listed_tickers, open_pages
@@ -29,3 +35,30 @@ def candle_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def candle_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each candle's volume against the stored trades, which exposes incomplete trade downloads."""
     return audits.reconcile_volumes(*read_history(spark, data_dir))
+
+
+def forecast_lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per forecaster the forecasts filed after the candle that settles them was received, and their PnL.
+
+    That candle is the latest version of the ticker's next day with one; forecasts that have none are open.
+    ``n_exposed`` also counts those filed after only an earlier version of that day had been received.
+    """
+    candles, forecasts = (read_table(spark, data_dir, name) for name in ("candles", "forecasts"))
+    days = candles.groupBy("ticker", utc_day("ts").alias("bar_date")).agg(
+        F.max_by(price_in_cents(), "candle_id").alias("price"),
+        F.max_by("received_at", "candle_id").alias("settled_at"),
+        F.min("received_at").alias("exposed_at"),
+    )
+    next_day = {name: F.lead(name).over(TICKER_DAYS.ordered) for name in ("settled_at", "exposed_at")}
+    filed = latest_by(forecasts, ["forecaster", *TICKER_DAYS.columns], "forecast_id", ["expected_return", "filed_at"])
+    outcomes = with_returns(days).withColumns(next_day)
+    settled = filed.where("expected_return IS NOT NULL").join(outcomes, TICKER_DAYS.columns)
+    looked_ahead = F.col("filed_at") > F.col("settled_at")
+    return settled.groupBy("forecaster").agg(
+        F.count("*").alias("n_forecasts"),
+        F.count_if(F.isnull("settled_at")).alias("n_open"),
+        F.count_if(looked_ahead).alias("n_lookahead"),
+        F.count_if(F.col("filed_at") > F.col("exposed_at")).alias("n_exposed"),
+        F.try_divide(F.count_if(looked_ahead), F.count("settled_at")).alias("lookahead_share"),
+        F.zeroifnull(F.sum(F.when(looked_ahead, F.signum("expected_return") * F.col("target")))).alias("lookahead_pnl"),
+    )

@@ -2,6 +2,7 @@
 
 from panelcast.plans.ingest_sql import LIST_SERIES_TICKERS_SQL, usable
 from panelcast.plans.panels_sql import current_candles_of
+from panelcast.plans.reports_sql import FORECAST_PNL_SQL
 
 TRADE_DOWNLOAD_AUDIT_SQL = f"""
 WITH RECURSIVE opened AS (
@@ -65,3 +66,17 @@ SELECT *, CASE WHEN abs(traded - volume) < 0.005 THEN 'match' WHEN traded < volu
                ELSE 'trades_over' END AS status
 FROM summed
 """
+
+FORECAST_LOOKAHEAD_AUDIT_SQL = f"""
+WITH filings AS (
+    SELECT forecaster, ticker, bar_date, arg_max(filed_at, forecast_id) AS filed_at FROM forecasts GROUP BY ALL),
+days AS (
+    SELECT ticker, ts::DATE AS day, arg_max(received_at, candle_id) AS settled_at, min(received_at) AS exposed_at
+    FROM candles GROUP BY ALL),
+filed AS (FROM ({FORECAST_PNL_SQL}) JOIN filings USING (forecaster, ticker, bar_date))
+SELECT forecaster, count(*) AS n_forecasts, count(*) FILTER (day IS NULL) AS n_open,
+       count(*) FILTER (filed_at > settled_at) AS n_lookahead, count(*) FILTER (filed_at > exposed_at) AS n_exposed,
+       n_lookahead / nullif(n_forecasts - n_open, 0) AS lookahead_share,
+       coalesce(sum(pnl) FILTER (filed_at > settled_at), 0) AS lookahead_pnl
+FROM filed ASOF LEFT JOIN days ON filed.ticker = days.ticker AND bar_date < day GROUP BY 1
+"""

@@ -27,8 +27,7 @@ def feature_matrix(
 ) -> DataFrame:
     """Build the training set of all series: features and next return of liquid tickers' complete rows."""
     matrix = features.feature_matrix(daily_panel(spark, data_dir), n_lags=n_lags, min_obs=min_obs)
-    matrix = materialize(matrix)
-    if matrix.isEmpty():
+    if matrix.select("ticker").isEmpty():
         raise ValueError(
             f"No ticker has {max(min_obs, 1)} rows with all features of {n_lags} lags. "
             "Lower min_obs or n_lags, or supply a longer history."

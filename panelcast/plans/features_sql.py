@@ -11,11 +11,11 @@ def _rolling(function: str, column: str, length: int) -> str:
     return f"CASE WHEN count({column}) {frame} = {length} THEN {function}({column}) {frame} END"
 
 
-def features_of(panel: str, time: str = "bar_date") -> str:
+def features_of(panel: str, time: str = "bar_date", n_lags: int = 10) -> str:
     """A panel query with its returns, all features and the target."""
     lags = ", ".join(
         f"lag({column}, {lag}) OVER w AS {name}_{lag}"
-        for lag in range(1, 11)
+        for lag in range(1, n_lags + 1)
         for name, column in {"ret": "ret", "vol_yes": "vol_yes", "vol_no": "vol_no", "vol_total": "v"}.items()
     )
     rolling = ", ".join(

@@ -1,8 +1,8 @@
 """Keeping stored tables current. Each job builds its table on the first call and updates it after that.
 
 A table records how far its input has been applied in the same step as the rows, so a job can be
-stopped anywhere and run again, and it only ever reads the input that is new. That relies on input
-landing in the order of its ``page_id`` or ``received_at``; the times inside it may be of any age.
+stopped anywhere and run again, and it only ever reads the input that is new. Responses are new by
+their ``page_id``, and stored history by its files; the times inside either may be of any age.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import CANDLE_VALUES, SIDE_VOLUMES, TRADE_COLUMNS, feature_names, typed
-from panelcast.functions.times import epoch_micros
 from panelcast.operators.features import feature_matrix
 from panelcast.operators.panel import CELL_SCHEMA, build_cells, current_candles, merge_cells, panel_of
 from panelcast.operators.timeline import TICKER_DAYS
 from panelcast.session import materialize, materialize_sized, resolve_output_dir
-from panelcast.sources.catalog import TRADE_SCHEMA, read_history, read_table
+from panelcast.sources.arrivals import Arrivals
+from panelcast.sources.catalog import TRADE_SCHEMA, read_table
 from panelcast.sources.landing import screen
 from panelcast.sources.pages import parse_candle_pages, parse_trade_pages
 from panelcast.sources.tables import Table
@@ -79,9 +79,8 @@ def daily_panel_refresh(
     Only the ticker days that they touch are written. ``outcome`` tells what the last refresh that
     touched a row did: 'inserted', 'updated' or else 'kept'.
     """
-    history = read_history(spark, data_dir)
-    cells = _first_cells(resolve_output_dir(spark, output_dir), history, first_load_end)
-    _refresh_cells(cells, history)
+    cells, arrivals, steps = _load_cells(spark, data_dir, resolve_output_dir(spark, output_dir), first_load_end)
+    _refresh_cells(cells, arrivals, steps)
     return panel_of(cells.read()).select(*DAY_KEY, "price", "volume", *SIDE_VOLUMES, "outcome")
 
 
@@ -98,18 +97,16 @@ def feature_table_refresh(
     or deleted. ``is_new`` marks rows that a refresh has added.
     """
     output_dir = resolve_output_dir(spark, output_dir)
-    history = read_history(spark, data_dir)
-    cells = _first_cells(output_dir, history, first_load_end)
     table = Table(spark, f"{output_dir}/features", FEATURE_STORE_SCHEMA, key=DAY_KEY)
-    if not table.exists():
+    cells, arrivals, steps = _load_cells(spark, data_dir, output_dir, first_load_end)
+    if table.progress() not in steps:
         first = feature_matrix(panel_of(cells.read()), min_obs=0)
         table.replace(first.withColumn("is_new", F.lit(False)), cells.progress())
-    _refresh_cells(cells, history)
+    _refresh_cells(cells, arrivals, steps)
 
     since, until = table.progress(), cells.progress()
     if since < until:
-        candles, trades = (_received(rows, since, until).select("ticker") for rows in history)
-        touched = materialize_sized(candles.union(trades).distinct())
+        touched = materialize_sized(cells.read().where(F.col("step") > since).select("ticker").distinct())
         values = F.expr(f"struct({', '.join(FEATURE_VALUES)})")
         fresh = feature_matrix(panel_of(cells.read().join(touched, "ticker", "semi")), min_obs=0)
         stored = table.read().join(touched, "ticker", "semi").select(*DAY_KEY, values.alias("stored"), "is_new")
@@ -131,32 +128,24 @@ def _unmerged_pages(pages: DataFrame, table: Table) -> tuple[DataFrame, int | No
     return new, new.agg(F.max("page_id")).first()[0]
 
 
-def _received(rows: DataFrame, since: int | None, until: int | None) -> DataFrame:
-    """The rows received from ``since`` on and before ``until``, both in epoch microseconds."""
-    if since is not None:
-        rows = rows.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
-    return rows if until is None else rows.where(F.col("received_at") < F.timestamp_micros(F.lit(until)))
-
+def _load_cells(spark: SparkSession, data_dir: str, output_dir: str, end: datetime) -> tuple[Table, Arrivals, range]:
+    """The stored panel after its first load at least, with the steps that it has to follow.
 
-def _first_cells(output_dir: str, history: tuple[DataFrame, DataFrame], end: datetime) -> Table:
-    """The stored panel. It keeps the volumes of days without a candle too, as one may still come."""
-    spark, until = history[0].sparkSession, epoch_micros(end)
-    table = Table(spark, f"{output_dir}/panel", f"{CELL_SCHEMA}, outcome STRING", key=DAY_KEY)
-    if not table.exists():
-        cells = build_cells(*(_received(rows, None, until) for rows in history))
-        table.replace(cells.withColumn("outcome", F.lit("kept")), until)
-    return table
-
-
-def _refresh_cells(table: Table, history: tuple[DataFrame, DataFrame]) -> None:
-    since = table.progress()
-    candles, trades = (_received(rows, since, None) for rows in history)
-    times = candles.select("received_at").union(trades.select("received_at"))
-    newest = times.agg(F.unix_micros(F.max("received_at"))).first()[0]
-    if newest is None:
-        return
-    arrived = materialize_sized(build_cells(candles, trades))
-    stored = table.read().join(arrived, DAY_KEY, "semi").withColumn("had_candle", F.isnotnull("candle_id"))
-    outcome = F.expr("IF(bool_or(had_candle), 'updated', 'inserted') AS outcome")
-    merged = merge_cells(stored.unionByName(arrived, allowMissingColumns=True), TICKER_DAYS, outcome)
-    table.write(merged, progress=newest + 1)
+    It keeps the volumes of days without a candle too, as one may still come, and the ``step`` that last touched a row.
+    """
+    arrivals = Arrivals(spark, data_dir, f"{output_dir}/panel_arrivals")
+    steps = arrivals.plan(end)
+    table = Table(spark, f"{output_dir}/panel", f"{CELL_SCHEMA}, outcome STRING, step INT", key=DAY_KEY)
+    if table.progress() not in steps:
+        cells = build_cells(*arrivals.read(steps[0]))
+        table.replace(cells.withColumns({"outcome": F.lit("kept"), "step": F.lit(steps[0])}), steps[0])
+    return table, arrivals, steps
+
+
+def _refresh_cells(table: Table, arrivals: Arrivals, steps: range) -> None:
+    for step in range(table.progress() + 1, steps.stop):
+        arrived = materialize_sized(build_cells(*arrivals.read(step)))
+        stored = table.read().join(arrived, DAY_KEY, "semi").withColumn("had_candle", F.isnotnull("candle_id"))
+        outcome = F.expr("IF(bool_or(had_candle), 'updated', 'inserted') AS outcome")
+        merged = merge_cells(stored.unionByName(arrived, allowMissingColumns=True), TICKER_DAYS, outcome)
+        table.write(merged.withColumn("step", F.lit(step)), progress=step)

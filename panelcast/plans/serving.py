@@ -5,21 +5,22 @@ The jobs see the models of the input tables and those published to their ``outpu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import DEFAULT_LAGS, typed
+from panelcast.columns import typed
 from panelcast.functions.names import model_name_of, series_of
 from panelcast.functions.times import in_window, utc_day
 from panelcast.models.boosting import fit_boosted
-from panelcast.models.serving import answer_observations, score, serve_last_session
+from panelcast.models.serving import answer_observations, rows_for_models, score, serve_last_session
 from panelcast.models.settings import DEFAULT_SETTINGS, Settings, settings_column
 from panelcast.operators import aliases, panel, portfolio
 from panelcast.operators.aliases import CHALLENGER, PRODUCTION
 from panelcast.operators.backtest import error_and_pnl
-from panelcast.operators.features import feature_vector, row_hash
+from panelcast.operators.features import DEFAULT_MIN_OBS, feature_vector, row_hash
 from panelcast.operators.observations import parse_observations
 from panelcast.operators.performance import RESULT_VALUES, trade_on_sign
 from panelcast.operators.replay import Replay
@@ -68,17 +69,6 @@ def resolve_model_aliases(spark: SparkSession, data_dir: str, output_dir: str |
     return aliases.describe_aliases(registry.changes(), registry.versions())
 
 
-def promote_run(
-    spark: SparkSession, data_dir: str, output_dir: str, run_id: int, set_at: datetime, alias_name: str = PRODUCTION
-) -> DataFrame:
-    """Register the saved models, point an alias to that of one run, and return the run's aliases."""
-    registry = Registry(spark, data_dir, output_dir)
-    registry.register_saved()
-    registry.set_alias(run_id, alias_name, set_at)
-    model = registry.published().where(F.col("run_id") == run_id)
-    return resolve_model_aliases(spark, data_dir, output_dir).join(model, "model_id", "semi")
-
-
 def score_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each observation with its name's production model, and store the ``predictions``.
 
@@ -127,13 +117,14 @@ def registered_model_backtest(spark: SparkSession, data_dir: str, output_dir: st
     """Compare each series' production and challenger models on the dates after the newer one was made."""
     registry = Registry(spark, data_dir, resolve_output_dir(spark, output_dir))
     last_seen = utc_day(F.max("created_at").over(Timeline(("model_name",)).whole)).alias("last_seen")
-    models = registry.resolve(PRODUCTION, CHALLENGER).select("model_name", "alias_name", "model_id", last_seen)
-    matrix = training_rows(spark, data_dir).withColumn("model_name", model_name_of())
+    models = registry.resolve(PRODUCTION, CHALLENGER)
+    matrix = rows_for_models(panel.daily_panel(*read_history(spark, data_dir)), models, DEFAULT_MIN_OBS)
+    compared = models.select("model_name", "alias_name", "model_id", last_seen)
     timeline = Timeline(("series_ticker", "alias_name", "model_id"))
     unseen = materialize(
-        join_lookup(matrix, models, ["model_name"])
+        join_lookup(matrix.withColumn("model_name", model_name_of()), compared, ["model_name"])
         .where("bar_date > last_seen")
-        .select(*timeline.columns, row_hash(), feature_vector(), F.col("target").alias("y_true"))
+        .select(*timeline.columns, row_hash(), "features", "y_true")
     )
     return error_and_pnl(trade_on_sign(score(unseen, registry.versions(), ["row_hash"])), timeline)
 
@@ -144,24 +135,30 @@ def yesterday_pnl(
     output_dir: str | None = None,
     end: datetime = DEFAULT_SERVING_END,
     window_days: int = SERVING_WINDOW_DAYS,
-    n_lags: int = DEFAULT_LAGS,
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """The daily job: each series' production model on its last finished session, as weights and PnL.
 
     Only the ``window_days`` up to ``end`` are read. The rows replace those of the same series and date
     in ``session_pnl``. ``skipped_series`` names the series with 'too_few_dates' or 'no_model'.
-    A model that was trained on more than ``n_lags`` lags sees the further ones as missing.
+    Each model gets as many lags as it was trained on. If any ``series`` are named, only those are served.
     """
     output_dir = resolve_output_dir(spark, output_dir)
-    registry = Registry(spark, data_dir, output_dir)
-    candles, trades = (rows.where(in_window(end, window_days)) for rows in read_history(spark, data_dir))
-    models = registry.resolve(PRODUCTION)
-    served = serve_last_session(panel.daily_panel(candles, trades), models, registry.versions(), n_lags)
+    wanted = in_window(end, window_days) & (series_of().isin(*series) if series else F.lit(True))
+    candles, trades = (rows.where(wanted) for rows in read_history(spark, data_dir))
+    expected = candles.select(series_of().alias("series_ticker")).distinct()
+    return publish_last_session(candles, trades, expected, Registry(spark, data_dir, output_dir), output_dir)
+
+
+def publish_last_session(
+    candles: DataFrame, trades: DataFrame, series: DataFrame, registry: Registry, output_dir: str
+) -> DataFrame:
+    """Serve the production models on a window of history, and report those of ``series`` that were skipped."""
+    spark = candles.sparkSession
+    served = serve_last_session(panel.daily_panel(candles, trades), registry.resolve(PRODUCTION), registry.versions())
     positions = served.positions.selectExpr(*POSITION_COLUMNS)
     skipped = (
-        candles.select(series_of().alias("series_ticker"))
-        .distinct()
-        .join(served.sessions, "series_ticker", "left")
+        series.join(served.sessions, "series_ticker", "left")
         .where("model_id IS NULL")
         .selectExpr("series_ticker", "IF(bar_date IS NULL, 'too_few_dates', 'no_model') AS reason")
     )
@@ -176,12 +173,19 @@ def yesterday_pnl_documents(
     output_dir: str | None = None,
     end: datetime = DEFAULT_SERVING_END,
     window_days: int = SERVING_WINDOW_DAYS,
+    series: Sequence[str] = (),
 ) -> DataFrame:
     """Run the daily job, publish it as one JSON document per series, and sum up each series' book."""
     output_dir = resolve_output_dir(spark, output_dir)
-    positions = materialize(yesterday_pnl(spark, data_dir, output_dir, end, window_days))
-    members = ("y_true", "y_hat", "signal", "pnl")
-    write_documents(positions, f"{output_dir}/session_documents", "series_ticker", "ticker", "prediction", members)
+    positions = materialize(yesterday_pnl(spark, data_dir, output_dir, end, window_days, series))
+    documented = positions
+    if series:
+        # The other series keep their documents, from their latest stored sessions.
+        others = session_pnl_table(spark, output_dir).read().where(~F.col("series_ticker").isin(*series))
+        latest = others.groupBy("series_ticker").agg(F.max("bar_date").alias("bar_date"))
+        documented = positions.unionByName(join_lookup(others, latest, latest.columns))
+    path = f"{output_dir}/session_documents"
+    write_documents(documented, path, "series_ticker", "ticker", "prediction", RESULT_VALUES)
     books = positions.withColumnsRenamed({"signal": "weight", "pnl": "weighted_pnl"})
     summary = books.groupBy("series_ticker", "bar_date", "model_id").agg(*portfolio.book_measures())
     return summary.withColumnRenamed("book_pnl", "total_pnl")
@@ -204,7 +208,7 @@ def yesterday_pnl_backfill(
     panels = replay.panels(*read_history(spark, data_dir), window_days)
     then_set = aliases.current_aliases(replay.alias_changes(registry.changes(PRODUCTION)), ["run_date"])
     models = aliases.loadable(then_set, registry.versions())
-    served = serve_last_session(panels, models, registry.versions(), DEFAULT_LAGS, ["run_date"])
+    served = serve_last_session(panels, models, registry.versions(), ["run_date"])
     positions = served.positions.selectExpr("run_date", *POSITION_COLUMNS)
     session_history_table(spark, output_dir).write(positions, clear=replay.run_dates(spark))
     return positions

@@ -7,13 +7,13 @@ from panelcast.plans.panels_sql import daily_panel_of
 from panelcast.plans.reports_sql import SIGN_ACCURACY
 
 
-def _scored(rows: str) -> str:
+def scored(rows: str, models: str = "model_versions", features: list[str] | None = None) -> str:
     """Add ``y_hat`` to a query with a ``model_id`` and the list ``x`` of all features."""
     return f"""
 WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, row_number() OVER () AS input_no FROM ({rows})),
 tree_nodes AS MATERIALIZED (
-    SELECT *, list_position({feature_names()}, feature) AS place
-    FROM (SELECT model_id, base_score, unnest(nodes, recursive := true) FROM model_versions)),
+    SELECT *, list_position({features or feature_names()}, feature) AS place
+    FROM (SELECT model_id, base_score, unnest(nodes, recursive := true) FROM {models})),
 visits AS (
     SELECT input_no, n.* FROM inputs JOIN tree_nodes n USING (model_id) WHERE node_no = 0
     UNION ALL
@@ -57,14 +57,14 @@ QUALIFY row_number() OVER (PARTITION BY model_name, alias_name ORDER BY set_at D
 ANSWERS = f"""
 SELECT observation_id, model_name, requested_at, model_id, (50 - list_count(x))::INT AS n_missing,
        y_hat AS prediction
-FROM ({_scored(_with_production_model(_OBSERVATIONS))})
+FROM ({scored(_with_production_model(_OBSERVATIONS))})
 """
 
 SCORE_OBSERVATIONS_SQL = f"SELECT * EXCLUDE (requested_at) FROM ({ANSWERS})"
 
 SCORE_OBSERVATIONS_AS_OF_SQL = f"""
 SELECT observation_id, requested_at, model_id, version_no, y_hat AS prediction
-FROM ({_scored(_with_production_model(_OBSERVATIONS, "requested_at"))})
+FROM ({scored(_with_production_model(_OBSERVATIONS, "requested_at"))})
 """
 
 _UNSEEN_ROWS = f"""
@@ -80,7 +80,7 @@ REGISTERED_MODEL_BACKTEST_SQL = f"""
 SELECT series_ticker, alias_name, model_id, count(*) AS n_rows, avg((y_hat - y_true) ** 2) AS mse,
        avg(abs(y_hat - y_true)) AS mae, {SIGN_ACCURACY} AS sign_accuracy,
        sum(sign(y_hat) * y_true / n_on_date) AS total_pnl
-FROM ({_scored(_UNSEEN_ROWS)}) GROUP BY 1, 2, 3
+FROM ({scored(_UNSEEN_ROWS)}) GROUP BY 1, 2, 3
 """
 
 
@@ -106,7 +106,7 @@ QUALIFY dense_rank() OVER (PARTITION BY m.series_ticker ORDER BY bar_date DESC)
 SELECT run_date, series_ticker, ticker, bar_date, model_id, y_true, y_hat,
        y_hat / (sum(abs(y_hat)) OVER (PARTITION BY run_date, series_ticker) + 1e-9) AS signal,
        signal * y_true AS pnl
-FROM ({_scored(_with_production_model(rows, known_until))}) WHERE model_id IS NOT NULL
+FROM ({scored(_with_production_model(rows, known_until))}) WHERE model_id IS NOT NULL
 """
 
 

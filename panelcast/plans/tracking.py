@@ -11,11 +11,12 @@ from panelcast.models.settings import DEFAULT_TRIALS, MAIN_SETTINGS, SEARCH_SPAC
 from panelcast.operators import tracking
 from panelcast.operators.ordering import number_rows
 from panelcast.operators.runs import dataset_bounds, in_run_windows, series_run_entries
+from panelcast.operators.skew import join_lookup
 from panelcast.plans.runs import series_requests
 from panelcast.session import materialize, resolve_output_dir
 from panelcast.sources.catalog import read_table
 from panelcast.sources.landing import parse_landed
-from panelcast.sources.ledger import Ledger
+from panelcast.sources.ledger import Ledger, browse_entries
 from panelcast.sources.pages import listed_tickers
 
 # How the entries of a run itself, which belong to no trial, are shown.
@@ -38,31 +39,49 @@ def run_ledger_append(spark: SparkSession, data_dir: str, output_dir: str | None
     return ledger.entries().fillna(NO_TRIAL, ["trial_no"]).select(*tracking.ENTRY_KEY, "entry_text")
 
 
-def best_logged_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each earlier run's best trial with its tuned settings, leaving out the logged constants."""
-    return tracking.best_trials(_entries(spark, data_dir), MAIN_SETTINGS)
+def best_logged_trials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment_name: str | None = None
+) -> DataFrame:
+    """Each run's best trial with its tuned settings, leaving out the logged constants.
+
+    With an ``output_dir``, the runs trained there count too. With an ``experiment_name``, only that one's runs do.
+    """
+    return tracking.best_trials(_entries(spark, data_dir, output_dir, experiment_name), MAIN_SETTINGS)
 
 
-def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each series' finished runs by Sharpe ratio, the newer first on ties, and show which stopped."""
-    runs = tracking.logged_runs(_entries(spark, data_dir)).drop("n_trials")
+def run_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment_name: str | None = None
+) -> DataFrame:
+    """Rank each series' finished runs by Sharpe ratio, the newer first on ties, and show which stopped.
+
+    With an ``output_dir``, the runs trained there count too, and show their ``experiment_name`` and ``artifacts``.
+    With an ``experiment_name``, only that one's runs are ranked.
+    """
+    entries = _entries(spark, data_dir, output_dir, experiment_name)
+    runs = tracking.logged_runs(entries).drop("n_trials")
+    if output_dir:
+        runs = runs.join(tracking.run_origins(entries), "run_id")
     scored = runs.withColumn("score", F.when(F.col("is_finished"), F.col("sharpe_ratio")))
     ranked = number_rows(scored, ["series_ticker"], [F.desc_nulls_last("score"), F.desc("run_id")], "place")
     return ranked.selectExpr(*runs.columns, "IF(score IS NULL, NULL, place) AS series_rank")
 
 
-def next_trial_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_trial_proposals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Propose settings for the trials that each stopped run has not finished, from its logged errors.
 
     A run has stopped if it began a trial but logged no final PnL. ``method`` tells whether a proposal
     is still one of the opening 'random' trials, or was guided by the ``n_finished`` logged ones.
     """
-    entries = materialize(_entries(spark, data_dir))
+    entries = materialize(browse_entries(spark, data_dir, output_dir))
     stopped = tracking.logged_runs(entries).where("n_started > 0 AND NOT is_finished")
     stopped = stopped.select("run_id", "series_ticker", "n_trials").fillna(DEFAULT_TRIALS, ["n_trials"])
     finished = tracking.logged_trials(entries, "val_mse", SEARCH_SPACE).where("error IS NOT NULL")
     return stopped.drop("n_trials").join(propose_trials(stopped, finished), "run_id")
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracking.current_entries(read_table(spark, data_dir, "run_log"))
+def _entries(spark: SparkSession, data_dir: str, output_dir: str | None, experiment_name: str | None) -> DataFrame:
+    entries = browse_entries(spark, data_dir, output_dir)
+    if experiment_name is None:
+        return entries
+    runs = tracking.run_origins(entries).where(F.col("experiment_name") == experiment_name)
+    return join_lookup(entries, runs, ["run_id"], "semi")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from panelcast.columns import DEFAULT_LAGS, typed
 from panelcast.functions.measures import as_published
 from panelcast.functions.names import export_name_of, series_of
-from panelcast.functions.times import instant
+from panelcast.functions.times import instant, utc_day
 from panelcast.models.boosted_backtest import backtest_boosted, with_baseline
 from panelcast.models.settings import DEFAULT_TRIALS, SEARCH_SPACE
 from panelcast.models.tuning import best_settings, tune
 from panelcast.operators import performance
+from panelcast.operators.ordering import highest
+from panelcast.operators.panel import PANEL_VALUES
 from panelcast.operators.performance import REPORT_MEASURES, RESULT_VALUES
 from panelcast.operators.runs import (
     RUN_ARGUMENTS,
@@ -59,6 +61,9 @@ TICKER_SUMMARY_SCHEMA = (
     f"run_id BIGINT, ticker STRING, status STRING, n_rows BIGINT, n_days BIGINT, {typed(TICKER_MEASURES)}"
 )
 
+DATASET_PARAMS = ("dataset_name", "dataset_columns", "dataset_rows", "dataset_tickers")
+ARTIFACTS = ("results_opt", "results_def", "per_ticker_pnl", "report", "model")
+
 MODEL_DAYS = Timeline(("run_id", "model"))
 
 
@@ -76,34 +81,49 @@ class RunArguments:
 
 
 def train_series(
-    spark: SparkSession, data_dir: str, series_ticker: str, arguments: RunArguments, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    series_ticker: str,
+    arguments: RunArguments,
+    output_dir: str,
+    experiment_name: str | None = None,
 ) -> DataFrame:
     """Run ``series_train_and_backtest`` for one series. The same request always gets the same run id."""
     request = _single_request(spark, arguments, series_ticker=F.lit(series_ticker))
-    return series_train_and_backtest(spark, data_dir, output_dir, request)
+    return series_train_and_backtest(spark, data_dir, output_dir, request, experiment_name)
 
 
 def train_ticker(
-    spark: SparkSession, data_dir: str, ticker: str, arguments: RunArguments, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    ticker: str,
+    arguments: RunArguments,
+    output_dir: str,
+    experiment_name: str | None = None,
 ) -> DataFrame:
     """Run ``ticker_train_and_backtest`` for one ticker. The same request always gets the same run id."""
     request = _single_request(spark, arguments, series_ticker=series_of(F.lit(ticker)), ticker=F.lit(ticker))
-    return ticker_train_and_backtest(spark, data_dir, output_dir, request)
+    return ticker_train_and_backtest(spark, data_dir, output_dir, request, experiment_name)
 
 
 def series_train_and_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+    experiment_name: str | None = None,
 ) -> DataFrame:
     """For each series run: tune a model, backtest it against the default one, report, and save it.
 
     Returns one summary row per request; a run that cannot go ahead has only its ``status``. Under
     ``series`` it writes results, refit metrics, ticker PnL, curves and the comparison with the baseline
-    as CSV, and reports as JSON. Beside that lie the ledger, the saved models and the quarantine.
+    as CSV, and reports as JSON. Beside that lie the saved models, the quarantine and the ledger, which
+    records each run's ``experiment_name``, its dataset, and where its files and its model lie.
     """
     output_dir = resolve_output_dir(spark, output_dir)
     requests = series_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/series/summary", SERIES_SUMMARY_SCHEMA)
-    unfinished = materialize_sized(requests.join(summaries.read(), "run_id", "anti"))
+    unfinished = _unfinished(requests, summaries, experiment_name)
     if batches := _batches_of(unfinished):
         listed, candles, trades = _read_series_pages(unfinished, data_dir, output_dir)
         for batch in batches:
@@ -113,7 +133,11 @@ def series_train_and_backtest(
 
 
 def ticker_train_and_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: DataFrame | None = None,
+    experiment_name: str | None = None,
 ) -> DataFrame:
     """For each single-ticker run: tune a model on the ticker's own history, backtest it, and report.
 
@@ -123,7 +147,7 @@ def ticker_train_and_backtest(
     output_dir = resolve_output_dir(spark, output_dir)
     requests = ticker_requests(spark, data_dir) if requests is None else requests
     summaries = Table(spark, f"{output_dir}/tickers/summary", TICKER_SUMMARY_SCHEMA)
-    unfinished = materialize_sized(requests.join(summaries.read(), "run_id", "anti"))
+    unfinished = _unfinished(requests, summaries, experiment_name)
     if batches := _batches_of(unfinished):
         tickers = unfinished.select("ticker").distinct()
         parsed = (parse_landed(spark, data_dir, name, tickers) for name in ("ticker_pages", "trade_pages"))
@@ -139,6 +163,11 @@ def _single_request(spark: SparkSession, arguments: RunArguments, **subject: Col
     return request.withColumn("run_id", F.shiftrightunsigned(F.xxhash64(*request.columns), 1))
 
 
+def _unfinished(requests: DataFrame, summaries: Table, experiment_name: str | None) -> DataFrame:
+    named = requests.withColumn("experiment_name", F.lit(experiment_name).cast("string"))
+    return materialize_sized(named.join(summaries.read(), "run_id", "anti"))
+
+
 def _batches_of(requests: DataFrame) -> list[DataFrame]:
     n_batches = math.ceil(requests.count() / RUNS_PER_BATCH)
     return [requests.where(F.pmod(F.xxhash64("run_id"), F.lit(n_batches)) == number) for number in range(n_batches)]
@@ -149,40 +178,65 @@ def _read_series_pages(requests: DataFrame, data_dir: str, output_dir: str) -> l
     spark, series = requests.sparkSession, requests.select("series_ticker").distinct()
     (listings,) = screen(output_dir, parse_landed(spark, data_dir, "market_pages", series))
     listed = materialize_sized(listed_tickers(listings))
-    # Any batched response may hold candles of a listed ticker, so all of those are read.
+    tickers = listed.select("ticker").distinct()
+    # Any batched response may hold candles of a listed ticker, so all are read, but only those candles are kept.
     candles = parse_landed(spark, data_dir, "candle_pages")
-    trades = parse_landed(spark, data_dir, "trade_pages", listed.select("ticker").distinct())
-    return [listed, *screen(output_dir, candles, trades)]
+    marked = join_lookup(candles, tickers.withColumn("is_listed", F.lit(True)), ["ticker"], "left")
+    trades = parse_landed(spark, data_dir, "trade_pages", tickers)
+    return [listed, *screen(output_dir, marked.where("is_listed OR reason IS NOT NULL").drop("is_listed"), trades)]
 
 
 def _prepare_listed_series(
     requests: DataFrame, listed: DataFrame, candles: DataFrame, trades: DataFrame
 ) -> Runs:
     """Prepare series runs on the tickers that the exchange lists for their series."""
-    wanted = materialize_sized(join_lookup(listed, requests.where(has_valid_arguments()), ["series_ticker"]))
-    runs = prepare_series_runs(requests, *(in_run_windows(rows, wanted, "ticker") for rows in (candles, trades)))
+    wanted = materialize_sized(listed.join(requests.where(has_valid_arguments()), "series_ticker"))
+    candles, trades = (in_run_windows(rows, wanted, "ticker") for rows in (candles, trades))
+    days = candles.groupBy("run_id", "ticker").agg(F.size(F.collect_set(utc_day("ts"))).alias("n_days"))
+    datasets = days.groupBy("run_id").agg(
+        F.lit("daily panel of landed responses").alias("dataset_name"),
+        F.lit(", ".join(("ticker", "bar_date", *PANEL_VALUES))).alias("dataset_columns"),
+        F.sum("n_days").alias("dataset_rows"),
+        F.count("*").alias("dataset_tickers"),
+    )
     has_listing = listed.select("series_ticker", F.lit(True).alias("is_listed")).distinct()
     status = F.expr("IF(status = 'no_candles' AND is_listed IS NULL, 'no_tickers', status)")
-    checked = runs.checked.join(has_listing, "series_ticker", "left").withColumn("status", status)
-    return replace(runs, checked=materialize_sized(checked.drop("is_listed")))
+
+    def describe(checked: DataFrame) -> DataFrame:
+        known = checked.join(has_listing, "series_ticker", "left").join(datasets, "run_id", "left")
+        return known.withColumn("status", status).drop("is_listed")
+
+    return prepare_series_runs(requests, candles, trades, describe=describe)
 
 
 def _complete_series_runs(runs: Runs, listed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
     spark = runs.rows.sparkSession
-    ledger = Ledger(spark, output_dir)
-    ledger.log(series_run_entries(runs.checked, listed))
+    ledger, registry = Ledger(spark, output_dir), Registry(spark, data_dir, output_dir)
+    origins = as_entries(runs.checked, ["experiment_name", *DATASET_PARAMS])
+    ledger.log(series_run_entries(runs.checked, listed).union(origins))
     best = materialize_sized(best_settings(tune(runs, "mse", ledger), "mse"))
-    summary, _ = run_together(
+    (summary, files), _ = run_together(
         spark,
-        lambda: _backtest_series(runs, best, f"{output_dir}/series"),
-        lambda: save_final_models(runs, best, Registry(spark, data_dir, output_dir)),
+        lambda: _backtest_series(runs, best, output_dir),
+        lambda: save_final_models(runs, best, registry),
     )
-    outcomes = summary.select("*", "settings.*")
-    ledger.log(as_entries(outcomes, ["status", *SEARCH_SPACE], [*SERIES_COUNTS, *SERIES_MEASURES]))
+    located = files.union(_located(registry.saved, output_dir, F.lit("model")))
+    artifacts = located.groupBy("run_id").pivot("item", ARTIFACTS).agg(F.max("location"))
+    finished = summary.drop("model").join(artifacts.withColumn("status", F.lit("ok")), ["run_id", "status"], "left")
+    metrics = SERIES_COUNTS + SERIES_MEASURES
+    outcomes = finished.withColumns({name: as_published(name) for name in metrics}).select("*", "settings.*")
+    ledger.log(as_entries(outcomes, ["status", *SEARCH_SPACE], metrics, ARTIFACTS))
     return summary
 
 
-def _backtest_series(runs: Runs, best: DataFrame, folder: str) -> DataFrame:
+def _located(table: Table, output_dir: str, item: Column) -> DataFrame:
+    """Where each run's ``item`` lies within the output folder."""
+    location = F.concat(F.lit(table.path.removeprefix(f"{output_dir}/") + "/"), "location")
+    return table.locations().select("run_id", item.alias("item"), location.alias("location"))
+
+
+def _backtest_series(runs: Runs, best: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The summary of the runs, and the locations of their main files."""
     spark, model = runs.rows.sparkSession, list(MODEL_DAYS.keys)
     backtest = backtest_boosted(runs.rows, runs.schedule(), with_baseline(best), runs.timeline)
     results = backtest.results.select(*model, "bar_date", "ticker", *RESULT_VALUES)
@@ -196,17 +250,23 @@ def _backtest_series(runs: Runs, best: DataFrame, folder: str) -> DataFrame:
         F.col("settings").alias("best_params"),
     )
     curves = performance.with_curve(performance.daily_pnl(results, MODEL_DAYS), MODEL_DAYS)
-    export = _Exporter(folder, summary.select("run_id", export_name_of().alias("export_name")))
-    run_together(
+    totals = performance.ticker_totals(results, model).select(*model, "ticker", "total_pnl")
+    names = summary.select("run_id", export_name_of().alias("export_name"))
+    export = _Exporter(f"{output_dir}/series", names, highest(summary, "n_rows"))
+    result_files, total_files, report_files, *_ = run_together(
         spark,
         lambda: export("results", results, ["bar_date", "ticker"], split_by=["model"]),
+        lambda: export("ticker_pnl", totals, performance.best_first(), split_by=["model"]),
+        lambda: export("reports", published, file_format="json"),
         lambda: export("refit_metrics", metrics, ["model", "fit_date"]),
-        lambda: export("ticker_pnl", performance.ticker_totals(results, model), ["model", *performance.best_first()]),
         lambda: export("curves", performance.mark_validation(curves, summary, "run_id"), ["model", "bar_date"]),
         lambda: export("comparison", performance.compare_reports(reports, ["run_id"], "model", "opt", "def")),
-        lambda: export("reports", published, file_format="json"),
     )
-    return summary
+    return summary, (
+        _located(result_files, output_dir, F.concat(F.lit("results_"), "model"))
+        .union(_located(total_files, output_dir, F.expr("IF(model = 'opt', 'per_ticker_pnl', NULL)")))
+        .union(_located(report_files, output_dir, F.lit("report")))
+    )
 
 
 def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
@@ -219,6 +279,7 @@ def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
     reports = performance.ticker_report(curves, runs.timeline).join(best, "run_id")
     reports = reports.join(performance.mean_training_scores(metrics, ["run_id"]), "run_id", "left")
     summary = _summarize(runs.checked, reports, results)
+    params = ["ticker", "status", "experiment_name", *RUN_ARGUMENTS]
 
     export = _Exporter(f"{output_dir}/tickers", summary.select("run_id", export_name_of("ticker").alias("export_name")))
     run_together(
@@ -226,7 +287,7 @@ def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
         lambda: export("results", results.select("run_id", "ts", *RESULT_VALUES), ["ts"]),
         lambda: export("refit_metrics", metrics, ["fit_ts"]),
         lambda: export("curves", curves.select("run_id", "ts", "cum_pnl", "drawdown"), ["ts"]),
-        lambda: ledger.log(as_entries(summary, ["ticker", "status", *RUN_ARGUMENTS], ["n_days", *TICKER_MEASURES])),
+        lambda: ledger.log(as_entries(summary, params, ["n_days", *TICKER_MEASURES])),
     )
     return summary
 
@@ -234,17 +295,24 @@ def _complete_ticker_runs(runs: Runs, output_dir: str) -> DataFrame:
 def _summarize(checked: DataFrame, reports: DataFrame, results: DataFrame) -> DataFrame:
     """Every request with its report. A run in which a fit failed gets none, and the status 'failed'."""
     broken = results.where("y_hat IS NULL").select("run_id").distinct()
-    reported = materialize(checked.join(reports.join(broken, "run_id", "anti"), "run_id"))
-    others = checked.join(reported, "run_id", "anti").drop("val_split_date").replace("ok", "failed", "status")
-    return materialize_sized(reported.unionByName(others, allowMissingColumns=True))
+    sound = reports.join(broken, "run_id", "anti").withColumn("is_reported", F.lit(True))
+    outcome = {
+        "status": F.expr("IF(status = 'ok' AND is_reported IS NULL, 'failed', status)"),
+        **{name: F.when(F.col("is_reported"), F.col(name)) for name in {"val_split_date"} & set(checked.columns)},
+    }
+    return materialize_sized(checked.join(sound, "run_id", "left").withColumns(outcome).drop("is_reported"))
 
 
 @dataclass(frozen=True)
 class _Exporter:
-    """Writes rows of runs into a folder per name and run. A run that is redone replaces its rows."""
+    """Writes rows of runs into a folder per name and run. A run that is redone replaces its rows.
+
+    ``names`` is a stored table, and ``most_rows`` the most that any folder gets of a table with a row per ticker.
+    """
 
     folder: str
     names: DataFrame
+    most_rows: int = 0
 
     def __call__(
         self,
@@ -253,16 +321,17 @@ class _Exporter:
         sort_by: Sequence[str | Column] = (),
         split_by: Sequence[str] = (),
         file_format: str = "csv",
-    ) -> None:
-        named = join_lookup(rows, self.names, ["run_id"])
-        Table(
+    ) -> Table:
+        named = rows.join(self.names, "run_id")
+        table = Table(
             rows.sparkSession,
             f"{self.folder}/{table}",
             named.schema,
             key=["run_id"],
             partition_by=["export_name", "run_id", *split_by],
             sort_by=sort_by,
-            # Only tables with a row per ticker can outgrow a file.
-            rows_per_file=EXPORT_ROWS if "ticker" in rows.columns else ONE_FILE,
+            rows_per_file=EXPORT_ROWS if "ticker" in rows.columns and self.most_rows > EXPORT_ROWS else ONE_FILE,
             file_format=file_format,
-        ).write(named)
+        )
+        table.write(named)
+        return table

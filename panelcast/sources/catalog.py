@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.columns import CANDLE_VALUES, TRADE_VALUES, feature_names, typed
 from panelcast.functions.numbers import nan_to_null
+from panelcast.sources.files import StoredPath
 
 TRADE_SCHEMA = f"trade_id BIGINT, ticker STRING, ts TIMESTAMP, taker_side STRING, {typed(TRADE_VALUES)}"
 
@@ -47,15 +48,20 @@ SCHEMAS = {
         "entry_id BIGINT, run_id BIGINT, series_ticker STRING, trial_no INT, entry_kind STRING, "
         "entry_name STRING, entry_text STRING, logged_at TIMESTAMP"
     ),
+    "run_models": f"run_id BIGINT, n_lags INT, {ENSEMBLE_SCHEMA}, saved_at TIMESTAMP",
+    "promotion_requests": "request_id BIGINT, run_id BIGINT, requested_at TIMESTAMP",
 }
 
 # The columns in which the feeds write NaN for a missing number.
 _NAN_COLUMNS = {"trades": TRADE_VALUES, "candles": CANDLE_VALUES, "forecasts": ("expected_return",)}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table, with missing numbers as null."""
-    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), name)
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Read an input table, with missing numbers as null. An ``optional`` one that is absent has no rows."""
+    path = f"{data_dir}/{name}.parquet"
+    if optional and not StoredPath(spark, path).exists():
+        return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    return _without_nan(spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -29,6 +29,6 @@ def write_documents(rows: DataFrame, path: str, group: str, label: str, root: st
     frame = [f"{{{json.dumps(root)}:{{{openings[0]}", *("}," + opening for opening in openings[1:]), "}}}"]
     frame_lines = firsts.select(group, F.posexplode(F.lit(frame))).selectExpr(group, "2 * pos AS place", "col AS value")
 
-    layout = {"partition_by": [group], "sort_by": ["place", label], "rows_per_file": ONE_FILE, "file_format": "text"}
-    table = Table(rows.sparkSession, path, f"value STRING, {group} STRING", **layout)
+    layout = {"partition_by": [group], "sort_by": ["place", label], "rows_per_file": ONE_FILE}
+    table = Table(rows.sparkSession, path, f"value STRING, {group} STRING", file_format="json_document", **layout)
     table.replace(value_lines.unionByName(frame_lines, allowMissingColumns=True))

@@ -7,12 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators.skew import join_lookup
 from panelcast.session import materialize, run_together
 from panelcast.sources import pages
 from panelcast.sources.catalog import read_table
 from panelcast.sources.tables import Table
 
-MAX_BROADCAST_NAMES = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a name takes in a broadcast table besides its text.
+_ENTRY_BYTES = 48
 
 QUARANTINE_SCHEMA = (
     "source_table STRING, page_id BIGINT, subject STRING, http_status INT, reason STRING, content STRING"
@@ -27,14 +31,17 @@ def quarantine_table(spark: SparkSession, output_dir: str) -> Table:
 def parse_landed(spark: SparkSession, data_dir: str, source_table: str, wanted: DataFrame | None = None) -> DataFrame:
     """The records and faults of one of the four tables of responses.
 
-    ``wanted`` holds the distinct series or tickers that the caller needs. If they are few enough to
-    broadcast, the responses to other requests are not parsed. Otherwise all are, as that costs less
-    than shuffling their payloads.
+    ``wanted`` holds the distinct series or tickers whose requests count. If they are few enough to broadcast,
+    the other responses are not parsed. Otherwise they are dropped afterwards, as parsing costs less than
+    shuffling their payloads.
     """
-    landed = read_table(spark, data_dir, source_table)
-    if wanted is not None and wanted.count() <= MAX_BROADCAST_NAMES:
-        landed = landed.join(F.broadcast(wanted), wanted.columns, "semi")
-    return pages.PARSERS[source_table](landed)
+    landed, parse = read_table(spark, data_dir, source_table), pages.PARSERS[source_table]
+    if wanted is None:
+        return parse(landed)
+    (name,) = wanted.columns
+    if wanted.agg(F.zeroifnull(F.sum(F.octet_length(name) + _ENTRY_BYTES))).first()[0] <= MAX_BROADCAST_BYTES:
+        return parse(landed.join(F.broadcast(wanted), name, "semi"))
+    return join_lookup(parse(landed), wanted.toDF("subject"), ["subject"], "semi")
 
 
 def screen(output_dir: str, *parsed: DataFrame, strict: bool = False) -> list[DataFrame]:

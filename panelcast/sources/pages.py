@@ -42,19 +42,22 @@ _STRICT_JSON = {
 def open_pages(pages: DataFrame, source_table: str) -> DataFrame:
     """Add the parsed ``body`` to usable pages, and the ``reason`` and ``content`` to the others."""
     # from_json ignores whatever follows the first value. Inside an envelope, such text is an error.
+    # It is a list with the payload's own digest at both ends, which a payload that breaks out of it cannot put back.
+    seal = F.format_string('{"seal":"%s"}', "digest")
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), "payload", F.lit('],"closed":true}')),
-        f"bodies ARRAY<STRUCT<{PAYLOAD_SCHEMAS[source_table]}>>, closed BOOLEAN, corrupt STRING",
+        F.concat(F.lit('{"bodies":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}")),
+        f"bodies ARRAY<STRUCT<{PAYLOAD_SCHEMAS[source_table]}, seal STRING>>, corrupt STRING",
         _STRICT_JSON,
     )
     reason = F.expr(
         """CASE WHEN http_status IS NULL THEN 'no_response'
                 WHEN http_status = 429 THEN 'rate_limited'
                 WHEN http_status != 200 THEN 'http_error'
-                WHEN closed AND corrupt IS NULL AND size(bodies) = 1 AND get(bodies, 0) IS NOT NULL THEN NULL
+                WHEN corrupt IS NULL AND get(bodies, 0).seal = digest AND get(bodies, 2).seal = digest
+                    AND get(bodies, 1) IS NOT NULL THEN NULL
                 ELSE 'malformed_payload' END"""
     )
-    parsed = pages.withColumn("envelope", _once(envelope))
+    parsed = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("envelope", _once(envelope))
     opened = parsed.select("*", "envelope.*").withColumn("reason", reason)
     return opened.select(
         *pages.columns,
@@ -62,7 +65,7 @@ def open_pages(pages: DataFrame, source_table: str) -> DataFrame:
         F.col("ticker" if "ticker" in pages.columns else "series_ticker").alias("subject"),
         "reason",
         F.expr("IF(reason IS NULL, NULL, payload) AS content"),
-        F.expr("IF(reason IS NULL, get(bodies, 0), NULL) AS body"),
+        F.expr("IF(reason IS NULL, get(bodies, 1), NULL) AS body"),
     )
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import LAGGED_COLUMNS, WINDOW_FEATURES
-from panelcast.functions.times import instant
+from panelcast.columns import DEFAULT_LAGS, LAGGED_COLUMNS, WINDOW_FEATURES
 from panelcast.operators.aliases import current_aliases, loadable
-from panelcast.operators.ordering import number_rows
+from panelcast.operators.ordering import highest, number_rows
 from panelcast.sources.catalog import ENSEMBLE_SCHEMA, SCHEMAS, read_table
-from panelcast.sources.tables import Table
+from panelcast.sources.tables import ONE_FILE, Table
 
 SAVED_SCHEMA = (
-    f"run_id BIGINT, model_name STRING, feature_names ARRAY<STRING>, settings STRING, {ENSEMBLE_SCHEMA}"
+    f"run_id BIGINT, model_name STRING, n_lags INT, feature_names ARRAY<STRING>, settings STRING, {ENSEMBLE_SCHEMA}"
 )
 REGISTERED_SCHEMA = "run_id BIGINT, model_id BIGINT, version_no INT, created_at TIMESTAMP"
+CHANGE_SCHEMA = f"{SCHEMAS['model_aliases']}, request_id BIGINT"
 
 
 class Registry:
@@ -26,13 +24,15 @@ class Registry:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
         self._spark, self._data_dir = spark, data_dir
-        self.saved = Table(spark, f"{output_dir}/saved_models", SAVED_SCHEMA, key=("run_id",))
+        by_run = {"key": ["run_id"], "partition_by": ["run_id"], "rows_per_file": ONE_FILE}
+        self.saved = Table(spark, f"{output_dir}/saved_models", SAVED_SCHEMA, **by_run)
         self.registered = Table(spark, f"{output_dir}/registered_versions", REGISTERED_SCHEMA)
-        self.alias_changes = Table(spark, f"{output_dir}/model_aliases", SCHEMAS["model_aliases"])
+        self.alias_changes = Table(spark, f"{output_dir}/model_aliases", CHANGE_SCHEMA)
 
     def versions(self) -> DataFrame:
-        """All registered models."""
-        given = read_table(self._spark, self._data_dir, "model_versions")
+        """All registered models, with the ``n_lags`` of their features and, if published here, their ``run_id``."""
+        origin = {"run_id": F.lit(None).cast("bigint"), "n_lags": F.lit(DEFAULT_LAGS)}
+        given = read_table(self._spark, self._data_dir, "model_versions").withColumns(origin)
         return given.union(self.published().select(*given.columns)) if self.registered.exists() else given
 
     def published(self) -> DataFrame:
@@ -43,7 +43,7 @@ class Registry:
         """All changes of the named aliases, or of every alias if none is named."""
         changes = read_table(self._spark, self._data_dir, "model_aliases")
         if self.alias_changes.exists():
-            changes = changes.unionByName(self.alias_changes.read())
+            changes = changes.unionByName(self.alias_changes.read().drop("request_id"))
         return changes.where(F.col("alias_name").isin(*alias_names)) if alias_names else changes
 
     def resolve(self, *alias_names: str) -> DataFrame:
@@ -51,22 +51,26 @@ class Registry:
         return loadable(current_aliases(self.changes(*alias_names)), self.versions())
 
     def save(self, models: DataFrame) -> None:
-        """Store fitted models, given with their ``run_id``, ``model_name``, ``n_lags`` and ``settings``."""
+        """Store fitted models, given with their ``run_id``, ``model_name``, ``n_lags`` and, if known, ``settings``."""
         lags = F.transform(
             F.sequence(F.lit(1), "n_lags"),
             lambda lag: F.array(*(F.concat(F.lit(f"{name}_"), lag) for name in LAGGED_COLUMNS)),
         )
         names = F.concat(F.lit(list(WINDOW_FEATURES)), F.flatten(lags))
-        self.saved.write(models.withColumns({"feature_names": names, "settings": F.to_json("settings")}))
+        settings = F.to_json("settings") if "settings" in models.columns else F.lit(None).cast("string")
+        self.saved.write(models.withColumns({"feature_names": names, "settings": settings}))
+
+    def register(self, runs: DataFrame) -> None:
+        """Make each run's wholly saved model the next version of its name, in the order of the runs' ``turn``.
 
-    def register_saved(self) -> None:
-        """Make every wholly saved model that has no version yet the next one of its name, by ``run_id``."""
+        A run that has a version keeps it.
+        """
         known = self.versions().groupBy("model_name").agg(F.max("version_no").alias("last_version"))
-        last_id = self.versions().agg(F.max("model_id")).first()[0] or 0
         # An alias may point to an id that does not exist; a new model must not come to stand behind it.
-        last_id = max(last_id, self.changes().agg(F.max("model_id")).first()[0] or 0)
-        waiting = self.saved.read().select("run_id", "model_name").join(self.registered.read(), "run_id", "anti")
-        ranked = number_rows(waiting, ["model_name"], ["run_id"], "place").join(known, "model_name", "left")
+        last_id = highest(self.versions().select("model_id").union(self.changes().select("model_id")), "model_id")
+        saved = self.saved.read().select("run_id", "model_name")
+        waiting = saved.join(runs, "run_id").join(self.registered.read(), "run_id", "anti")
+        ranked = number_rows(waiting, ["model_name"], ["turn"], "place").join(known, "model_name", "left")
         numbers = {
             "model_id": last_id + 1 + F.monotonically_increasing_id(),
             "version_no": (F.zeroifnull("last_version") + F.col("place")).cast("int"),
@@ -74,11 +78,15 @@ class Registry:
         }
         self.registered.write(ranked.withColumns(numbers))
 
-    def set_alias(self, run_id: int, alias_name: str, set_at: datetime) -> None:
-        """Point an alias of its name to a run's registered model, from ``set_at`` on."""
-        version = self.published().where(F.col("run_id") == run_id)
-        if version.isEmpty():
-            raise ValueError(f"Run {run_id} has no registered model.")
-        last_id = self.changes().agg(F.max("change_id")).first()[0] or 0
-        change = {"change_id": F.lit(last_id + 1).cast("bigint"), "alias_name": F.lit(alias_name)}
-        self.alias_changes.write(version.withColumns({**change, "set_at": instant(set_at)}))
+    def move_alias(self, requests: DataFrame, alias_name: str) -> None:
+        """Point an alias to each request's run from its ``requested_at`` on, unless that has been done already.
+
+        Of changes at one instant the last counts, so these are numbered after all others, by ``request_id``.
+        """
+        last_id = highest(self.changes(), "change_id")
+        waiting = requests.join(self.alias_changes.read(), "request_id", "anti")
+        changes = waiting.join(self.published().select("run_id", "model_name", "model_id"), "run_id").withColumns(
+            {"alias_name": F.lit(alias_name), "set_at": F.col("requested_at")}
+        )
+        ordered = number_rows(changes, ["alias_name"], ["set_at", "request_id"], "place")
+        self.alias_changes.write(ordered.withColumn("change_id", last_id + F.col("place")))

@@ -1,30 +1,39 @@
 """Output tables that take each write wholly or not at all.
 
-Every write goes to a new numbered folder, ``commit=00000003_delta_<progress>``, and counts once Spark
-has put its ``_SUCCESS`` marker there. So a stopped job leaves nothing that a reader sees, a job's
-progress is recorded in the same step as its rows, and an upsert writes only the rows that change.
-Nothing is ever overwritten or deleted: folders before the newest ``full`` one are no longer read, and
-can be left to the storage's retention rules. A table has one writer at a time.
+Every write goes to a new numbered folder, ``commit=00000003``, and counts once its manifest lies there. A manifest
+names the folders that make up the table, and how far the writer has come. So a stopped job leaves nothing that a
+reader sees, progress is recorded in the same step as the rows, and an upsert writes only the rows that change.
+
+The newest manifest is also published as ``_current.json`` in the table's folder, where other programs find the
+current files. No data is ever overwritten or deleted: folders that it no longer names can be left to the storage's
+retention rules. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.skew import large_keys, with_shard
+from panelcast.operators.ordering import number_rows
+from panelcast.operators.skew import join_lookup
 from panelcast.session import materialize
+from panelcast.sources.files import StoredPath
 
 _log = logging.getLogger(__name__)
 
-# A table with a key is compacted before it would take more writes than this on top of its last full one.
+CURRENT = "_current.json"
+_MANIFEST = "_manifest.json"
+
+# A bucket, or a keyed table in one piece, is compacted once it lies in more folders than this. Partitions stay put.
 MAX_DELTAS = 64
 
 # Choices for rows_per_file: about what a spreadsheet can open, or never more than one file.
@@ -33,36 +42,26 @@ ONE_FILE = math.inf
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_FORMAT_OPTIONS = {
-    # Any text survives the trip through CSV: quotes, line breaks and outer white space.
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timeZone": "UTC",
-    },
-    "json": {"ignoreNullFields": "false", "timeZone": "UTC"},
-}
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, commit INT"
 
+_VERBATIM = {"lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-class Commit(NamedTuple):
-    """One write. A ``full`` one stands for the whole table, a ``delta`` adds to those before it."""
+_FORMATS = {
+    # Any text survives the trip through CSV: quotes, line breaks and outer white space.
+    "csv": ("csv", {**_VERBATIM, "header": "true", "escape": '"', "multiLine": "true", "timeZone": "UTC"}),
+    "json": ("json", {"ignoreNullFields": "false", "timeZone": "UTC"}),
+    # The lines of a JSON document, as they are. Of Spark's writers only that for CSV takes a file extension.
+    "json_document": ("csv", {**_VERBATIM, "extension": "json", "quote": "", "escape": "", "sep": "\x01"}),
+}
 
-    number: int
-    kind: str
-    progress: int | None
 
-    @classmethod
-    def parse(cls, folder: str) -> Commit:
-        number, kind, progress = folder.removeprefix("commit=").split("_")
-        return cls(int(number), kind, None if progress == "none" else int(progress))
+@dataclass(frozen=True)
+class Manifest:
+    """A table after its write ``number``: the ``folders`` that hold its rows, oldest first, relative to its own."""
 
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:08d}_{self.kind}_{'none' if self.progress is None else self.progress}"
+    number: int = 0
+    progress: int | None = None
+    folders: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -72,8 +71,12 @@ class Table:
     Without a ``key`` a write appends. With one, a write replaces all stored rows that share a key
     value with a written row; key columns are never null, and need not be unique.
 
+    ``bucket_by`` is a whole number that follows from a row's key, such as its month. Buckets are read
+    and compacted separately, so that the cost of a small write does not grow with the table.
+
     ``sort_by`` orders each file. Files are sized by their bytes, which suits a few large partitions.
-    For very many small ones, whose cost lies in creating them, give ``rows_per_file`` instead.
+    For very many small ones, whose cost lies in creating them, give ``rows_per_file`` instead; the
+    files of a partition then follow ``sort_by`` in the order of their names.
     """
 
     spark: SparkSession
@@ -84,110 +87,176 @@ class Table:
     sort_by: Sequence[str | Column] = ()
     rows_per_file: float | None = None
     file_format: str = "parquet"
-
-    def commits(self) -> list[Commit]:
-        """The finished writes that make up the table now, oldest first."""
-        finished = sorted(Commit.parse(marker.getParent().getName()) for marker in self._glob("/_SUCCESS"))
-        first = max((index for index, commit in enumerate(finished) if commit.kind == "full"), default=0)
-        return finished[first:]
+    bucket_by: Column | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return self._latest()[0].number > 0
 
     def progress(self) -> int | None:
         """How far the writer has come through its input, in the writer's own unit."""
-        return _progress_of(self.commits())
+        return self._latest()[0].progress
 
     def write(self, rows: DataFrame, progress: int | None = None, clear: DataFrame | None = None) -> None:
         """Append or upsert ``rows``; a write whose ``progress`` is already recorded is skipped.
 
         In a Parquet table, ``clear`` names keys whose rows go even if ``rows`` brings no new ones for them.
         """
-        commits = self.commits()
-        recorded = _progress_of(commits)
-        if progress is not None and recorded is not None and progress <= recorded:
+        manifest, _ = self._latest()
+        if progress is not None and manifest.progress is not None and progress <= manifest.progress:
+            self._publish(manifest, CURRENT)
             return
-        if self.key and len(commits) > MAX_DELTAS:
-            self.compact()
+        if self.bucket_by is not None or (self.key and not self.partition_by):
+            n_folders = Counter(map(_bucket_of, manifest.folders))
+            if scattered := [folder for folder in manifest.folders if n_folders[_bucket_of(folder)] > MAX_DELTAS]:
+                self._commit(self._merged(scattered), None, scattered)
         if clear is not None:
             cleared = clear.select(*self.key, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        self._commit(rows, "delta", progress)
+        self._commit(rows, progress, ())
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, "full", progress)
-
-    def compact(self) -> None:
-        """Write the table anew in one piece, so that reading it is a plain scan again."""
-        self.replace(self.read(), self.progress())
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the DataFrame."""
-        commits = self.commits()
-        rows = self._scan(commits)
-        if self.key and len(commits) > 1:
-            newest = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
-            rows = rows.join(newest.hint("rebalance"), list(self.key), "left")
-            rows = rows.where("_newest IS NULL OR _number = _newest")
-        return self._visible(rows)
-
-    def written_at(self, progress: int) -> DataFrame:
-        """The rows of the write that recorded ``progress``."""
-        return self._visible(self._scan([commit for commit in self.commits() if commit.progress == progress]))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        kept = rows.where("_cleared IS NULL") if "_cleared" in rows.columns else rows
-        return kept.select(*self._struct().names)
+        self._commit(rows, progress, self._latest()[0].folders)
+
+    def read(self, buckets_of: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or only those in the buckets of some other rows. Later writes do not change them."""
+        folders = self._latest()[0].folders
+        if buckets_of is not None:
+            wanted = {f"bucket={bucket}" for (bucket,) in buckets_of.select(self.bucket_by).distinct().collect()}
+            folders = [folder for folder in folders if _bucket_of(folder) in wanted]
+        return self._merged(folders)
+
+    def last_write(self) -> DataFrame:
+        """The rows of the newest write."""
+        manifest, _ = self._latest()
+        return self._merged([folder for folder in manifest.folders if folder.startswith(_folder(manifest.number))])
+
+    def locations(self) -> DataFrame:
+        """The partitions of a table, each with the ``location`` of its newest folder within the table's own."""
+        partitions = [self._struct()[name] for name in self.partition_by]
+        listing = StructType([*StructType.fromDDL(_LISTING_SCHEMA), *partitions])
+        files = self._load(self._latest()[0].folders, listing, "binaryFile")
+        location = F.regexp_extract("path", r".*/(commit=\d+/.*)/[^/]*$", 1)
+        return files.groupBy(*self.partition_by).agg(F.max(location).alias("location"))
 
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
-    def _glob(self, suffix: str = "") -> list:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit=*{suffix}")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return [status.getPath() for status in found or ()]
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = StructType(list(self._struct())).add("commit", "string")
+    def _at(self, *names: str) -> StoredPath:
+        return StoredPath(self.spark, "/".join((self.path, *names)))
+
+    def _latest(self) -> tuple[Manifest, int]:
+        """The newest manifest and the next free number. A writer may have stopped before publishing its manifest."""
+        manifest = self._manifest_in(CURRENT) or Manifest()
+        number = manifest.number + 1
+        while self._at(_folder(number)).exists():
+            manifest = self._manifest_in(_folder(number), _MANIFEST) or manifest
+            number += 1
+        return manifest, number
+
+    def _manifest_in(self, *names: str) -> Manifest | None:
+        try:
+            return Manifest(**json.loads(self._at(*names).read_text()))
+        except json.JSONDecodeError:
+            return None
+
+    def _publish(self, manifest: Manifest, *names: str) -> None:
+        self._at(*names).write_text(json.dumps(asdict(manifest)))
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in ``folders``, less those that a later one of them replaces or clears."""
+        schema = StructType(list(self._struct())).add("commit", "integer")
         if self.file_format == "parquet":
             schema = schema.add("_cleared", "boolean")
-        if commits:
-            reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS.get(self.file_format, {}))
-            folders = [f"{self.path}/{commit.folder}" for commit in commits]
-            rows = reader.load(folders, self.file_format, basePath=self.path, mode="FAILFAST")
-        else:
-            rows = self.spark.createDataFrame([], schema).limit(0)
-        return rows.withColumn("_number", F.substring_index("commit", "_", 1).cast("int"))
-
-    def _commit(self, rows: DataFrame, kind: str, progress: int | None) -> None:
-        number = 1 + max((Commit.parse(folder.getName()).number for folder in self._glob()), default=0)
-        if self.partition_by:
-            rows = self._gather_partitions(rows)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        names = self._struct().names + (["_cleared"] if "_cleared" in rows.columns else [])
-        writer = rows.select(*names).write.options(**_FORMAT_OPTIONS.get(self.file_format, {}))
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/{Commit(number, kind, progress).folder}"
-        writer.partitionBy(*self.partition_by).save(folder, self.file_format)
-        _log.info("Wrote %s", folder)
+        rows = self._load(folders, schema, self.file_format)
+        if self.key and (later := [folder for folder in folders if folder.split("/")[0] != folders[0].split("/")[0]]):
+            changes = self._load(later, schema, self.file_format)
+            newest = changes.groupBy(*self.key).agg(F.max("commit").alias("_newest"))
+            rows = join_lookup(rows, newest, self.key, "left").where("_newest IS NULL OR commit = _newest")
+        kept = rows.where("_cleared IS NULL") if "_cleared" in schema.names else rows
+        return kept.select(*self._struct().names)
 
-    def _gather_partitions(self, rows: DataFrame) -> DataFrame:
+    def _load(self, folders: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return _load(self.spark, paths, file_format, schema, basePath=self.path)
+
+    def _commit(self, rows: DataFrame, progress: int | None, superseded: Collection[str]) -> None:
+        before, number = self._latest()
+        folder, partition_by = _folder(number), list(self.partition_by)
+        names = self._struct().names + (["_cleared"] if "_cleared" in rows.columns else [])
+        if self.bucket_by is not None:
+            rows, partition_by = rows.withColumn("bucket", self.bucket_by), ["bucket", *partition_by]
+            names.append("bucket")
+        if partition_by:
+            rows = self._gather_partitions(rows, partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *self.sort_by)
+        file_format, options = _FORMATS.get(self.file_format, (self.file_format, {}))
+        writer = rows.select(*names).write.options(**options).partitionBy(*partition_by)
+        writer.save(f"{self.path}/{folder}", file_format)
+
+        written = [folder]
+        if self.bucket_by is not None:
+            written = [f"{folder}/{name}" for name in sorted(self._at(folder).names()) if name.startswith("bucket=")]
+        folders = sorted(set(before.folders).difference(superseded)) + written
+        manifest = Manifest(number, before.progress if progress is None else progress, folders)
+        self._publish(manifest, folder, _MANIFEST)
+        self._publish(manifest, CURRENT)
+        _log.info("Wrote %s/%s", self.path, folder)
+
+    def _gather_partitions(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
         """Bring each partition together in few tasks, yet split one that is too large for a single task."""
         if self.rows_per_file is None:
-            return rows.hint("rebalance", *self.partition_by)
+            return rows.hint("rebalance", *partition_by)
         n_tasks = max(self.spark.sparkContext.defaultParallelism, int(self.spark.conf.get(_SHUFFLE_PARTITIONS, "1")))
-        if self.rows_per_file == ONE_FILE:
-            return rows.repartition(n_tasks, *self.partition_by)
-        rows = materialize(rows)
-        sharded = with_shard(rows, large_keys(rows, self.partition_by, self.rows_per_file), rows.columns)
-        return sharded.repartition(n_tasks, *self.partition_by, "_shard")
+        if self.rows_per_file != ONE_FILE:
+            rows = materialize(rows)
+            large = rows.groupBy(*partition_by).count().where(F.col("count") > self.rows_per_file)
+            if not large.isEmpty():
+                placed = number_rows(rows, partition_by, self.sort_by or rows.columns, "_place")
+                file_no = F.floor((F.col("_place") - 1) / self.rows_per_file)
+                n_tasks += math.ceil(rows.count() / self.rows_per_file)
+                return placed.repartitionByRange(n_tasks, *partition_by, file_no)
+        return rows.repartition(n_tasks, *partition_by)
+
+
+def by_month(day: Column | str) -> Column:
+    """Buckets for rows that mostly change while they are recent."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_ticker(n_buckets: int = 32) -> Column:
+    """Buckets for rows that are read as the whole histories of some tickers."""
+    return F.pmod(F.xxhash64("ticker"), F.lit(n_buckets))
+
+
+def read_locations(located: DataFrame, output_dir: str, file_format: str, schema: str) -> DataFrame:
+    """Join each row to those of the files in its ``location``, a partition's folder within ``output_dir``."""
+    # A write holds the partitions of many runs, so the writes are few enough to name.
+    writes = located.select(F.regexp_extract("location", r"^.*?commit=\d+", 0)).distinct().collect()
+    folders = [f"{output_dir}/{folder}" for (folder,) in writes]
+    rows = _load(located.sparkSession, folders, file_format, StructType.fromDDL(schema), recursiveFileLookup="true")
+    # The path is a URI, in which a plus stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))) if folders else F.lit("")
+    found = rows.select("*", F.regexp_extract(path, r".*/(commit=\d+/.*)/[^/]*$", 1).alias("_folder"))
+    wanted = located.withColumn("_folder", F.regexp_extract("location", r"commit=\d+/.*", 0))
+    return join_lookup(found, wanted, ["_folder"]).drop("_folder")
+
+
+def _load(spark: SparkSession, folders: list[str], file_format: str, schema: StructType, **options: Any) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    file_format, format_options = _FORMATS.get(file_format, (file_format, {}))
+    return spark.read.schema(schema).options(**format_options, **options).load(folders, file_format, mode="FAILFAST")
+
+
+def _folder(number: int) -> str:
+    return f"commit={number:08d}"
 
 
-def _progress_of(commits: list[Commit]) -> int | None:
-    return max((commit.progress for commit in commits if commit.progress is not None), default=None)
+def _bucket_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 def store(rows: DataFrame, path: str, **layout) -> Table:

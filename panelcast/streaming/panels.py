@@ -2,7 +2,8 @@
 
 Two feeds are united and aggregated rather than joined. The state is then one small row per ticker and
 day, and it does not matter which feed is ahead. What depends on neighbouring days is recomputed by the
-batch operators, for the tickers that a batch has touched.
+batch operators, for the tickers that a batch has touched. The tables lie in buckets by ticker or by
+month, and a batch reads and compacts only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from panelcast.operators.performance import settle_forecasts
 from panelcast.operators.skew import join_lookup, latest_by
 from panelcast.operators.timeline import TICKER_DAYS
 from panelcast.session import materialize, resolve_output_dir
-from panelcast.sources.tables import Table
+from panelcast.sources.tables import Table, by_month, by_ticker
 from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 DAY_KEY = TICKER_DAYS.columns
@@ -52,7 +53,7 @@ def stream_daily_panel(
     folder = f"{resolve_output_dir(spark, output_dir)}/live_panel"
     cells = build_cells(pace.read(spark, data_dir, "candles"), pace.read(spark, data_dir, "trades"))
     panel = panel_of(cells).select(*DAY_KEY, "candle_id", "price", "volume", *SIDE_VOLUMES)
-    table = Table(spark, f"{folder}/panel", panel.schema, key=DAY_KEY)
+    table = Table(spark, f"{folder}/panel", panel.schema, key=DAY_KEY, bucket_by=by_month("bar_date"))
     wait_for(start(panel, table.write, f"{folder}/state", pace))
     return table.read()
 
@@ -63,13 +64,12 @@ def stream_latest_features(
     """Keep every ticker's price features ready for its next session."""
     folder = f"{resolve_output_dir(spark, output_dir)}/live_features"
     current = panel_of(build_cells(pace.read(spark, data_dir, "candles"), None)).select(*DAY_KEY, "price")
-    prices = Table(spark, f"{folder}/prices", current.schema, key=DAY_KEY)
-    latest = Table(spark, f"{folder}/latest", LATEST_SCHEMA, key=["ticker"])
+    prices = Table(spark, f"{folder}/prices", current.schema, key=DAY_KEY, bucket_by=by_ticker())
+    latest = Table(spark, f"{folder}/latest", LATEST_SCHEMA, key=["ticker"], bucket_by=by_ticker())
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         prices.write(batch, batch_no)
-        histories = prices.read().join(_touched_tickers(prices, batch_no), "ticker", "semi")
-        latest.write(next_session_features(histories), batch_no)
+        latest.write(next_session_features(_touched_histories(prices)), batch_no)
 
     wait_for(start(current, handle, f"{folder}/state", pace))
     return latest.read()
@@ -85,28 +85,38 @@ def stream_forecast_settlement(
     """
     folder = f"{resolve_output_dir(spark, output_dir)}/live_pnl"
     current = _current_inputs(pace.read(spark, data_dir, "forecasts"), pace.read(spark, data_dir, "candles"))
-    inputs = Table(spark, f"{folder}/inputs", current.schema, key=INPUT_KEY)
-    settlements = Table(spark, f"{folder}/settlements", SETTLEMENT_SCHEMA, key=FORECAST_KEY)
-    books = Table(spark, f"{folder}/daily_pnl", BOOK_SCHEMA, key=BOOK_KEY)
+    inputs = Table(spark, f"{folder}/inputs", current.schema, key=INPUT_KEY, bucket_by=by_ticker())
+    month = by_month("bar_date")
+    settlements = Table(spark, f"{folder}/settlements", SETTLEMENT_SCHEMA, key=FORECAST_KEY, bucket_by=month)
+    books = Table(spark, f"{folder}/daily_pnl", BOOK_SCHEMA, key=BOOK_KEY, bucket_by=month)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         inputs.write(batch, batch_no)
-        tickers = _touched_tickers(inputs, batch_no)
-        settled = _settle(materialize(inputs.read().join(tickers, "ticker", "semi")))
-        before = settlements.read().join(tickers, "ticker", "semi")
-        settlements.write(settled.join(before, settled.columns, "anti"), batch_no)
+        histories = materialize(_touched_histories(inputs))
+        settled = _settle(histories).join(_reach(histories, inputs.last_write()), "ticker")
+        reached = materialize(settled.where("bar_date >= reach").drop("reach"))
+        settlements.write(reached.join(settlements.read(reached), reached.columns, "anti"), batch_no)
 
-        changed = settlements.written_at(batch_no).withColumn("series_ticker", series_of())
-        touched = changed.select(*BOOK_KEY).distinct()
-        rows = join_lookup(settlements.read().withColumn("series_ticker", series_of()), touched, BOOK_KEY, "semi")
-        books.write(_sum_books(rows), batch_no, clear=touched)
+        touched = settlements.last_write().withColumn("series_ticker", series_of()).select(*BOOK_KEY).distinct()
+        rows = settlements.read(touched).withColumn("series_ticker", series_of())
+        books.write(_sum_books(join_lookup(rows, touched, BOOK_KEY, "semi")), batch_no, clear=touched)
 
     wait_for(start(current, handle, f"{folder}/state", pace))
     return books.read()
 
 
-def _touched_tickers(table: Table, batch_no: int) -> DataFrame:
-    return table.written_at(batch_no).select("ticker").distinct()
+def _touched_histories(table: Table) -> DataFrame:
+    """All stored rows of the tickers in the table's last write."""
+    tickers = table.last_write().select("ticker").distinct()
+    return table.read(tickers).join(tickers, "ticker", "semi")
+
+
+def _reach(histories: DataFrame, changed: DataFrame) -> DataFrame:
+    """Per ticker, the first day that its changes can affect: that of the last candle before them, which they settle."""
+    firsts = changed.groupBy("ticker").agg(F.min("bar_date").alias("first_change"))
+    settled_day = F.max(F.when(F.col("is_candle") & (F.col("bar_date") < F.col("first_change")), F.col("bar_date")))
+    days = histories.join(firsts, "ticker").groupBy("ticker")
+    return days.agg(F.coalesce(settled_day, F.min("first_change")).alias("reach"))
 
 
 def _current_inputs(forecasts: DataFrame, candles: DataFrame) -> DataFrame:

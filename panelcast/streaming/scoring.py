@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.times import utc_day
 from panelcast.models.serving import answer_observations
 from panelcast.operators.aliases import PRODUCTION
 from panelcast.operators.observations import parse_observations
 from panelcast.operators.skew import join_lookup
 from panelcast.session import materialize_sized, resolve_output_dir
 from panelcast.sources.registry import Registry
-from panelcast.sources.tables import Table
+from panelcast.sources.tables import Table, by_month
 from panelcast.streaming.repeats import thin_repeats
 from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 
@@ -32,14 +33,15 @@ def stream_score_observations(
     models = materialize_sized(in_production.join(registry.versions().drop("model_name"), "model_id"))
     names = models.select("model_name", "model_id")
     observations = parse_observations(thin_repeats(pace.read(spark, data_dir, "observations"), ["observation_id"]))
-    received = Table(spark, f"{folder}/received", observations.schema)
-    unanswered = Table(spark, f"{folder}/unanswered", observations.schema)
-    answers = Table(spark, f"{folder}/predictions", ANSWER_SCHEMA)
+    month = by_month(utc_day("requested_at"))
+    unanswered = Table(spark, f"{folder}/unanswered", observations.schema, bucket_by=month)
+    answers = Table(spark, f"{folder}/predictions", ANSWER_SCHEMA, bucket_by=month)
+    received = Table(spark, f"{folder}/last_batch", observations.schema)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         # Read back from a table, the batch gets the adaptive joins that a stream's own plans lack.
-        received.write(batch, batch_no)
-        new = received.written_at(batch_no)
+        received.replace(batch)
+        new = received.read()
         unanswered.write(join_lookup(new, names, ["model_name"], "anti"), batch_no)
         answers.write(answer_observations(new, names, "model_name", models).where("model_id IS NOT NULL"), batch_no)
 

@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import TRADE_COLUMNS
-from panelcast.functions.times import HOUR
-from panelcast.operators.trades import SIDES, is_late, price_bars, side_volumes
+from panelcast.functions.times import HOUR, utc_day
+from panelcast.operators.trades import SIDES, as_bars, is_late, merge_bars, show_bars, side_volumes
 from panelcast.session import resolve_output_dir
 from panelcast.sources import pages
 from panelcast.sources.catalog import TRADE_SCHEMA
 from panelcast.sources.landing import QUARANTINE_SCHEMA
-from panelcast.sources.tables import Table
-from panelcast.streaming.repeats import drop_repeats, thin_repeats
+from panelcast.sources.tables import Table, by_month
+from panelcast.streaming.repeats import drop_repeats
 from panelcast.streaming.runner import CATCH_UP, Pace, start, wait_for
 
+PAGES_PER_BUCKET = 10_000_000
+
+DAY_KEY = ["ticker", "bar_date"]
+BAR_KEY = ["ticker", "bar_start"]
+
 
 def stream_trade_page_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -27,8 +32,9 @@ def stream_trade_page_ingest(
     A trade that comes again is appended once; deliveries that disagree in any value all stay.
     """
     folder = f"{resolve_output_dir(spark, output_dir)}/live_trades"
-    trades = Table(spark, f"{folder}/trades", TRADE_SCHEMA)
-    quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+    trades = Table(spark, f"{folder}/trades", TRADE_SCHEMA, bucket_by=by_month(utc_day("ts")))
+    by_page = F.expr(f"page_id DIV {PAGES_PER_BUCKET}")
+    quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, bucket_by=by_page)
     records = pages.parse_trade_pages(pace.read(spark, data_dir, "trade_pages"), require_id=True)
     # Faults are told apart by where they stand, so that all of them pass the search for repeats.
     fault_place = F.when(F.isnotnull("reason"), F.concat_ws("/", "page_id", "trade_no"))
@@ -49,7 +55,7 @@ def stream_daily_side_volume(
     folder = f"{resolve_output_dir(spark, output_dir)}/live_side_volume"
     sided = pace.read(spark, data_dir, "trades").where(F.col("taker_side").isin(*SIDES))
     volumes = side_volumes(drop_repeats(sided.select(*TRADE_COLUMNS), ["trade_id"]))
-    table = Table(spark, f"{folder}/volumes", volumes.schema, key=["ticker", "bar_date"])
+    table = Table(spark, f"{folder}/volumes", volumes.schema, key=DAY_KEY, bucket_by=by_month("bar_date"))
     wait_for(start(volumes, table.write, f"{folder}/state", pace))
     return table.read()
 
@@ -65,14 +71,19 @@ def stream_hourly_bars(
     """Build price bars live, and set aside the trades received more than ``grace`` after their bar's end.
 
     Lateness is read from a trade's own two times. A watermark would make it depend on the batches.
+    The feed is read once, and the state holds only the ids of trades; a batch is merged into the stored bars.
     """
     folder = f"{resolve_output_dir(spark, output_dir)}/live_bars"
-    trades, late = pace.read(spark, data_dir, "trades"), is_late(interval, grace)
-    bars = price_bars(thin_repeats(trades.where(~late), ["trade_id"]), interval)
-    bar_table = Table(spark, f"{folder}/bars", bars.schema, key=["ticker", "bar_start"])
-    late_table = Table(spark, f"{folder}/late_trades", trades.schema)
-    wait_for(
-        start(bars, bar_table.write, f"{folder}/state", pace),
-        start(drop_repeats(trades.where(late), ["trade_id"]), late_table.write, f"{folder}/late_state", pace),
-    )
-    return bar_table.read()
+    trades, late = drop_repeats(pace.read(spark, data_dir, "trades"), ["trade_id"]), is_late(interval, grace)
+    schema = merge_bars(as_bars(trades, interval)).schema
+    bars = Table(spark, f"{folder}/bars", schema, key=BAR_KEY, bucket_by=by_month(utc_day("bar_start")))
+    late_trades = Table(spark, f"{folder}/late_trades", trades.schema, bucket_by=by_month(utc_day("received_at")))
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        late_trades.write(batch.where(late), batch_no)
+        arrived = as_bars(batch.where(~late), interval)
+        touched = bars.read(arrived).join(arrived.select(*BAR_KEY).distinct(), BAR_KEY, "semi")
+        bars.write(merge_bars(touched.unionByName(arrived)), batch_no)
+
+    wait_for(start(trades, handle, f"{folder}/state", pace))
+    return show_bars(bars.read())

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+import json
+import time
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,13 +16,14 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.sources.catalog import SCHEMAS
-from panelcast.sources.tables import Table
+from panelcast.sources.tables import CURRENT, Manifest, Table
 
 
 def utc(text: str) -> datetime:
@@ -33,6 +37,14 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
+    """Write the given rows as input tables, and all other tables empty. Omitted values are null."""
+    for name, schema in SCHEMAS.items():
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows.toArrow().to_pylist()), key=repr)
 
@@ -50,7 +62,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def written_files(output_dir: str, table: str, pattern: str) -> list[Path]:
     """The files of a table's newest write."""
-    return sorted(max(Path(output_dir, table).glob("commit=*")).rglob(pattern))
+    files = max(Path(output_dir, table).glob("commit=*")).rglob(pattern)
+    return sorted(file for file in files if file.name.startswith("part-"))
 
 
 def last_write(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
@@ -59,7 +72,28 @@ def last_write(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
 
 
 def n_writes(output_dir: str, table: str) -> int:
-    return len(list(Path(output_dir, table).glob("commit=*/_SUCCESS")))
+    return len(list(Path(output_dir, table).glob("commit=*/_manifest.json")))
+
+
+def current_files(output_dir: str, table: str, pattern: str) -> list[Path]:
+    """A table's files as another program finds them, from the manifest at its fixed path."""
+    folders = json.loads(Path(output_dir, table, "_current.json").read_text())["folders"]
+    return sorted(file for folder in folders for file in Path(output_dir, table, folder).rglob(f"part-{pattern}"))
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts, in whichever thread."""
+
+    def next_job_id() -> int:
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "marks a place among the job ids")
+        spark.range(1).collect()
+        while not (ids := spark.sparkContext.statusTracker().getJobIdsForGroup(group)):
+            time.sleep(0.01)
+        return ids[0]
+
+    first = next_job_id()
+    action()
+    return next_job_id() - first - 1
 
 
 class Stopped(Exception):
@@ -68,16 +102,15 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_in(table: str, after_writes: int = 0) -> Iterator[None]:
-    """Kill the job in a write to ``table``, once its files are there but not yet its marker."""
-    commit, writes = Table._commit, itertools.count()
+    """Kill the job in a write to ``table``, once its files are there but not yet its manifest."""
+    publish, writes = Table._publish, itertools.count()
 
-    def interrupted(self: Table, rows: DataFrame, kind: str, progress: int | None) -> None:
-        commit(self, rows, kind, progress)
-        if self.path.endswith(f"/{table}") and next(writes) == after_writes:
-            (max(Path(self.path).glob("commit=*")) / "_SUCCESS").unlink()
+    def interrupted(self: Table, manifest: Manifest, *names: str) -> None:
+        if self.path.endswith(f"/{table}") and CURRENT not in names and next(writes) == after_writes:
             raise Stopped("Stopped on purpose")
+        publish(self, manifest, *names)
 
-    with mock.patch.object(Table, "_commit", interrupted), pytest.raises(Exception, match="Stopped on purpose"):
+    with mock.patch.object(Table, "_publish", interrupted), pytest.raises(Exception, match="Stopped on purpose"):
         yield
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from panelcast.plans import ingest
 from panelcast.plans.ingest_sql import PAGE_QUARANTINE_SQL
+from panelcast.sources import landing, pages
+from panelcast.sources.catalog import SCHEMAS
 from panelcast.sources.landing import quarantine_table
-from tests.support import as_pandas, last_write, run_sql, tuples, written_files
+from tests.support import as_pandas, frame, last_write, run_sql, tuples, written_files
 
 
 def test_the_quarantine_holds_every_fault_once_after_a_rerun(spark, odd_dir, output_dir):
@@ -43,3 +45,21 @@ def test_series_and_tickers_without_candles_are_reported(spark, odd_dir, output_
     ingest.ticker_panel_from_pages(spark, odd_dir, output_dir)
     absent = tuples(last_write(spark, output_dir, "tickers_without_candles"))
     assert ("EMPTY-1",) in absent and ("ODD-1",) not in absent
+
+
+def test_nothing_may_follow_a_payload(spark):
+    # Made-up payloads whose endings try to close the envelope that they are parsed in.
+    endings = ["", '],"x":[1', '],"bodies":[{},{}', "]}", ",{}", "]", " x"]
+    payloads = ['{"markets":[{"ticker":"A"}]}' + ending for ending in endings]
+    rows = [(no, "S", None, 200, text, None) for no, text in enumerate(payloads)]
+    landed = frame(spark, SCHEMAS["market_pages"], rows)
+    parsed = tuples(pages.parse_market_pages(landed).select("page_id", "tickers", "reason"))
+    assert parsed == [(0, ["A"], None), *((no, None, "malformed_payload") for no in range(1, len(endings)))]
+
+
+def test_only_wanted_pages_count_however_many_are_wanted(spark, odd_dir, monkeypatch):
+    wanted = frame(spark, "ticker STRING", [("ODD-1",)])
+    with_few = tuples(landing.parse_landed(spark, odd_dir, "trade_pages", wanted).select(*pages.FAULT_COLUMNS))
+    monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", 0)
+    with_many = tuples(landing.parse_landed(spark, odd_dir, "trade_pages", wanted).select(*pages.FAULT_COLUMNS))
+    assert with_many == with_few and {subject for _, _, subject, *_ in with_few} == {"ODD-1"}

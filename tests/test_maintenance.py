@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -51,6 +52,25 @@ def test_a_late_revision_rewrites_only_the_rows_that_it_reaches(spark, odd_dir,
     assert tuples(last_write(spark, output_dir, "features").groupBy("ticker").count()) == [("-NOSERIES", 22)]
 
 
+@pytest.mark.parametrize("file_name", ["later.parquet", "first.parquet"], ids=["a new file", "a rewritten file"])
+def test_redelivered_trades_count_although_they_keep_their_old_times(spark, small_dir, tmp_path, output_dir, file_name):
+    for name in ("candles", "trades"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(pq.read_table(Path(small_dir, f"{name}.parquet")), tmp_path / f"{name}.parquet/first.parquet")
+    maintenance.feature_table_refresh(spark, str(tmp_path), output_dir)
+
+    trades = pq.read_table(tmp_path / "trades.parquet")
+    copies = trades.take(list(range(0, 2000, 10)))
+    landed = copies if file_name == "later.parquet" else pa.concat_tables([trades, copies])
+    pq.write_table(landed, tmp_path / "trades.parquet" / file_name)
+    for job, statement, history in [
+        (maintenance.daily_panel_refresh, maintenance_sql.DAILY_PANEL_REFRESH_SQL, "outcome"),
+        (maintenance.feature_table_refresh, maintenance_sql.FEATURE_TABLE_REFRESH_SQL, "is_new"),
+    ]:
+        refreshed = job(spark, str(tmp_path), output_dir)
+        assert_same_rows(refreshed.drop(history), run_sql(statement, str(tmp_path)).drop(history))
+
+
 def test_the_ledger_only_ever_gains_what_it_lacks(spark, odd_dir, output_dir):
     with stopping_in("run_log", after_writes=1):
         run_ledger_append(spark, odd_dir, output_dir)

@@ -12,7 +12,7 @@ from panelcast.operators.performance import REPORT_MEASURES
 from panelcast.operators.timeline import SERIES_DAYS
 from panelcast.plans import reports
 from panelcast.sources.ledger import Ledger
-from tests.support import as_pandas, frame, last_write, written_files
+from tests.support import as_pandas, current_files, frame, last_write, written_files
 
 
 def _results(spark, rows):
@@ -49,7 +49,7 @@ def test_published_reports_are_rounded_and_keep_undefined_measures(spark, odd_di
 
 def test_exports_are_ordered_and_a_rerun_replaces_them(spark, odd_dir, output_dir):
     counts = [as_pandas(reports.backtest_results_export(spark, odd_dir, output_dir)).n_rows.sum() for _ in range(2)]
-    files = written_files(output_dir, "forecast_results", "*.csv")
+    files = current_files(output_dir, "forecast_results", "*.csv")
     tables = [pd.read_csv(file, keep_default_na=False, lineterminator="\n") for file in files]
     assert counts == [sum(map(len, tables))] * 2
     for rows in tables:

@@ -15,7 +15,7 @@ from panelcast.plans.serving_sql import (
     YESTERDAY_PNL_BACKFILL_SQL,
     YESTERDAY_PNL_SQL,
 )
-from tests.support import as_pandas, assert_same_rows, last_write, run_sql, tuples, utc, written_files
+from tests.support import as_pandas, assert_same_rows, current_files, last_write, run_sql, tuples, utc
 
 
 def test_answers_stay_the_same_when_models_are_sharded(spark, odd_dir, many_partitions, monkeypatch):
@@ -50,8 +50,9 @@ def test_skipped_series_are_reported_with_the_reason(spark, odd_dir, output_dir,
 
 
 def test_each_series_has_one_document_with_its_unrounded_rows(spark, odd_dir, output_dir, many_partitions):
-    serving.yesterday_pnl_documents(spark, odd_dir, output_dir)
-    documents = [json.loads(file.read_text()) for file in written_files(output_dir, "session_documents", "part-*")]
+    first = serving.yesterday_pnl_documents(spark, odd_dir, output_dir).first().series_ticker
+    assert serving.yesterday_pnl_documents(spark, odd_dir, output_dir, series=[first]).count() == 1
+    documents = [json.loads(file.read_text()) for file in current_files(output_dir, "session_documents", "*.json")]
     rows = as_pandas(run_sql(YESTERDAY_PNL_SQL, odd_dir)).set_index("ticker")
     documents.sort(key=lambda document: min(document["prediction"]["pnl"]))
     for document, (_, book) in zip(documents, rows.groupby("series_ticker"), strict=True):

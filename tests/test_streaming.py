@@ -14,7 +14,7 @@ from panelcast.sources.catalog import read_table
 from panelcast.streaming import panels, results_sql, scoring, trades
 from panelcast.streaming.repeats import thin_repeats
 from panelcast.streaming.runner import STATE_SETTINGS, Pace
-from tests.support import assert_same_rows, run_sql, stopping_in
+from tests.support import assert_same_rows, current_files, run_sql, stopping_in
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -28,7 +28,7 @@ def _kill_and_resume(spark, data_dir: str, output_dir: str, job, table: str) ->
 
 
 def _appended(spark, output_dir: str, table: str):
-    return spark.read.parquet(*(str(marker.parent) for marker in Path(output_dir, table).glob("*/_SUCCESS")))
+    return spark.read.parquet(*map(str, current_files(output_dir, table, "*")))
 
 
 @pytest.mark.parametrize(

@@ -2,12 +2,16 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.sources import tables
-from panelcast.sources.tables import Table, store
-from tests.support import frame, n_writes, stopping_in, tuples
+from panelcast.sources.files import StoredPath
+from panelcast.sources.tables import Table, by_ticker, store
+from tests.support import current_files, frame, n_writes, stopping_in, tuples
 
 SCHEMA = "name STRING, amount INT"
 
@@ -44,7 +48,7 @@ def test_a_write_replaces_all_rows_of_its_keys_and_no_others(keyed, rows):
 def test_recorded_progress_is_not_applied_again(keyed, rows):
     for progress, amount in [(0, 1), (0, 2), (1, 3), (0, 4)]:
         keyed.write(rows(("a", amount)), progress)
-    assert (keyed.progress(), tuples(keyed.read()), tuples(keyed.written_at(0))) == (1, [("a", 3)], [("a", 1)])
+    assert (keyed.progress(), tuples(keyed.read()), tuples(keyed.last_write())) == (1, [("a", 3)], [("a", 3)])
 
 
 def test_a_half_finished_write_is_never_seen(keyed, rows):
@@ -60,7 +64,8 @@ def test_compaction_keeps_rows_and_progress_and_deletes_nothing(keyed, rows, out
     monkeypatch.setattr(tables, "MAX_DELTAS", 2)
     for progress, name in enumerate("abab"):
         keyed.write(rows((name, progress)), progress)
-    assert [(commit.kind, commit.progress) for commit in keyed.commits()] == [("full", 2), ("delta", 3)]
+    current = {file.parent.name for file in current_files(output_dir, "amounts", "*")}
+    assert (current, keyed.progress()) == ({"commit=00000004", "commit=00000005"}, 3)
     assert tuples(keyed.read()) == [("a", 2), ("b", 3)]
     assert n_writes(output_dir, "amounts") == 5
 
@@ -81,3 +86,46 @@ def test_only_a_large_partition_is_cut_into_several_files(spark, output_dir):
     assert store(rows, output_dir, partition_by=["name"], rows_per_file=100).read().count() == 1000
     n_files = Counter(file.parent.name for file in Path(output_dir).rglob("*.parquet"))
     assert n_files.pop("name=hot") > 1 and list(n_files.values()) == [1, 1, 1]
+
+
+@pytest.mark.parametrize("rows_per_file", [70, 1000])
+def test_a_partition_keeps_its_order_over_its_files(spark, output_dir, rows_per_file):
+    rows = spark.range(0, 900, numPartitions=5).selectExpr("hash(id) AS amount", "'hot' AS name")
+    store(rows, output_dir, partition_by=["name"], sort_by=[F.desc("amount")], rows_per_file=rows_per_file)
+    amounts = pd.concat(map(pd.read_parquet, current_files(output_dir, "", "*"))).amount
+    assert len(amounts) == 900 and amounts.is_monotonic_decreasing
+
+
+def test_a_lost_or_stale_current_manifest_is_made_up_for(keyed, rows):
+    keyed.write(rows(("a", 1)), progress=1)
+    current = Path(keyed.path, tables.CURRENT)
+    stale = current.read_text()
+    keyed.write(rows(("b", 2)), progress=2)
+    for text in (stale, stale[:9]):
+        StoredPath(keyed.spark, str(current)).write_text(text)
+        assert (keyed.progress(), tuples(keyed.read())) == (2, [("a", 1), ("b", 2)])
+    keyed.write(rows(("b", 2)), progress=2)
+    assert len({file.parent for file in current_files(keyed.path, "", "*")}) == 2
+
+
+def test_a_write_of_one_ticker_reads_and_rewrites_only_its_bucket(spark, output_dir):
+    table = Table(spark, output_dir, "ticker STRING, amount BIGINT", key=["ticker"], bucket_by=by_ticker(4))
+    table.write(spark.range(40).selectExpr("string(id) AS ticker", "id AS amount"))
+    one = spark.range(1, numPartitions=1).select(F.lit("7").alias("ticker"))
+    bucket = f"bucket={one.select(by_ticker(4)).first()[0]}"
+    for amount in range(tables.MAX_DELTAS):
+        table.write(one.withColumn("amount", F.lit(amount).cast("bigint")))
+
+    # The next write compacts. It looks at no folder of an earlier write but those that hold its bucket.
+    with (
+        mock.patch.object(tables, "StoredPath", wraps=StoredPath) as looked_at,
+        mock.patch.object(tables, "_load", wraps=tables._load) as loaded,
+    ):
+        table.write(one.withColumn("amount", F.lit(-1).cast("bigint")))
+        assert tuples(table.read(one).where("ticker = '7'")) == [("7", -1)]
+    names = {Path(call.args[1]).relative_to(output_dir).parts[0] for call in looked_at.call_args_list}
+    assert names == {tables.CURRENT, "commit=00000066", "commit=00000067", "commit=00000068"}
+    assert {Path(folder).name for call in loaded.call_args_list for folder in call.args[1]} == {bucket}
+    current = {file.parent.relative_to(output_dir).parts for file in current_files(output_dir, "", "*")}
+    assert {commit for commit, name in current if name != bucket} == {"commit=00000001"} and len(current) == 5
+    assert table.read().count() == 40

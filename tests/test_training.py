@@ -14,11 +14,11 @@ import pytest
 
 from panelcast import cli
 from panelcast.models.settings import SEARCH_SPACE
-from panelcast.plans import training
+from panelcast.plans import experiments, tracking, training
 from panelcast.plans.training import RunArguments
 from panelcast.sources.ledger import Ledger
 from panelcast.sources.registry import Registry
-from tests.support import as_pandas, assert_same_rows, last_write, n_writes, stopping_in, utc, written_files
+from tests.support import as_pandas, assert_same_rows, last_write, n_writes, stopping_in, tuples, utc, written_files
 
 AS_OF = utc("2026-03-04")
 N_DAYS = 90
@@ -54,7 +54,7 @@ def landed_dir(small_dir, tmp_path_factory) -> str:
     for name, rows in tables.items():
         schema = pq.read_schema(Path(small_dir, f"{name}.parquet"))
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    for name in ("model_versions", "model_aliases"):
+    for name in ("model_versions", "model_aliases", "run_log"):
         shutil.copyfile(Path(small_dir, f"{name}.parquet"), folder / f"{name}.parquet")
     return str(folder)
 
@@ -62,7 +62,8 @@ def landed_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def series_job(spark, landed_dir, tmp_path_factory) -> tuple[pa.Table, str]:
     output_dir = str(tmp_path_factory.mktemp("series"))
-    return training.series_train_and_backtest(spark, landed_dir, output_dir).toArrow(), output_dir
+    summary = training.series_train_and_backtest(spark, landed_dir, output_dir, experiment_name="first")
+    return summary.toArrow(), output_dir
 
 
 def _csv(output_dir: str, table: str, folder: str) -> pd.DataFrame:
@@ -110,7 +111,7 @@ def test_the_series_summary_follows_from_the_written_files(spark, series_job):
     }
     assert run[list(expected)].to_dict() == pytest.approx(expected)
     assert (len(tuned), len(refits)) == (3 * 40, 2) and run.global_r2_test > 0.3
-    totals = _csv(output_dir, "series/ticker_pnl", folder).query("model == 'opt'").total_pnl
+    totals = _csv(output_dir, "series/ticker_pnl", f"{folder}/model=opt").total_pnl
     np.testing.assert_allclose(totals, sorted(tuned.groupby("ticker").pnl.sum(), reverse=True))
     marks = _csv(output_dir, "series/curves", folder).query("is_val_split")
     assert list(marks.bar_date) == [str(run.val_split_date)] * 2
@@ -130,6 +131,42 @@ def test_report_ledger_and_saved_model_agree_on_the_best_settings(spark, landed_
     assert json.loads(settings) == report["best_params"]
 
 
+def test_a_trained_run_is_browsed_beside_the_earlier_ones(spark, landed_dir, series_job):
+    run, output_dir = as_pandas(series_job[0], ["run_id"]).iloc[0], series_job[1]
+    earlier = tracking.run_leaderboard(spark, landed_dir)
+    board = tracking.run_leaderboard(spark, landed_dir, output_dir)
+    assert_same_rows(board.where("experiment_name IS NULL").select(*earlier.columns), earlier)
+    (own,) = tracking.run_leaderboard(spark, landed_dir, output_dir, "first").where("is_finished").collect()
+    assert (own.run_id, own.n_finished, own.series_rank, own.sharpe_ratio) == (0, 3, 1, round(run.sharpe_ratio, 3))
+    assert all(any(Path(output_dir, own.artifacts[name]).glob("part-*")) for name in training.ARTIFACTS)
+    (best,) = tracking.best_logged_trials(spark, landed_dir, output_dir, "first").collect()
+    assert best.val_mse == run.best_val_mse
+
+
+def test_the_catalog_measures_what_each_run_read_and_left(spark, landed_dir, series_job):
+    catalog = experiments.run_artifact_catalog(spark, landed_dir, series_job[1])
+    assert tuples(catalog.selectExpr("run_id", "item", "n_rows", "n_tickers", "string(last_date)", "n_features")) == [
+        (0, "dataset", 3 * N_DAYS, 3, "2026-03-04", None),
+        (0, "model", None, None, None, 18),
+        (0, "per_ticker_pnl", 3, 3, None, None),
+        (0, "report", None, 3, None, None),
+        (0, "results_def", 120, 3, "2026-03-04", None),
+        (0, "results_opt", 120, 3, "2026-03-04", None),
+        (5, "dataset", 3 * 31, 3, "2026-03-04", None),
+        (6, "dataset", 3 * N_DAYS, 3, "2026-03-04", None),
+    ]
+
+
+def test_an_experiment_that_is_tracked_twice_is_logged_once(spark, landed_dir, output_dir):
+    tracked = experiments.track_experiment(spark, landed_dir, output_dir).toArrow()
+    n_entries = Ledger(spark, output_dir).table.read().count()
+    assert_same_rows(experiments.track_experiment(spark, landed_dir, output_dir), tracked)
+    assert Ledger(spark, output_dir).table.read().count() == n_entries
+    own = as_pandas(tracked, ["run_id"]).query("experiment_name == 'nightly'")
+    assert list(own.is_finished) == [True] + [False] * 6
+    assert tracked.num_rows == len(own) + tracking.run_leaderboard(spark, landed_dir).count()
+
+
 def test_a_killed_job_keeps_its_finished_runs_and_completes_the_rest(
     spark, landed_dir, output_dir, series_job, monkeypatch
 ):
