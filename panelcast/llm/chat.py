@@ -105,7 +105,8 @@ def choose_spans(
         retained = [0] if has_system and start else []
         room = budget.max_tokens - len(retained) * n_tokens[0]
         allowance = min(budget.history_tokens, room - n_tokens[start])
-        history = bisect_left(before, before[start] - allowance, max(start - budget.history_turns, len(retained)), start)
+        earliest = max(start - budget.history_turns, len(retained))
+        history = bisect_left(before, before[start] - allowance, earliest, start)
         end = max(bisect_right(before, before[history] + room) - 1, start + 1)
         yield [*retained, *range(history, start)], range(start, end)
         start = end

@@ -112,7 +112,7 @@ class _Search:
         alignments = set()
         for ours, theirs in self._close_pairs(passages):
             starts = passages.start[ours] - self.items.start[theirs]
-            alignments.update(zip(passages.text_no[ours].tolist(), self.items.text_no[theirs].tolist(), starts.tolist()))
+            alignments.update(zip(passages.text_no[ours], self.items.text_no[theirs], starts))
 
         found = []
         for text_no, item_no, start in alignments:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.blocks import Columns, map_blocks, map_groups, store, sum_over_texts, with_text_columns
+from panelcast.llm.blocks import Columns, map_groups, store, sum_over_texts, with_text_columns
 from panelcast.llm.components import connected_components
 from panelcast.llm.hyperminhash import Banding, estimate_jaccard, sketch
 from panelcast.llm.ragged import offsets_of, owners_of, ranges, runs, to_lists

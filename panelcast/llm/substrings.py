@@ -91,7 +91,8 @@ class _Windows(NamedTuple):
     def of(cls, block: pa.RecordBatch, window: int) -> _Windows:
         words = split_words(block["text"])
         counts = np.maximum(words.counts - window + 1, 0)
-        return cls(words, owners_of(counts), ranges(words.offsets[:-1], counts), ranges(block["start"].to_numpy(), counts))
+        in_block, in_document = ranges(words.offsets[:-1], counts), ranges(block["start"].to_numpy(), counts)
+        return cls(words, owners_of(counts), in_block, in_document)
 
     def anchors(self, window: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Each window's anchor, and the hashes of all word sequences that anchors are chosen from."""
@@ -150,11 +151,11 @@ def _list_anchors(window: int, anchor_words: int, block: pa.RecordBatch) -> Colu
     n_grams = n_windows + window - anchor_words
     is_anchor = grams[ranges(windows.word[first], n_grams)] == np.repeat(anchors[first], n_grams)
     n_rows = np.minimum(np.bincount(owners_of(n_grams)[is_anchor], minlength=len(first)), 2)
-    first, n_windows = np.repeat(first, n_rows), np.repeat(n_windows, n_rows)
+    first, n_words = np.repeat(first, n_rows), np.repeat(n_windows + window - 1, n_rows)
 
     doc_id, start = (block[name].to_numpy()[windows.passage[first]] for name in ("doc_id", "start"))
     place = (doc_id << 16) + windows.start[first] // _STRETCH
-    return {"doc_id": doc_id, "start": start, "anchor": anchors[first], "place": place, "n_words": n_windows + window - 1}
+    return {"doc_id": doc_id, "start": start, "anchor": anchors[first], "place": place, "n_words": n_words}
 
 
 def _send(window: int, anchor_words: int, block: pa.RecordBatch) -> Columns:

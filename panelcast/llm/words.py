@@ -70,11 +70,14 @@ class Words:
 
     def codes(self) -> np.ndarray:
         """Numbers from 0 that are equal exactly for equal words of this block."""
-        return self.cut(self.starts, self.ends).dictionary_encode().indices.to_numpy()
+        edges = np.column_stack((self.starts, self.ends)).ravel()
+        gaps_and_words = to_strings(self.data, np.diff(edges, prepend=0))
+        return gaps_and_words.take(np.arange(1, len(edges), 2)).dictionary_encode().indices.to_numpy()
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The strings between pairs of byte positions."""
-        return to_strings(self.data[ranges(starts, ends - starts)], ends - starts)
+        data = self.data.tobytes()
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.string())
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -58,10 +58,10 @@ def near_duplicates(texts: Mapping[int, str | None], size: int, percent: int) ->
         if 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared) and other not in component[one]:
             joined = component[one] | component[other]
             component.update(dict.fromkeys(joined, joined))
-    return [(doc_id, len(own), min(component[doc_id]), doc_id == min(component[doc_id])) for doc_id, own in sets.items()]
+    return [(doc_id, len(sets[doc_id]), min(own), doc_id == min(own)) for doc_id, own in component.items()]
 
 
-def nearest(vectors: Mapping[int, Sequence[float]], query_ids: Sequence[int], k: int) -> list[tuple[int, int, int, float]]:
+def nearest(vectors: Mapping[int, Sequence[float]], query_ids: Sequence[int], k: int) -> list[tuple]:
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
     found = []
     for query_id in query_ids:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -28,3 +29,11 @@ def column_of(medium_dir):
         return dict(zip(rows[0].to_pylist(), rows[column].to_pylist()))
 
     return read
+
+
+@pytest.fixture
+def run_sql(medium_dir):
+    """Run a DuckDB statement over the documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{medium_dir}/documents.parquet'")
+        yield lambda statement: connection.sql(statement).to_arrow_table()

@@ -18,7 +18,8 @@ HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<[/s>]\n a"])).map("".
 
 def _digests(conv_id: int, turns: list[tuple[str, str]]) -> tuple:
     targets = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(targets), sha256(targets)
+    transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), sha256(transcript), len(targets), sha256(targets)
 
 
 @settings(deadline=None, database=None)
@@ -48,7 +49,8 @@ def test_a_long_conversation_fits_its_budget_and_trains_on_each_answer_once(spar
     for window in sorted(windows.collect()):
         shown = parse_turns(window.text)
         history = turns[window.first_turn - window.n_repeated + 1 :] if window.first_turn else turns[1:]
-        assert shown == [turns[0], *history[: len(shown) - 1]] and window.n_repeated in ((2, 3) if window.first_turn else (0,))
+        assert shown == [turns[0], *history[: len(shown) - 1]]
+        assert window.n_repeated in ((2, 3) if window.first_turn else (0,))
         assert len(encoder.encode_ordinary(window.text)) == window.n_tokens <= 200
     assert [row[:5] for row in tuples(audit_windows(windows))] == [_digests(1, turns)]
 

@@ -52,7 +52,8 @@ def test_copies_are_found_at_every_offset_and_in_every_part_of_a_benchmark(spark
     clean = {no: prose(200, no * 7) + ITEMS[2][:8] for no in range(100, 200)}
     benchmark = _benchmark(spark, [(no, item, None) for no, item in enumerate(ITEMS)])
     matches = find_benchmark_matches(documents(spark, (planted | clean).items()), benchmark, max_benchmark_bytes=1000)
-    assert _pairs(matches.where("lcs_share = 1")) == _pairs(matches) == sorted(((no, no % 4) for no in planted), key=repr)
+    expected = sorted(((no, no % 4) for no in planted), key=repr)
+    assert _pairs(matches.where("lcs_share = 1")) == _pairs(matches) == expected
 
 
 def test_a_paraphrase_counts_only_with_its_answer(spark):
@@ -75,7 +76,7 @@ def test_odd_repeated_and_clashing_rows_and_empty_tables(spark):
 
 
 def test_the_corpus(spark, medium_dir, column_of):
-    items = column_of("benchmark", "text").values()
-    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in column_of("documents", "text").items()]
+    texts, items = column_of("documents", "text"), column_of("benchmark", "text").values()
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     found = jobs.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")
     assert tuples(found) == sorted(expected, key=repr)

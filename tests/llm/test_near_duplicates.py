@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from panelcast.llm import jobs
 from panelcast.llm.components import connected_components
 from panelcast.llm.hyperminhash import Banding, estimate_jaccard, expected_collisions, sketch
+from panelcast.llm.jobs_sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from panelcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from tests.llm.brute_force import near_duplicates
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 def _sketch_pairs(size: int, n_shared: int, n_pairs: int = 400) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.random.default_rng(size).integers(2**64, size=(n_pairs, 2 * size - n_shared), dtype=np.uint64)
-    return sketch(hashes[:, :size].ravel(), np.full(n_pairs, size)), sketch(hashes[:, -size:].ravel(), np.full(n_pairs, size))
+    sizes = np.full(n_pairs, size)
+    return sketch(hashes[:, :size].ravel(), sizes), sketch(hashes[:, -size:].ravel(), sizes)
 
 
 @pytest.mark.parametrize("size", [9, 180, 3600])
@@ -67,6 +69,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_the_corpus(spark, medium_dir, column_of):
-    expected = near_duplicates(column_of("documents", "text"), 3, 85)
-    assert tuples(jobs.near_duplicate_components(spark, medium_dir)) == sorted(expected, key=repr)
+def test_the_corpus(spark, medium_dir, column_of, run_sql):
+    found = jobs.near_duplicate_components(spark, medium_dir)
+    assert tuples(found) == sorted(near_duplicates(column_of("documents", "text"), 3, 85), key=repr)
+    assert_same_rows(found, run_sql(NEAR_DUPLICATE_COMPONENTS_SQL))

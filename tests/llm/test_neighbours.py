@@ -40,10 +40,11 @@ def test_a_larger_factor_scans_less():
 
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [5.0, 5.0, 5.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-3.0, 1.0]), (None, [9.0, 9.0]), *enumerate(odd, 3)]
-    table = _vectors(spark, rows).withColumns({"shard": F.lit("x"), "score": F.lit("y")})
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (2, [-3.0, 1.0]), (None, [9.0, 9.0])]
+    table = _vectors(spark, [*rows, *enumerate(odd, 3)]).withColumns({"shard": F.lit("x"), "score": F.lit("y")})
     assert tuples(nearest_neighbours(table, table, 20)) == [(1, 1, 2, -2.0), (2, 1, 1, -2.0)]
-    assert nearest_neighbours(table.limit(0), table, 3).isEmpty() and nearest_neighbours(table, table.limit(0), 3).isEmpty()
+    assert nearest_neighbours(table.limit(0), table, 3).isEmpty()
+    assert nearest_neighbours(table, table.limit(0), 3).isEmpty()
 
 
 def test_recall_on_the_embeddings(spark, medium_dir, column_of):

@@ -32,7 +32,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, medium_dir, column_
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_keeps_odd_rows_and_other_columns_and_takes_an_empty_table(spark, small_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS, -20), (-2, prose(30_000, 1)), (None, "no id"), *[(-1, prose(40, 2))] * 2]
-    docs = documents(spark, rows).withColumns({"n_chars": F.lit(None).cast("long"), **dict.fromkeys(CLASHING, F.lit("x"))})
+    others = {"n_chars": F.lit(None).cast("long"), **dict.fromkeys(CLASHING, F.lit("x"))}
+    docs = documents(spark, rows).withColumns(others)
     result = stage(spark, docs, small_dir)
     if name == "bpe_encoding":
         assert tuples(result.drop("token_ids", "n_tokens")) == tuples(docs.drop("text"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.fm_index import FMIndex
+from panelcast.llm.jobs_sql import REPEATED_PASSAGES_SQL
 from panelcast.llm.substrings import remove_repeats
 from tests.llm.brute_force import sha256, words_of, words_without_repeats
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 
 def _passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -30,9 +31,8 @@ def test_matching_statistics_equal_a_plain_search(indexed, streamed):
     index, text = FMIndex(*_passages(indexed)), "|".join(indexed)
     anywhere = [_longest_match(text, query[at:], len(text)) for query in streamed for at in range(len(query))]
     assert list(index.matching_statistics(*_passages(streamed))) == anywhere
-    earlier = [
-        _longest_match(text, own[at:], start + at) for own, start in zip(indexed, index.starts) for at in range(len(own))
-    ]
+    placed = zip(indexed, index.starts)
+    earlier = [_longest_match(text, own[at:], start + at) for own, start in placed for at in range(len(own))]
     assert list(index.matching_statistics(*_passages(indexed), index.starts)) == earlier
 
 
@@ -66,15 +66,18 @@ def test_white_space_null_ids_repeated_rows_and_clashing_columns(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_corpus(spark, medium_dir, column_of):
+def test_the_corpus(spark, medium_dir, column_of, run_sql):
     texts = column_of("documents", "text")
     expected = [
         (doc_id, len(words_of(texts[doc_id])), len(words_of(texts[doc_id])) - len(kept), sha256(" ".join(kept)))
         for doc_id, kept in words_without_repeats(texts, 20).items()
     ]
-    assert tuples(jobs.repeated_passages(spark, medium_dir)) == sorted(expected, key=repr)
+    found = jobs.repeated_passages(spark, medium_dir)
+    assert tuples(found) == sorted(expected, key=repr)
+    assert_same_rows(found, run_sql(REPEATED_PASSAGES_SQL))
 
 
 def test_a_null_text_has_the_digest_of_no_words(spark, tmp_path):
     documents(spark, [(1, None), (2, " a\x0b\x0bb\r\x1f ")]).write.parquet(str(tmp_path / "documents.parquet"))
-    assert tuples(jobs.repeated_passages(spark, str(tmp_path))) == [(1, 0, 0, sha256("")), (2, 3, 0, sha256("a b \x1f"))]
+    found = tuples(jobs.repeated_passages(spark, str(tmp_path)))
+    assert found == [(1, 0, 0, sha256("")), (2, 3, 0, sha256("a b \x1f"))]

@@ -24,7 +24,8 @@ def test_counts_stay_those_of_a_full_encoding(encoder, text, edits, leaf_size):
         for position, n_deleted, inserted in edits:
             tree.edit(position, n_deleted, inserted, count)
             text = text[:position] + inserted + text[position + n_deleted :]
-            assert (tree.text, tree.char_sums[1], tree.n_tokens) == (text, len(text), len(encoder.encode_ordinary(text)))
+            assert (tree.text, tree.char_sums[1]) == (text, len(text))
+            assert tree.n_tokens == len(encoder.encode_ordinary(text))
 
 
 def test_stored_trees_of_long_texts_encode_only_around_their_edits(spark, ranks, encoder, output_dir):

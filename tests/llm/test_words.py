@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,7 +36,9 @@ def test_blocks_keep_all_rows_and_never_cut_a_group():
     assert pa.Table.from_batches(found).equals(table) and [len(block) for block in found] == [14] * 7 + [2]
 
 
-def test_the_randomized_svd_finds_the_leading_singular_vectors(spark):
+@pytest.mark.parametrize("n_partitions", [4, 1024])
+def test_the_randomized_svd_finds_the_leading_singular_vectors(spark, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
     chance = np.random.default_rng(1)
     matrix = (chance.normal(size=(300, 3)) * [9, 5, 2]) @ chance.normal(size=(3, 40)) + chance.normal(0, 0.1, (300, 40))
 
