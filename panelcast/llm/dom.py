@@ -56,6 +56,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)")
 _LETTERS = re.compile("[a-z]+")
 
+# Classes such as has-sidebar tell what lies near an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|category|tag)[-_][\w-]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -177,5 +180,6 @@ def fingerprint(text: str, seed: int = 0) -> int:
 def _describe(attributes: str) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, without digits, and whether the element is hidden."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    words = _LETTERS.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    words = _LETTERS.findall(_MODIFIER.sub("", names))
     return sorted(set(words)), "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")

@@ -26,6 +26,9 @@ PRESENTATION_WEIGHT = 0.25
 # What repeated text counts for in the search for a page's main node, as a site may consist of near copies.
 _REPEATED_TEXT_WEIGHT = 0.25
 
+# And what an article inside boilerplate counts for: mostly it is a comment, but a form may wrap a whole page.
+_WRAPPED_ARTICLE_WEIGHT = 0.05
+
 _OUTLINE_SCHEMA = (
     "content BIGINT, layout BIGINT, nodes ARRAY<STRUCT<node_id BIGINT, parent INT, kind STRING>>, "
     "features ARRAY<STRUCT<node_id BIGINT, feature BIGINT, n_chars BIGINT, link_chars BIGINT>>"
@@ -132,15 +135,18 @@ def _composite_importance(nodes: Sequence[dict]) -> list[float]:
 def _kept_nodes(nodes: Sequence[dict], min_importance: float, trust_markup: bool) -> list[bool]:
     """For each node of a layout, whether its text stays."""
     kinds = [node["kind"] if trust_markup else UNMARKED for node in nodes]
-    in_article, in_boilerplate = {-1: False}, {-1: False}
+    innermost_mark, in_boilerplate = {-1: UNMARKED}, {-1: False}
     for position, (node, kind) in enumerate(zip(nodes, kinds)):
-        in_article[position] = in_article[node["parent"]] or kind == ARTICLE
+        innermost_mark[position] = kind if kind in (ARTICLE, BOILERPLATE) else innermost_mark[node["parent"]]
         in_boilerplate[position] = in_boilerplate[node["parent"]] or kind == BOILERPLATE
+    in_article = {position: mark == ARTICLE for position, mark in innermost_mark.items()}
 
-    def own_text(position: int) -> tuple[bool, bool, float]:
+    def own_text(position: int) -> tuple[bool, float]:
         node = nodes[position]
         amount = node["n_chars"] * (node["content"] + _REPEATED_TEXT_WEIGHT)
-        return not in_boilerplate[position], in_article[position], amount
+        if in_boilerplate[position]:
+            return False, amount * _WRAPPED_ARTICLE_WEIGHT * in_article[position]
+        return in_article[position] and amount > 0, amount
 
     main = position = max(range(len(nodes)), key=own_text)
     trunk = set()
@@ -151,7 +157,7 @@ def _kept_nodes(nodes: Sequence[dict], min_importance: float, trust_markup: bool
     reached = {-1: True}
     for position, importance in enumerate(_composite_importance(nodes)):
         spared = position in trunk or (kinds[position] == PLAIN and in_article[position])
-        important = importance >= min_importance and not in_boilerplate[position]
+        important = importance >= min_importance and kinds[position] != BOILERPLATE
         reached[position] = reached[nodes[position]["parent"]] and (spared or important)
 
     def stays(position: int) -> bool:

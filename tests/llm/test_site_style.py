@@ -67,6 +67,16 @@ def test_markup_tells_what_entropy_cannot_and_entropy_what_markup_does_not(spark
     assert _texts(spark, pages) == [*expected[:4], f"{expected[4]}\nSupport our work today."]
 
 
+def test_a_wrapper_that_sounds_like_boilerplate_does_not_take_the_article_with_it(spark):
+    story = f"<p>{_line(1)}</p>"
+    pages = [
+        f"<form><nav>Menu</nav><article>{story}</article><div>Beside it</div></form>",
+        f'<div class="page has-sidebar">{story}<div class="sidebar">Beside it</div></div>',
+        f'<div>{story}</div><section id="comments"><article><p>{_line(2) * 5}</article></section>',
+    ]
+    assert _texts(spark, [(None, page) for page in pages]) == [_line(1)] * 3
+
+
 def test_null_empty_long_and_repeated_pages(spark):
     long_text = "\n".join(map(_line, range(3000)))
     copy = ("http://a.example", "<div><h1>Title</h1><p>The only story.</p></div>")
