@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,7 @@ _ROW_BYTES = 256
 
 _ROWS_AT_ONCE = 256
 _N_SLICES = 64
+_PARTITIONS_PER_LANE = 256
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -119,7 +121,8 @@ def with_text_columns(rows: DataFrame, function: Callable[[pa.Array], Columns],
 def sum_over_texts(rows: DataFrame, function: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``function``, an array of a fixed ``shape``, over all blocks of ``text``.
 
-    Each task sends its own sum in slices, the slices are added up after a shuffle, and only those sums are collected.
+    Each task sends its own sum in slices, one task adds up each slice, and only the total is collected.
+    On a wide cluster the slices are first added up in several lanes.
     """
 
     def add_blocks(batches):
@@ -136,10 +139,12 @@ def sum_over_texts(rows: DataFrame, function: Callable[[pa.Array], np.ndarray],
         yield {"slice_no": list(totals), "values": [values.tobytes() for values in totals.values()]}
 
     schema = "slice_no INT, values BINARY"
-    partial = map_partitions(rows.select("text"), add_blocks, schema).hint("rebalance", "slice_no")
+    partial = map_partitions(rows.select("text"), add_blocks, schema)
+    if (n_lanes := shuffle_width(rows.sparkSession) // _PARTITIONS_PER_LANE) > 1:
+        partial = map_partitions(partial.repartition("slice_no", F.spark_partition_id() % n_lanes), add_slices, schema)
     total = np.zeros(shape)
     slices = np.array_split(total.ravel(), _N_SLICES)
-    for slice_no, values in map_partitions(partial, add_slices, schema).collect():
+    for slice_no, values in map_partitions(partial.repartition("slice_no"), add_slices, schema).collect():
         slices[slice_no] += np.frombuffer(values)
     return total
 
