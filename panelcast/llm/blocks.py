@@ -28,6 +28,7 @@ _ROWS_AT_ONCE = 256
 _N_SLICES = 64
 _PARTITIONS_PER_LANE = 256
 
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,7 +60,12 @@ def blocks(
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that gives named arrays or lists, which are cast to ``schema``."""
+    """``mapInArrow`` for a function that gives named arrays or lists, which are cast to ``schema``.
+
+    Unless the session says how large Arrow batches may be, this sets them to a size that suits texts.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_LIMIT, str(4 * BLOCK_BYTES))
     struct = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     fields = to_arrow_schema(struct)
 
@@ -100,7 +106,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[tupl
     names = StructType.fromDDL(schema).names
 
     def apply(batches):
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
         for results in batched(function(row for part in parts for row in part.to_pylist()), _ROWS_AT_ONCE):
             yield dict(zip(names, zip(*results)))
 
