@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 Texts are packed into blocks, and each block lists its distinct words once. ``aggregate`` folds the ranked
-merges over the bytes of those words, and every text then gathers the ids of its words. Nothing is shuffled.
+merges over the bytes of those words, and every text then gathers the tokens of its words. Nothing is shuffled.
 A word is first cut wherever no token could span two of its bytes, which leaves fewer and shorter words to merge.
 
 While a word is merged it is a byte array with four bytes per token: the UTF-8 form of one character, the
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -30,7 +32,7 @@ from panelcast.llm.vocabulary import SPLIT_PATTERN
 from panelcast.llm.words import to_strings
 
 # Text per block. Larger blocks merge a common word less often, and take more memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
@@ -49,33 +51,34 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = BLOCK
     row = StructType([*rows.drop("text").schema]).add("token_ids", ArrayType(IntegerType()))
     schema = StructType().add("words", ArrayType(BinaryType())).add("rows", ArrayType(row))
 
-    def with_ids(encoded: Column) -> Column:
+    def with_symbols(merged_words: Column) -> Column:
         def gather(doc: Column) -> Column:
-            return doc.withField("token_ids", F.flatten(F.transform(doc["token_ids"], lambda word: encoded[word])))
+            return F.array_join(F.transform(doc["token_ids"], lambda word_no: merged_words[word_no]), "")
 
-        return F.transform("rows", gather)
+        return F.transform("rows", lambda doc: doc.withField("token_ids", gather(doc)))
 
-    encoded_rows = _let(F.transform("words", lambda word: encode_word(word, ranks)), with_ids)
-    return map_blocks(rows, partial(_pack, _Seams(ranks)), schema, block_bytes).select(F.inline(encoded_rows))
+    def encode_block(merges: Column) -> Column:
+        return _let(F.transform("words", lambda word: _merge_word(word, merges, ranks)), with_symbols)
 
+    packed = map_blocks(rows, partial(_pack, _Seams(ranks)), schema, block_bytes)
+    encoded = packed.select(F.inline(_with_constant(_rank_map(ranks), "ARRAY<MAP<STRING, STRING>>", encode_block)))
+    symbols = F.when(F.col("token_ids") == "", F.array()).otherwise(F.split("token_ids", ""))
+    return encoded.withColumn("token_ids", F.transform(symbols, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL))
 
-def encode_word(word: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The token ids of one pre-token, given as bytes: its pair of lowest rank is merged until none has a rank.
+
+def _merge_word(word: Column, merges: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The symbols of a word that is given as bytes: its pair of lowest rank is merged until none has a rank.
 
     Equal pairs are merged from the left, all in one step, so a long word costs its length per distinct merge.
     """
-    merges = _rank_map(ranks)
-
-    def symbol_starts(symbols: Column, n_symbols: int) -> Column:
-        last = F.length(symbols) - n_symbols * _SYMBOL_BYTES + 1
-        return F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_SYMBOL_BYTES)))
 
     def with_next_merge(symbols: Column) -> Column:
         def merge_at(start: Column) -> Column:
             pair = F.substring(symbols, start, 2 * _SYMBOL_BYTES)
             return merges[F.crc32(pair).bitwiseAND(_N_BUCKETS - 1)][pair.cast("string")]
 
-        lowest = F.array_min(F.transform(symbol_starts(symbols, 2), merge_at))
+        last_pair = F.greatest(F.length(symbols) - (2 * _SYMBOL_BYTES - 1), F.lit(1))
+        lowest = F.array_min(F.transform(F.sequence(F.lit(1), last_pair, F.lit(_SYMBOL_BYTES)), merge_at))
         return F.struct(symbols.alias("symbols"), lowest.alias("merge"))
 
     def apply_merge(state: Column, _: Column) -> Column:
@@ -83,25 +86,18 @@ def encode_word(word: Column, ranks: Mapping[bytes, int]) -> Column:
         merged = F.replace(state["symbols"].cast("string"), F.substring(merge, 2, 2), F.substring(merge, 1, 1))
         return F.when(merge.isNull(), state).otherwise(_let(merged.cast("binary"), with_next_merge))
 
-    def token_ids(state: Column) -> Column:
-        def id_at(start: Column) -> Column:
-            return F.ascii(F.substring(state["symbols"], start, _SYMBOL_BYTES).cast("string")) - _FIRST_SYMBOL
-
-        return F.transform(symbol_starts(state["symbols"], 1), id_at)
-
     byte_symbols = "".join(_symbol(ranks[bytes([value])]) for value in range(256))
     unmerged = F.translate(F.decode(word, "ISO-8859-1"), "".join(map(chr, range(256))), byte_symbols)
-    # The first step has nothing to apply, and n bytes allow n - 1 merges.
-    start = F.struct(unmerged.cast("binary").alias("symbols"), F.lit("").alias("merge"))
-    return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), start, apply_merge, token_ids)
+    steps, start = F.array_repeat(F.lit(0), F.length(word) - 1), _let(unmerged.cast("binary"), with_next_merge)
+    return F.aggregate(steps, start, apply_merge, lambda state: state["symbols"].cast("string"))
 
 
 def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that the ids stand for. A null or unknown id gives U+FFFD, and a null list gives null."""
     by_id = {rank: base64.b64encode(piece).decode() for piece, rank in ranks.items()}
     # Cast to strings, the pieces keep their bytes even where those are only part of a character.
-    pieces = _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "ARRAY<BINARY>").cast("ARRAY<STRING>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    pieces = F.from_json(_as_json(list(map(by_id.get, range(max(by_id) + 1)))), "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "\ufffd").cast("binary")
 
 
 class _Seams:
@@ -135,35 +131,49 @@ def _pack(seams: _Seams, block: pa.RecordBatch) -> dict[str, pa.Array]:
         matches = [pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
         return pa.array(matches, pa.list_(pa.binary()))
 
-    words = pa.concat_arrays([split(part["text"]) for part in blocks([block], 1 << 16)])
-    distinct = words.values.dictionary_encode()
+    words = [split(part["text"]) for part in blocks([block], 1 << 18)]
+    first_word = offsets_of(np.concatenate([some.value_lengths() for some in words]))
+    distinct = pa.chunked_array([some.values for some in words]).dictionary_encode().combine_chunks()
+    del words
     parts, first_part = seams.cut(distinct.dictionary)
     parts = parts.dictionary_encode()
     by_word = to_lists(parts.indices, np.diff(first_part)).take(distinct.indices)
-    by_row = pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+    by_row = pa.ListArray.from_arrays(by_word.offsets.take(first_word), by_word.values)
     rows = block.drop_columns("text").append_column("token_ids", by_row)
     columns = {"words": parts.dictionary, "rows": rows.to_struct_array()}
     return {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
 
 
-def _rank_map(ranks: Mapping[bytes, int]) -> Column:
-    """By CRC-32 bucket: each pair of symbols that forms a token, mapped to that token's symbol and the pair."""
-    buckets = [{} for _ in range(_N_BUCKETS)]
+def _rank_map(ranks: Mapping[bytes, int]) -> list[dict[str, str] | None]:
+    """By CRC-32 bucket: each pair of symbols that can merge, mapped to the merged symbol followed by the pair.
+
+    In any word, a token's bytes merge as they do on their own, so only one pair ever forms it.
+    """
+    buckets = defaultdict(dict)
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = _symbol(ranks[piece[:cut]]) + _symbol(ranks[piece[cut:]])
-                buckets[zlib.crc32(pair.encode()) % _N_BUCKETS][pair] = _symbol(rank) + pair
-    return _literal([bucket or None for bucket in buckets], "ARRAY<MAP<STRING, STRING>>")
+        parts = [piece[start : start + 1] for start in range(len(piece))]
+        while len(parts) > 2:
+            at = min(range(len(parts) - 1), key=lambda left: ranks.get(parts[left] + parts[left + 1], math.inf))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            if any(ranks.get(part, math.inf) > rank for part in parts):
+                raise ValueError(f"Token {rank} is not made of two tokens of lower rank.")
+            pair = _symbol(ranks[parts[0]]) + _symbol(ranks[parts[1]])
+            buckets[zlib.crc32(pair.encode()) % _N_BUCKETS][pair] = _symbol(rank) + pair
+    return list(map(buckets.get, range(_N_BUCKETS)))
 
 
 def _symbol(rank: int) -> str:
     return chr(_FIRST_SYMBOL + rank)
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant, handed over as one string that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
+def _with_constant(value: list, kind: str, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a large literal, which stays one string in the plan and is parsed once for each row."""
+    return _let(_as_json(value), lambda text: _let(F.from_json(text, kind), body))
+
+
+def _as_json(value: list) -> Column:
+    return F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
