@@ -34,14 +34,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(1, of=3)
     scored = score_toxicity(docs, fit_toxicity(docs, _labels(spark, data_dir, "toxic").where(~held_out)))
     n_passages = F.size("passages").alias("n_passages")
-    return scored.select("doc_id", *_verdict(F.col("toxicity"), MIN_TOXICITY, held_out), n_passages)
+    return scored.select("doc_id", *_decision(F.col("toxicity"), MIN_TOXICITY, held_out), n_passages)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. A fifth of the labels is held out, to measure the scores against."""
     docs, held_out = read_corpus(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     scored = score_quality(docs, fit_quality(docs, _labels(spark, data_dir, "quality").where(~held_out)))
-    return scored.select("doc_id", *_verdict(F.col("quality_score"), MIN_QUALITY, held_out))
+    return scored.select("doc_id", *_decision(F.col("quality_score"), MIN_QUALITY, held_out))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
@@ -86,5 +86,5 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
 
-def _verdict(score: Column, threshold: float, held_out: Column) -> list[Column]:
+def _decision(score: Column, threshold: float, held_out: Column) -> list[Column]:
     return [held_out.alias("held_out"), score.alias("score"), (score >= threshold).cast("int").alias("predicted")]

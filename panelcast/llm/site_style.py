@@ -60,12 +60,12 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5, trust_marku
         .agg(F.sort_array(F.collect_list(measures)).alias("nodes"))
     )
 
-    def judge(rows):
+    def decide(rows):
         return ((row["layout"], _kept_nodes(row["nodes"], min_importance, trust_markup)) for row in rows)
 
-    verdicts = store(map_rows(described, judge, "layout BIGINT, kept ARRAY<BOOLEAN>"))
+    decisions = store(map_rows(described, decide, "layout BIGINT, kept ARRAY<BOOLEAN>"))
     text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block["position"]])["text"], "\n")
-    extracted = map_rows(pages, _blocks, _BLOCK_SCHEMA).join(verdicts, "layout")
+    extracted = map_rows(pages, _blocks, _BLOCK_SCHEMA).join(decisions, "layout")
     return extracted.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -131,7 +131,7 @@ def _search(passages: DataFrame, window: int, anchor_words: int, max_anchor_load
     routes = (
         join_lookup(anchors, homes, ["anchor"])
         .groupBy("doc_id", "start")
-        .agg(F.collect_list(F.struct("anchor", "home", "n_salts")).alias("routes"))
+        .agg(F.collect_set(F.struct("anchor", "home", "n_salts")).alias("routes"))
     )
     sent = map_blocks(
         passages.join(store(routes), ["doc_id", "start"]),
