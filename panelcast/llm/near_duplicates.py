@@ -3,14 +3,14 @@
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Bands of registers put the sets into buckets. All buckets with the same first document form one *group*.
 3. A task takes a group's texts. Pairs that agree in a band, are not yet connected and pass the collision-corrected
-   estimate are verified, and only links that join two components leave the task.
-4. A bucket too crowded for one task is first linked in random parts. If it still spans several components, its
-   documents are regrouped by their rarest shingles, which loses no link, and compared in bounded tiles.
+   estimate are verified, and only which components were merged leaves the task.
+4. A bucket too crowded for one task is first linked in random parts, each with its most typical document. If it still
+   spans several components, its documents are regrouped by their rarest shingles, which loses no link, and compared
+   in bounded tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -82,12 +82,15 @@ def near_duplicate_groups(
     crowded = members.where(F.col("bucket_load") > bucket_load)
     groups = members.where(F.col("bucket_load") <= bucket_load).select(F.xxhash64("home").alias("group"), "doc_id")
     groups = groups.distinct().unionByName(_random_parts(crowded, bucket_load))
-    links = store(_link(groups.withColumn("component_id", F.col("doc_id")), candidates, similarity))
-    if not crowded.isEmpty():
-        links = _settle(crowded, connected_components(links), candidates, similarity, bucket_load)
+    components = connected_components(_link(groups.withColumn("component_id", F.col("doc_id")), candidates, similarity))
 
-    components = connected_components(links.union(sets.select("doc_id", "original")))
-    placed = _with_component(sketches.select("doc_id", "n_shingles"), components)
+    copies = sets.where("doc_id > original").selectExpr("doc_id AS copy_id", "original AS doc_id")
+    links = components.union(_with_component(copies, components).drop("doc_id"))
+    unsettled = _in_several_components(_with_component(crowded.select("bucket", "doc_id", "load"), components))
+    unsettled = store(candidates.join(unsettled.select("doc_id", "load", "component_id").distinct(), "doc_id"))
+    if not unsettled.isEmpty():
+        links = links.union(_settle(unsettled, similarity, bucket_load))
+    placed = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links))
     return placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -114,32 +117,39 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _random_parts(crowded: DataFrame, bucket_load: int) -> DataFrame:
-    """Each document in a random part of each of its two fullest buckets, so that the parts overlap."""
-    fullest = F.slice(F.sort_array(F.collect_list(F.struct("bucket_load", "bucket")), asc=False), 1, 2)
-    chosen = crowded.groupBy("doc_id").agg(fullest.alias("fullest")).select("doc_id", F.inline("fullest"))
-    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("bucket_load") / bucket_load))
-    return chosen.select(F.xxhash64("bucket", part).alias("group"), "doc_id")
+    """Each document in a random part of its two fullest buckets, and a bucket's most typical one in all its parts."""
+    n_parts = F.ceil(F.col("bucket_load") / bucket_load).alias("n_parts")
+    docs = crowded.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct(n_parts, "bucket")), asc=False).alias("buckets"),
+        F.sum("bucket_load").alias("company"),
+    )
+    dealt = docs.selectExpr("doc_id", "inline(slice(buckets, 1, 2))")
+    dealt = dealt.selectExpr("bucket", "doc_id", "pmod(xxhash64(doc_id, bucket), n_parts) AS part")
+    typical = (
+        docs.select("doc_id", "company", F.inline("buckets"))
+        .groupBy("bucket", "n_parts")
+        .agg(F.expr("max(struct(company, doc_id)).doc_id AS doc_id"))
+    )
+    shared = typical.selectExpr("bucket", "doc_id", "explode(sequence(0, n_parts - 1)) AS part")
+    return dealt.union(shared).select(F.xxhash64("bucket", "part").alias("group"), "doc_id")
 
 
-def _settle(
-    crowded: DataFrame, components: DataFrame, candidates: DataFrame, similarity: Similarity, bucket_load: int
-) -> DataFrame:
-    """The ``components`` as links, and all links that crowded buckets still hold between different ones."""
-    unsettled = _in_several_components(_with_component(crowded.select("bucket", "doc_id", "load"), components))
-    texts = store(candidates.join(unsettled.select("doc_id", "load", "component_id").distinct(), "doc_id"))
-    if texts.isEmpty():
-        return components
+def _settle(texts: DataFrame, similarity: Similarity, bucket_load: int) -> DataFrame:
+    """All links that are still missing between the components of the documents in crowded buckets."""
     frequencies = sum_over_texts(texts, partial(_count_shingles, similarity), (_FREQUENCY_CELLS,))
-    prefixes = with_text_columns(texts, partial(_rarest_shingles, similarity, frequencies), "rarest ARRAY<BIGINT>")
-    members = prefixes.select("doc_id", "load", "component_id", F.explode("rarest").alias("bucket"))
-    neighbours = store(_in_several_components(members).drop("bucket").distinct())
-    return components.union(_link(_tiles(neighbours, _BUCKETS_PER_BLOCK * bucket_load), candidates, similarity))
+    columns = "n_shingles BIGINT, rarest ARRAY<STRUCT<bucket BIGINT, largest_partner BIGINT>>"
+    prefixes = with_text_columns(texts, partial(_rarest_shingles, similarity, frequencies), columns)
+    members = prefixes.select("doc_id", "load", "component_id", "n_shingles", F.inline("rarest"))
+    mixed = _in_several_components(members, F.min("n_shingles").alias("smallest"))
+    neighbours = mixed.where("smallest <= largest_partner").select("home", "doc_id", "load", "component_id")
+    tiles = _tiles(store(neighbours.distinct()), _BUCKETS_PER_BLOCK * bucket_load)
+    return store(_link(tiles, texts.select("doc_id", "text"), similarity))
 
 
-def _in_several_components(members: DataFrame) -> DataFrame:
+def _in_several_components(members: DataFrame, *measures: Column) -> DataFrame:
     """The members of the buckets that span several components, with each bucket's first document as ``home``."""
     mixed = (F.min("component_id") < F.max("component_id")).alias("mixed")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("home"), mixed)
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("home"), mixed, *measures)
     return join_lookup(members, buckets.where("mixed").drop("mixed"), ["bucket"])
 
 
@@ -152,13 +162,19 @@ def _rarest_shingles(similarity: Similarity, frequencies: np.ndarray, texts: pa.
     """One more shingle of each set than a linked set can lack, the rarest first.
 
     In any fixed order of shingles, two linked sets share one of these (Chaudhuri, Ganti and Kaushik, 2006).
-    The estimated frequencies only make that order a selective one.
+    The estimated frequencies only make that order a selective one. If a shingle is the first that two sets share,
+    the ones before it are not shared, which bounds the size of the other set (Xiao and others, 2008).
     """
     hashes, sizes = Shingles(texts, similarity.shingle_words).hashed()
     shingles = hashes.view(np.int64)
     order = np.lexsort((frequencies[shingles % _FREQUENCY_CELLS], owners_of(sizes)))
     n_rarest = np.minimum(sizes * (100 - similarity.percent) // 100 + 1, sizes)
-    return {"rarest": to_lists(shingles[order[ranges(offsets_of(sizes)[:-1], n_rarest)]], n_rarest)}
+    n_before, size = ranges(0, n_rarest), np.repeat(sizes, n_rarest)
+    rarest = {
+        "bucket": shingles[order[ranges(offsets_of(sizes)[:-1], n_rarest)]],
+        "largest_partner": (size - n_before) * (100 + similarity.percent) // similarity.percent - size,
+    }
+    return {"n_shingles": sizes, "rarest": to_lists(pa.record_batch(rarest).to_struct_array(), n_rarest)}
 
 
 def _tiles(neighbours: DataFrame, block_load: int) -> DataFrame:
@@ -177,7 +193,7 @@ def _tiles(neighbours: DataFrame, block_load: int) -> DataFrame:
             n_blocks(F.sum("load") - F.max("load")).alias("n_outside"),
         )
     )
-    blocks = join_lookup(neighbours, homes, ["home"]).selectExpr(
+    blocks = join_lookup(neighbours, homes.where("n_outside > 0"), ["home"]).selectExpr(
         "*",
         "IF(component_id = largest, n_outside + pmod(hash(doc_id), n_inside), pmod(hash(doc_id), n_outside)) AS block",
         "explode(sequence(0, n_outside + IF(component_id = largest, 0, n_inside) - 1)) AS partner",
@@ -192,16 +208,17 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _link(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links that connect whatever can be connected within each group."""
+    """Pairs of components that verified links connect within a group."""
 
     def link(block):
-        pairs = np.array(list(_spanning_links(block, similarity)), np.int64).reshape(-1, 2)
-        return {"doc_id": block["doc_id"].take(pairs[:, 0]), "other_id": block["doc_id"].take(pairs[:, 1])}
+        before, after = block["component_id"].to_numpy(), _merged_components(block, similarity)
+        return {"component_id": before[after < before], "merged_id": after[after < before]}
 
-    return map_groups(groups.join(texts, "doc_id"), "group", link, "doc_id BIGINT, other_id BIGINT")
+    return map_groups(groups.join(texts, "doc_id"), "group", link, "component_id BIGINT, merged_id BIGINT")
 
 
-def _spanning_links(block: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _merged_components(block: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """For each row, the least ``component_id`` that it reaches within its group."""
     shingles = Shingles(block["text"], similarity.shingle_words)
     registers = sketch(*shingles.hashed())
     bands = similarity.banding.keys(registers)
@@ -229,7 +246,6 @@ def _spanning_links(block: pa.RecordBatch, similarity: Similarity) -> Iterator[t
             others = first + np.flatnonzero(labels != labels[-1])
             others = others[(bands[others] == bands[row]).any(axis=1)]
             if len(others) and sizes[row]:
-                linked = verified(row, estimated_close(row, others))
-                joined, one_each = np.unique(components[linked], return_index=True)
-                labels[np.isin(labels, joined)] = labels[-1]
-                yield from ((row, other) for other in linked[one_each])
+                joined = np.append(components[verified(row, estimated_close(row, others))], labels[-1])
+                labels[np.isin(labels, joined, kind="sort")] = joined.min()
+    return components

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
+from panelcast.llm import near_duplicates as operator
 from panelcast.llm.components import connected_components
 from panelcast.llm.hyperminhash import Banding, estimate_jaccard, expected_collisions, sketch
 from panelcast.llm.jobs_sql import NEAR_DUPLICATE_COMPONENTS_SQL
@@ -62,6 +64,16 @@ def test_groups_are_those_of_brute_force_however_crowded_the_buckets(spark, simi
     assert tuples(found) == sorted(near_duplicates(by_id, similarity.shingle_words, similarity.percent), key=repr)
 
 
+def test_a_crowd_of_near_copies_needs_next_to_no_tiles(spark):
+    base = prose(150, 1)
+    texts = dict(enumerate(" ".join(edited(base, seed % 9, seed)) for seed in range(1, 900)))
+    with mock.patch.object(operator, "_link", wraps=operator._link) as link:
+        found = near_duplicate_groups(documents(spark, texts.items()), Similarity(3, 85))
+    assert tuples(found) == sorted(near_duplicates(texts, 3, 85), key=repr)
+    tiles = link.call_args_list[1].args[0]
+    assert tiles.groupBy("group").count().where("count > 20").isEmpty()
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, [(None, "a b"), (2, "a b"), (2, "a b"), (3, "A\nb")])
     found = near_duplicate_groups(docs.withColumns({"kept": F.lit("old"), "digest": F.lit(1)}))
