@@ -26,6 +26,9 @@ RANGE_ROWS = 20
 EVEN_ODDS = 50
 DEFAULT_MIN_OBS = 30
 
+# Histories that ask for more lags than this get a window of their own, so that they do not widen that of all others.
+USUAL_LAGS = 24
+
 
 def with_returns(panel: DataFrame, timeline: Timeline = TICKER_DAYS, pad: bool = True) -> DataFrame:
     """Add ``ret``, the next return as ``target``, ``row_no`` from 1 and ``is_last``.
@@ -162,6 +165,13 @@ def row_hash(time: str = "bar_date") -> Column:
 
 def with_feature_vectors(rows: DataFrame, timeline: Timeline, most_lags: int) -> DataFrame:
     """Add ``features`` to ``with_streaks`` rows whose histories each have their own ``n_lags``, up to ``most_lags``."""
-    recent = f"collect_list(array({', '.join(LAGGED_COLUMNS)})) {timeline.over(most_lags)}"
-    vector = f"concat(array({', '.join(WINDOW_FEATURES)}), flatten(slice(reverse({recent}), 1, n_lags)))"
-    return _add_features(rows, timeline, n_lags=0).withColumn("features", F.expr(vector))
+
+    def looking_back(some: DataFrame, n_rows: int) -> DataFrame:
+        recent = f"collect_list(array({', '.join(LAGGED_COLUMNS)})) {timeline.over(n_rows)}"
+        vector = f"concat(array({', '.join(WINDOW_FEATURES)}), flatten(slice(reverse({recent}), 1, n_lags)))"
+        return _add_features(some, timeline, n_lags=0).withColumn("features", F.expr(vector))
+
+    if most_lags <= USUAL_LAGS:
+        return looking_back(rows, most_lags)
+    usual = F.col("n_lags") <= USUAL_LAGS
+    return looking_back(rows.where(usual), USUAL_LAGS).union(looking_back(rows.where(~usual), most_lags))
