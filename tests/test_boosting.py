@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from panelcast.models import block_boosting, boosting
 from panelcast.models.binning import Binning, grid_counts
 from panelcast.models.ensembles import predict, staged_errors
+from panelcast.models.predictors import BoostedTrees
 from panelcast.models.settings import Settings, settings_column
 from panelcast.models.trees import Booster
 from panelcast.operators import skew
+from panelcast.plans.backtests import walk_forward
 from panelcast.plans.features_sql import FEATURE_MATRIX_SQL
 from panelcast.plans.fits import boosting_learning_curve, pooled_boosted_holdout
-from tests.support import as_pandas, count_jobs, frame, run_sql
+from panelcast.plans.runs import ticker_walk_forward_boosted
+from tests.support import as_pandas, assert_same_rows, count_jobs, frame, run_sql
 
 
 def _rows(spark, x, y, group=0):
@@ -141,6 +144,26 @@ def test_a_split_that_explains_the_target_is_found_whatever_the_feature_looks_li
     np.testing.assert_allclose(_predict(rows, models), target, atol=1e-7)
 
 
+def test_trials_and_ticker_refits_are_the_same_in_blocks_as_in_tasks(spark, examples, small_dir, configure):
+    settings = Settings(n_estimators=2, max_depth=2, min_child_samples=5)
+    split = _rows(spark, *examples).withColumn("is_held_out", F.col("id") >= 500)
+    schema = "part BIGINT, trial_no INT, n_train BIGINT, n_test BIGINT, first_test BOOLEAN, last_test BOOLEAN"
+    trials = frame(spark, schema, [(0, no, 500, 100, True, True) for no in range(2)])
+    trials = trials.select("*", settings_column(settings))
+
+    def results() -> list[pa.Table]:
+        validated = boosting.forecast_boosted(split, trials, ["part"], "is_held_out")
+        by_date = walk_forward(spark, small_dir, BoostedTrees(settings), refit_freq=40)
+        by_time = ticker_walk_forward_boosted(spark, small_dir, settings=settings)
+        return [rows.toArrow() for rows in (validated, by_date, by_time)]
+
+    in_tasks = results()
+    configure({skew.TASK_LIMIT_SETTING: 0})
+    for in_blocks, expected in zip(results(), in_tasks):
+        assert expected.num_rows > 0
+        assert_same_rows(in_blocks, expected)
+
+
 def test_a_tree_is_tried_whenever_its_draw_could_fill_two_leaves():
     binning = Binning.of([grid_counts(np.arange(40.0))], 40)
     assert Booster(Settings(subsample=0.4), binning, 0.0, n_rows=40).growing
