@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
+"""Nearest neighbours by inner product, with one vantage-point tree per shard.
 
 Vectors are dealt to shards by a hash of their id, so copies and clusters spread evenly. A task builds its shard's
 tree once and streams the queries through it in blocks. The shards' best rows are then merged per query.
@@ -29,7 +29,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    relaxation: float = 1.5,
+    relaxation: float = 1,
     shard_rows: int = 16_384,
     leaf_rows: int = 128,
 ) -> DataFrame:
@@ -37,7 +37,8 @@ def nearest_neighbours(
 
     Both tables hold (vec_id, embedding); other columns are ignored. A branch is skipped when the triangle
     inequality puts it further away than a query's ``k``-th neighbour so far, divided by ``relaxation``. So 1 gives
-    exact search, and larger factors trade recall for time. Scores are exact either way.
+    exact search, and larger factors trade recall for time. They suit only vectors of about equal norm: one that is
+    a few times as long as the rest makes them miss most neighbours in its shard. Scores are exact either way.
 
     A query never finds the row with its own id, nor vectors of another length. Ties go to the smaller vec_id.
     Rows take no part if their id or vector is null, or the vector is empty, zero or has a null or non-finite

@@ -26,6 +26,17 @@ def test_factor_one_is_exact_with_ties_and_vectors_of_any_length(spark):
     assert tuples(found) == sorted(nearest(vectors, range(60), 7), key=repr)
 
 
+def test_a_few_long_vectors_cost_the_job_no_neighbours(spark, tmp_path):
+    matrix = np.random.default_rng(3).normal(size=(2000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[[7, 700, 1400]] *= [[3], [4], [2]]
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    table = frame(spark, "vec_id BIGINT, embedding ARRAY<FLOAT>", list(vectors.items()))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = tuples(jobs.embedding_neighbours(spark, str(tmp_path)))
+    assert found == sorted(nearest(vectors, range(0, 2000, 20), 20), key=repr)
+
+
 def test_a_larger_factor_scans_less():
     matrix = np.random.default_rng(2).normal(size=(4000, 6))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
