@@ -3,6 +3,9 @@
 One pass over all passages counts their terms, and a second gives a randomized SVD of their TF-IDF matrix. A third
 compares every passage with the benchmark's passages by cosine in that latent space. Where two are close, the text
 around the passage is aligned with the whole item. No text is shuffled.
+
+A short or reworded item is diluted by the rest of its passage, so cosines alone miss some. The third pass therefore
+also looks up each item's rarest terms, so many that no match can lack them all, and aligns the text around those.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.blocks import Columns, map_blocks, store, sum_over_texts
 from panelcast.llm.latent import randomized_svd, unit_rows
 from panelcast.llm.passages import N_CELLS, N_FEATURES, STRIDE, Passages, cells_of, signed_weights
+from panelcast.llm.ragged import ranges
+from panelcast.llm.term_index import PLACE_BITS, Bags, Postings, places_by_cell
 
 _MATCH_SCHEMA = "doc_id BIGINT, item_id BIGINT, lcs_share DOUBLE, answer_share DOUBLE"
 
@@ -30,15 +36,24 @@ _PAIRS_AT_ONCE = 4096
 # An item without a stated answer has its last quarter as one.
 _ANSWER_PART = 4
 
+# How many times its own length an item may spread over, where no cosine speaks for the match.
+_SPREAD = 1.5
+
+# The rounding error that a share of summed weights may have.
+_SHARE_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class MatchRule:
     """When text counts as holding an item.
 
     Passages are candidates from a latent cosine of ``min_latent_cosine`` on, if their TF-IDF vectors bear that out
-    with ``min_cosine``. The text around them is a copy if it holds ``copy_share`` of the item's terms in order. It
-    is a paraphrase if it holds ``paraphrase_share`` of them in order and, by IDF weight, ``answer_share`` of the
-    answer's terms in any order. An item of fewer than ``min_terms`` terms turns up by chance, and is no evidence.
+    with ``min_cosine``. So is any other text whose match is beyond chance: it lies within 1.5 item lengths,
+    and has all of the item's terms or some that are together as rare there as the corpus' rarest term is in a stride.
+
+    The text around a candidate is a copy if it holds ``copy_share`` of the item's terms in order. It is a paraphrase
+    if it holds ``paraphrase_share`` of them in order and, by IDF weight, ``answer_share`` of the answer's terms in
+    any order. An item of fewer than ``min_terms`` terms turns up by chance, and is no evidence.
     """
 
     min_latent_cosine: float = 0.35
@@ -106,24 +121,48 @@ class _Search:
         self.items, self.answers = (Passages(items[name].combine_chunks()) for name in ("text", "answer"))
         self.vectors = unit_rows(self.items.times(weights, basis))
 
+        # An item aligned at some start is compared with the text from ``slack`` before it to ``reach`` after it.
+        self.sizes = np.diff(self.items.offsets)
+        self.slack = STRIDE + self.sizes // 2
+        self.reach = self.sizes + np.diff(self.answers.offsets) + self.slack
+
+        idf, item_nos = np.abs(weights), range(len(self.sizes))
+        terms = list(map(self.items.terms_of, item_nos))
+        self.by_count = Bags(terms, idf, lambda count, *_: count)
+        self.by_surprise = Bags(terms, idf, lambda _, weight, size: _surprise(weight, size))
+        self.min_surprise = np.minimum((idf.max() - 1) / np.maximum(self.by_surprise.totals, _SHARE_SLACK), 1)
+        self.by_answer = Bags(list(map(self._answer_of, item_nos)), idf, lambda count, weight, _: count * weight)
+        unanswered = rule.copy_share if rule.answer_share > 0 else min(rule.copy_share, rule.paraphrase_share)
+        of_copies = self.by_count.rarest(unanswered - _SHARE_SLACK)
+        of_paraphrases = self.by_answer.rarest(rule.answer_share - _SHARE_SLACK)
+        clues, owners = map(np.concatenate, zip(of_copies, of_paraphrases))
+        long_enough = self.sizes[owners] >= max(rule.min_terms, 1)
+        self.clues, self.clue_items = Postings(clues[long_enough]), owners[long_enough]
+
     def matches(self, block: pa.RecordBatch) -> Columns:
-        """The matches in a block of documents."""
+        """The best match of each item in each of a block of documents."""
         passages, rule = Passages(block["text"]), self.rule
-        alignments = set()
+        close = set()
         for ours, theirs in self._close_pairs(passages):
             starts = passages.start[ours] - self.items.start[theirs]
-            alignments.update(zip(passages.text_no[ours], self.items.text_no[theirs], starts))
-
-        found = []
-        for text_no, item_no, start in alignments:
-            item, stated = self.items.terms_of(item_no), self.answers.terms_of(item_no)
-            slack = STRIDE + len(item) // 2
-            around = passages.terms_of(text_no)[max(start - slack, 0) : start + len(item) + len(stated) + slack]
+            close.update(zip(passages.text_no[ours], self.items.text_no[theirs], starts))
+        alignments = dict(self._around_clues(passages)) | dict.fromkeys(close, 1)
+
+        best = {}
+        for (text_no, item_no, start), at_most in sorted(alignments.items(), key=itemgetter(1), reverse=True):
+            item, so_far = self.items.terms_of(item_no), best.get((text_no, item_no), ())
+            if len(item) < rule.min_terms or so_far >= (at_most, 1):
+                continue
+            around = passages.terms_of(text_no)[max(start - self.slack[item_no], 0) : start + self.reach[item_no]]
             in_order = common_subsequence_length(item.tolist(), around.tolist()) / len(item)
-            if len(item) >= rule.min_terms and in_order >= min(rule.copy_share, rule.paraphrase_share):
-                answered = self._share_found(stated if len(stated) else item[-len(item) // _ANSWER_PART :], around)
-                if in_order >= rule.copy_share or answered >= rule.answer_share:
-                    found.append((text_no, item_no, in_order, answered))
+            if in_order >= min(rule.copy_share, rule.paraphrase_share):
+                answered = self._share_found(self._answer_of(item_no), around)
+                needed = min(rule.copy_share, rule.paraphrase_share if answered >= rule.answer_share else math.inf)
+                if in_order < needed:
+                    continue
+                if (text_no, item_no, start) in close or self._beyond_chance(item_no, around, needed):
+                    best[text_no, item_no] = max(so_far, (in_order, answered))
+        found = [(*pair, *shares) for pair, shares in best.items()]
         text_nos, item_nos, lcs_shares, answer_shares = np.array(found).reshape(-1, 4).T
         return {
             "doc_id": block["doc_id"].take(text_nos.astype(np.int64)),
@@ -132,6 +171,42 @@ class _Search:
             "answer_share": answer_shares,
         }
 
+    def _answer_of(self, item_no: int) -> np.ndarray:
+        item, stated = self.items.terms_of(item_no), self.answers.terms_of(item_no)
+        return stated if len(stated) else item[-len(item) // _ANSWER_PART :]
+
+    def _around_clues(self, passages: Passages) -> Iterator[tuple[tuple[int, int, int], float]]:
+        """Text, item and start of every alignment that would match if order did not count, and its share of terms."""
+        places, rule = places_by_cell(passages.terms), self.rule
+
+        def hopeful(text_nos, item_nos, first_strides, last_strides):
+            begin, end = passages.offsets[text_nos], passages.offsets[text_nos + 1]
+            starts = np.maximum(begin + STRIDE * first_strides - self.slack[item_nos], begin)
+            ends = np.minimum(begin + STRIDE * last_strides + self.reach[item_nos], end)
+            held = self.by_count.shares(item_nos, places, starts, ends)
+            kept = np.flatnonzero(held >= min(rule.copy_share, rule.paraphrase_share))
+            answered = self.by_answer.shares(item_nos[kept], places, starts[kept], ends[kept])
+            kept = kept[(held[kept] >= rule.copy_share) | (answered >= rule.answer_share - _SHARE_SLACK)]
+            surprise = self.by_surprise.shares(item_nos[kept], places, starts[kept], ends[kept])
+            kept = kept[surprise >= self.min_surprise[item_nos[kept]] - _SHARE_SLACK]
+            return kept, held[kept]
+
+        for ours, theirs in self.clues.find(passages.terms):
+            (text_nos, within), item_nos = passages.locate(ours), self.clue_items[theirs]
+            # Clues that lie close together, and all alignments that reach them, are first tested as one stretch.
+            into_stretch = within % self.slack[item_nos]
+            distinct = np.unique(item_nos << PLACE_BITS | ours - into_stretch, return_index=True)[1]
+            text_nos, item_nos, stretches = text_nos[distinct], item_nos[distinct], (within - into_stretch)[distinct]
+            first = (stretches - self.reach[item_nos]) // STRIDE + 1
+            last = (stretches + 2 * self.slack[item_nos]) // STRIDE
+            kept, _ = hopeful(text_nos, item_nos, first, last)
+
+            counts = (last - first + 1)[kept]
+            text_nos, item_nos = np.repeat(text_nos[kept], counts), np.repeat(item_nos[kept], counts)
+            strides = ranges(first[kept], counts)
+            kept, held = hopeful(text_nos, item_nos, strides, strides)
+            yield from zip(zip(text_nos[kept], item_nos[kept], STRIDE * strides[kept]), held)
+
     def _close_pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of the documents' passages, and of the benchmark's passages that are close to them."""
         vectors = unit_rows(passages.times(self.weights, self.basis))
@@ -156,6 +231,25 @@ class _Search:
         our_energy, their_energy = energy(ours), energy(theirs)
         return (our_energy + their_energy - energy(np.hstack((ours, theirs)))) / np.sqrt(our_energy * their_energy)
 
+    def _beyond_chance(self, item_no: int, around: np.ndarray, needed: float) -> bool:
+        """Whether a short stretch holds the ``needed`` share of an item in order, and not in common words alone."""
+        item, step = self.items.terms_of(item_no), math.ceil(self.sizes[item_no] / STRIDE)
+        distinct = np.unique(item)
+        surprises = _surprise(np.abs(self.weights[cells_of(distinct)]).astype(np.float64), len(item))
+        size = int(_SPREAD * len(item)) + step - 1
+        stretches = (around[first : first + size] for first in range(0, len(around), step))
+        return any(
+            common_subsequence_length(item.tolist(), stretch.tolist()) / len(item) >= needed
+            and np.average(np.isin(distinct, stretch), weights=surprises) >= self.min_surprise[item_no] - _SHARE_SLACK
+            for stretch in stretches
+        )
+
     def _share_found(self, answer: np.ndarray, around: np.ndarray) -> float:
         weights = np.abs(self.weights[cells_of(answer)]).astype(np.float64)
         return weights[np.isin(answer, around)].sum() / weights.sum()
+
+
+def _surprise(idf: np.ndarray, item_size: np.ndarray | int) -> np.ndarray:
+    """Minus the logarithm of each term's chance to occur in a stretch that an item may spread over; never zero."""
+    expected = np.exp(1 - idf) * _SPREAD * item_size / STRIDE
+    return np.maximum(-np.log(-np.expm1(-expected)), _SHARE_SLACK)

@@ -43,6 +43,11 @@ class Passages:
         """The hashes of one text's terms, in order."""
         return self.terms[self.offsets[text_no] : self.offsets[text_no + 1]]
 
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text that each of some places in ``terms`` lies in, and the place within that text."""
+        text_nos = np.searchsorted(self.offsets, places, "right") - 1
+        return text_nos, places - self.offsets[text_nos]
+
     def cells(self, passages: np.ndarray) -> np.ndarray:
         """The cells of some passages, one row each."""
         first = self._first_stride[passages]

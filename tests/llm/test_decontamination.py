@@ -66,6 +66,27 @@ def test_a_paraphrase_counts_only_with_its_answer(spark):
     assert _pairs(find_benchmark_matches(docs, benchmark)) == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_short_items_and_their_paraphrases_are_not_lost_in_the_text_around_them(spark):
+    items = [prose(size, 2000 + no) for no, size in enumerate((8, 10, 12, 16, 20) * 8)]
+    planted = {}
+    for no in range(400):
+        item = items[no % 40]
+        if no >= 200:
+            item = edited(item[: -len(item) // 4], len(item) // 2, no) + item[-len(item) // 4 :]
+        planted[no] = prose(no % 67, 3000 + no) + item + prose(no % 3 * 40, 4000 + no)
+    benchmark = _benchmark(spark, [(no, item, None) for no, item in enumerate(items)])
+    matches = find_benchmark_matches(documents(spark, planted.items()), benchmark)
+    # Document 163 happens to hold half of item 30 in order, with the rare term of its answer.
+    assert _pairs(matches) == sorted([(163, 30), *((no, no % 40) for no in planted)], key=repr)
+
+
+def test_scattered_common_words_and_one_rare_term_are_no_paraphrase(spark):
+    rare, common = [f"rare{no}" for no in range(6)], "the of and to in a is that it for".split()
+    scattered = [word for no, own in enumerate([rare[0], *common]) for word in (own, *(f"{x}{no}" for x in "wxyz"))]
+    docs = documents(spark, [(0, scattered), (1, rare + common), *((no, prose(200, no)) for no in range(2, 50))])
+    assert _pairs(find_benchmark_matches(docs, _benchmark(spark, [(1, rare + common, None)]))) == [(1, 1)]
+
+
 def test_odd_repeated_and_clashing_rows_and_empty_tables(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (9, ITEMS[1]), (9, ITEMS[1]), (None, ITEMS[1])])
     docs = docs.withColumns({"item_id": F.lit("old"), "lcs_share": F.lit(2)})
