@@ -52,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of ``benchmark``, copied or paraphrased.
+    """Drop the rows that hold an item of ``benchmark``, copied, paraphrased or as a long excerpt.
 
     Rows are judged by their text alone, so ids may be null or repeated. Null and empty texts stay.
     """

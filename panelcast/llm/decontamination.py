@@ -6,6 +6,7 @@ around the passage is aligned with the whole item. No text is shuffled.
 
 A short or reworded item is diluted by the rest of its passage, so cosines alone miss some. The third pass therefore
 also looks up each item's rarest terms, so many that no match can lack them all, and aligns the text around those.
+Excerpts are found likewise, by looking up every run of terms that is long enough to count as one.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ class MatchRule:
 
     The text around a candidate is a copy if it holds ``copy_share`` of the item's terms in order. It is a paraphrase
     if it holds ``paraphrase_share`` of them in order and, by IDF weight, ``answer_share`` of the answer's terms in
-    any order. An item of fewer than ``min_terms`` terms turns up by chance, and is no evidence.
+    any order. Any text that shares an unbroken run of ``excerpt_terms`` terms with an item is an excerpt, whatever
+    share of the item that is. An item of fewer than ``min_terms`` terms turns up by chance, and is no evidence.
     """
 
     min_latent_cosine: float = 0.35
@@ -62,6 +64,7 @@ class MatchRule:
     paraphrase_share: float = 0.45
     answer_share: float = 0.6
     min_terms: int = 8
+    excerpt_terms: int = 13
 
 
 def find_benchmark_matches(
@@ -139,6 +142,9 @@ class _Search:
         long_enough = self.sizes[owners] >= max(rule.min_terms, 1)
         self.clues, self.clue_items = Postings(clues[long_enough]), owners[long_enough]
 
+        self.gram_places, grams = self.items.grams(rule.excerpt_terms)
+        self.grams = Postings(grams)
+
     def matches(self, block: pa.RecordBatch) -> Columns:
         """The best match of each item in each of a block of documents."""
         passages, rule = Passages(block["text"]), self.rule
@@ -146,7 +152,8 @@ class _Search:
         for ours, theirs in self._close_pairs(passages):
             starts = passages.start[ours] - self.items.start[theirs]
             close.update(zip(passages.text_no[ours], self.items.text_no[theirs], starts))
-        alignments = dict(self._around_clues(passages)) | dict.fromkeys(close, 1)
+        excerpts = set(self._excerpts(passages))
+        alignments = dict(self._around_clues(passages)) | dict.fromkeys(close | excerpts, 1)
 
         best = {}
         for (text_no, item_no, start), at_most in sorted(alignments.items(), key=itemgetter(1), reverse=True):
@@ -155,12 +162,13 @@ class _Search:
                 continue
             around = passages.terms_of(text_no)[max(start - self.slack[item_no], 0) : start + self.reach[item_no]]
             in_order = common_subsequence_length(item.tolist(), around.tolist()) / len(item)
-            if in_order >= min(rule.copy_share, rule.paraphrase_share):
+            excerpt = (text_no, item_no, start) in excerpts
+            if excerpt or in_order >= min(rule.copy_share, rule.paraphrase_share):
                 answered = self._share_found(self._answer_of(item_no), around)
                 needed = min(rule.copy_share, rule.paraphrase_share if answered >= rule.answer_share else math.inf)
-                if in_order < needed:
+                if not excerpt and in_order < needed:
                     continue
-                if (text_no, item_no, start) in close or self._beyond_chance(item_no, around, needed):
+                if excerpt or (text_no, item_no, start) in close or self._beyond_chance(item_no, around, needed):
                     best[text_no, item_no] = max(so_far, (in_order, answered))
         found = [(*pair, *shares) for pair, shares in best.items()]
         text_nos, item_nos, lcs_shares, answer_shares = np.array(found).reshape(-1, 4).T
@@ -175,6 +183,14 @@ class _Search:
         item, stated = self.items.terms_of(item_no), self.answers.terms_of(item_no)
         return stated if len(stated) else item[-len(item) // _ANSWER_PART :]
 
+    def _excerpts(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Text, item and start of every alignment in which the two share a long run of terms."""
+        places, grams = passages.grams(self.rule.excerpt_terms)
+        for ours, theirs in self.grams.find(grams):
+            text_nos, in_text = passages.locate(places[ours])
+            item_nos, in_item = self.items.locate(self.gram_places[theirs])
+            yield from zip(text_nos, item_nos, in_text - in_item)
+
     def _around_clues(self, passages: Passages) -> Iterator[tuple[tuple[int, int, int], float]]:
         """Text, item and start of every alignment that would match if order did not count, and its share of terms."""
         places, rule = places_by_cell(passages.terms), self.rule

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from panelcast.llm.latent import inverse_frequencies
 from panelcast.llm.ragged import offsets_of, owners_of, ranges
-from panelcast.llm.words import mix, split_terms
+from panelcast.llm.words import gram_hashes, mix, split_terms
 
 STRIDE = 16
 N_CELLS = 1 << 18
@@ -48,6 +48,11 @@ class Passages:
         text_nos = np.searchsorted(self.offsets, places, "right") - 1
         return text_nos, places - self.offsets[text_nos]
 
+    def grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The place in ``terms`` and the hash of every ``size`` neighbouring terms of one text."""
+        places = ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - size + 1, 0))
+        return places, gram_hashes(self.terms, size)[places]
+
     def cells(self, passages: np.ndarray) -> np.ndarray:
         """The cells of some passages, one row each."""
         first = self._first_stride[passages]

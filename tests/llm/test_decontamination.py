@@ -60,10 +60,22 @@ def test_a_paraphrase_counts_only_with_its_answer(spark):
     question, answer = ITEMS[2], ["forty", "two"]
     reworded = edited(question[:30], 16, 1) + question[30:]
     texts = [reworded + answer[::-1], reworded + ["seven"], edited(question, 5, 2), answer, question[:20]]
+    texts.append(question[:10] + ["aside"] + question[10:20])
     docs = documents(spark, ((no, prose(50, no) + text + prose(50, 9 + no)) for no, text in enumerate(texts)))
     benchmark = _benchmark(spark, [(1, question, answer)])
-    assert _pairs(find_benchmark_matches(docs, benchmark, answer_column="answer")) == [(0, 1), (2, 1)]
-    assert _pairs(find_benchmark_matches(docs, benchmark)) == [(0, 1), (1, 1), (2, 1)]
+    assert _pairs(find_benchmark_matches(docs, benchmark, answer_column="answer")) == [(0, 1), (2, 1), (4, 1)]
+    assert _pairs(find_benchmark_matches(docs, benchmark)) == [(0, 1), (1, 1), (2, 1), (4, 1)]
+
+
+def test_a_long_excerpt_counts_whatever_share_of_its_item_it_is(spark):
+    short, long = prose(59, 7), ITEMS[3]
+    excerpts = [short[:40], long[:200], long[100:113], long[-13:], long[100:112]]
+    texts = [prose(30, 20 + no) + excerpt + prose(30, 40 + no) for no, excerpt in enumerate(excerpts)]
+    # A run counts only within one document and one item.
+    texts += [long[50:57], long[57:64], short[-7:] + long[:7], long[-7:] + short[:7]]
+    benchmark = _benchmark(spark, [(1, short, None), (2, long, None)])
+    matches = find_benchmark_matches(documents(spark, enumerate(texts)).coalesce(1), benchmark)
+    assert _pairs(matches) == [(0, 1), (1, 2), (2, 2), (3, 2)]
 
 
 def test_short_items_and_their_paraphrases_are_not_lost_in_the_text_around_them(spark):
