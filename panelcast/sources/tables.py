@@ -16,7 +16,7 @@ import logging
 import math
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,6 +88,7 @@ class Table:
     rows_per_file: float | None = None
     file_format: str = "parquet"
     bucket_by: Column | None = None
+    _last_read: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -125,7 +126,13 @@ class Table:
         if buckets_of is not None:
             wanted = {f"bucket={bucket}" for (bucket,) in buckets_of.select(self.bucket_by).distinct().collect()}
             folders = [folder for folder in folders if _bucket_of(folder) in wanted]
-        return self._merged(folders)
+        # Committed folders never change, and listing them takes a request per partition.
+        if (rows := self._last_read.get(tuple(folders))) is None:
+            rows = self._merged(folders)
+            self._last_read.clear()
+            self._last_read[tuple(folders)] = rows
+        # Fresh column identities, so that two reads can be joined.
+        return rows.toDF(*rows.columns)
 
     def last_write(self) -> DataFrame:
         """The rows of the newest write."""

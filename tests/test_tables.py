@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.sources import tables
 from panelcast.sources.files import StoredPath
 from panelcast.sources.tables import Table, by_ticker, store
-from tests.support import current_files, frame, n_writes, stopping_in, tuples
+from tests.support import count_jobs, current_files, frame, n_writes, stopping_in, tuples
 
 SCHEMA = "name STRING, amount INT"
 
@@ -129,3 +129,21 @@ def test_a_write_of_one_ticker_reads_and_rewrites_only_its_bucket(spark, output_
     current = {file.parent.relative_to(output_dir).parts for file in current_files(output_dir, "", "*")}
     assert {commit for commit, name in current if name != bucket} == {"commit=00000001"} and len(current) == 5
     assert table.read().count() == 40
+
+
+@pytest.fixture
+def many_folders(spark, rows, output_dir) -> Table:
+    table = Table(spark, output_dir, SCHEMA, key=["name"], partition_by=["name"], rows_per_file=tables.ONE_FILE)
+    table.write(rows(*((f"n{number}", number) for number in range(80))))
+    return table
+
+
+def test_a_table_is_listed_again_only_after_a_write(spark, rows, many_folders):
+    first = many_folders.read()
+    assert count_jobs(spark, many_folders.read) == 0
+    second = many_folders.read()
+    assert first.join(second, first.amount == second.amount + 1).count() == 79
+
+    Table(spark, many_folders.path, SCHEMA, key=["name"], partition_by=["name"]).write(rows(("n0", -1)))
+    assert tuples(many_folders.read().where("name = 'n0'")) == [("n0", -1)]
+    assert tuples(first.where("name = 'n0'")) == [("n0", 0)]
