@@ -14,8 +14,10 @@ from __future__ import annotations
 import json
 import logging
 import math
+import threading
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -40,7 +42,11 @@ MAX_DELTAS = 64
 EXPORT_ROWS = 1_000_000
 ONE_FILE = math.inf
 
+LISTING_TASKS_PER_CORE = 4
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
 
 _LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, commit INT"
 
@@ -255,7 +261,22 @@ def _load(spark: SparkSession, folders: list[str], file_format: str, schema: Str
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     file_format, format_options = _FORMATS.get(file_format, (file_format, {}))
-    return spark.read.schema(schema).options(**format_options, **options).load(folders, file_format, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**format_options, **options)
+    with _few_listing_tasks(spark):
+        return reader.load(folders, file_format, mode="FAILFAST")
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Unless the session sets a number, Spark starts a task per folder, which costs far more than listing it."""
+    with _listing_lock:
+        if is_unset := spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_LISTING_TASKS)
 
 
 def _folder(number: int) -> str:

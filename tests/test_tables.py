@@ -147,3 +147,20 @@ def test_a_table_is_listed_again_only_after_a_write(spark, rows, many_folders):
     Table(spark, many_folders.path, SCHEMA, key=["name"], partition_by=["name"]).write(rows(("n0", -1)))
     assert tuples(many_folders.read().where("name = 'n0'")) == [("n0", -1)]
     assert tuples(first.where("name = 'n0'")) == [("n0", 0)]
+
+
+def _widest_stage(spark, group: str, action) -> int:
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count_jobs(spark, lambda: (context.setJobGroup(group, "lists folders"), action()))
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
+def test_locating_partitions_takes_a_few_tasks_per_core_unless_the_session_says_otherwise(
+    spark, many_folders, configure
+):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    assert _widest_stage(spark, "locate", many_folders.locations) <= 4 * spark.sparkContext.defaultParallelism
+    assert many_folders.locations().count() == 80 and spark.conf.get(setting, None) is None
+    configure({setting: 3})
+    assert _widest_stage(spark, "locate as told", many_folders.locations) == 3
