@@ -164,3 +164,13 @@ def test_locating_partitions_takes_a_few_tasks_per_core_unless_the_session_says_
     assert many_folders.locations().count() == 80 and spark.conf.get(setting, None) is None
     configure({setting: 3})
     assert _widest_stage(spark, "locate as told", many_folders.locations) == 3
+
+
+def test_reading_back_many_locations_takes_no_listing_task_per_folder(spark, many_folders):
+    located, found = many_folders.locations(), []
+
+    def read_back() -> None:
+        found.append(tables.read_locations(located, many_folders.path, "parquet", "amount INT"))
+
+    assert _widest_stage(spark, "read back", read_back) <= 4 * spark.sparkContext.defaultParallelism
+    assert dict(tuples(found[0].select("name", "amount"))) == {f"n{number}": number for number in range(80)}
