@@ -221,3 +221,18 @@ def test_the_pooled_model_beats_the_mean_on_later_rows(spark, medium_dir):
     np.testing.assert_allclose(curve.base_train_mse, training.target.var(ddof=0))
     np.testing.assert_allclose(curve.val_mse[[0, 100]], [base_error, error])
     assert list(curve.n_trees[curve.is_best]) == [curve.val_mse.idxmin()]
+
+
+def test_a_large_fit_beside_small_ones_may_collect_some_levels_and_shuffle_others(
+    spark, examples, configure, monkeypatch
+):
+    rows = _rows(spark, *examples, group=np.repeat([0, 1, 2], [480, 60, 60]))
+    settings = Settings(n_estimators=2, max_depth=5, min_child_samples=10)
+    in_tasks = _fit(rows, settings).orderBy("part").collect()
+
+    configure({skew.TASK_LIMIT_SETTING: 1000})
+    monkeypatch.setattr(block_boosting, "PAIRS_PER_TASK", (240, 1000))
+    monkeypatch.setattr(block_boosting, "COLLECTED_BYTES", 10_000)
+    for found, expected in zip(_fit(rows, settings).orderBy("part").collect(), in_tasks, strict=True):
+        # A spread fit takes its mean in decimals, and a task in doubles.
+        assert found.nodes == expected.nodes and found.base_score == pytest.approx(expected.base_score, abs=1e-15)
