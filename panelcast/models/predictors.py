@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +18,7 @@ from panelcast.models.boosted_backtest import backtest_boosted
 from panelcast.models.settings import DEFAULT_SETTINGS, Settings, settings_column
 from panelcast.operators.backtest import rows_to_predict
 from panelcast.operators.features import feature_vector, row_hash
+from panelcast.operators.skew import task_limit
 from panelcast.operators.timeline import Timeline
 from panelcast.session import materialize, run_together, scratch_dir
 
@@ -94,8 +95,9 @@ class BoostedTrees:
 class SparkEstimator:
     """Any Spark ML regressor with the usual ``features``, ``label`` and ``prediction`` columns.
 
-    Every refit is a distributed fit of its own. They run ``fits_at_once`` at a time, and each such step stores
+    Every refit is a distributed fit of its own. They run up to ``fits_at_once`` at a time, and each such step stores
     its predictions, so a schedule may be of any length. This suits large groups better than many small ones.
+    Spark ML caches a copy of its rows for each running fit, so the larger the fits, the fewer share a step.
     """
 
     estimator: Estimator
@@ -118,8 +120,21 @@ class SparkEstimator:
             return own.withColumnRenamed("prediction", "y_hat").select(*predicted.columns)
 
         predicted.write.parquet(folder)
-        fits = schedule.select(*timeline.keys, "fit_date").distinct().toLocalIterator()
-        for step in batched(fits, self.fits_at_once):
+        fits = schedule.select(*timeline.keys, "fit_date", "n_train").distinct().orderBy("n_train").toLocalIterator()
+        most_rows = task_limit(spark) * spark.sparkContext.defaultParallelism // len(vector_names(self.n_lags))
+        for step in _in_steps(fits, self.fits_at_once, most_rows):
             forecasts = run_together(spark, *(partial(forecast, fit) for fit in step), at_once=self.fits_at_once)
             reduce(DataFrame.union, forecasts).write.mode("append").parquet(folder)
         return spark.read.schema(predicted.schema).parquet(folder)
+
+
+def _in_steps(fits: Iterable[Row], most_fits: int, most_rows: int) -> Iterator[list[Row]]:
+    """All fits, in steps that keep to both bounds. A fit with more training rows than that has a step to itself."""
+    step = []
+    for fit in fits:
+        if step and (len(step) == most_fits or sum(own.n_train for own in (*step, fit)) > most_rows):
+            yield step
+            step = []
+        step.append(fit)
+    if step:
+        yield step

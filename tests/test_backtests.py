@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from panelcast.models import predictors
 from panelcast.models.predictors import BoostedTrees, Rule, SparkEstimator
 from panelcast.models.settings import Settings
 from panelcast.operators import skew
@@ -71,3 +73,17 @@ def test_a_killed_backtest_resumes_without_losing_or_redoing_a_date(spark, small
     finished = n_writes(output_dir, "resumable_results")
     backtests.continue_backtest(spark, small_dir, output_dir)
     assert n_writes(output_dir, "resumable_results") == finished
+
+
+def test_refits_too_large_to_be_cached_together_take_turns(spark, small_dir, configure):
+    def backtest() -> tuple:
+        with mock.patch.object(predictors, "run_together", wraps=predictors.run_together) as steps:
+            tree = SparkEstimator(DecisionTreeRegressor(maxDepth=1))
+            results = backtests.walk_forward(spark, small_dir, tree, min_train=100, refit_freq=150).toArrow()
+        return results, [len(step.args) - 1 for step in steps.call_args_list]
+
+    together, (n_fits,) = backtest()
+    configure({skew.TASK_LIMIT_SETTING: 100})
+    in_turns, sizes = backtest()
+    assert n_fits > 1 and sizes == [1] * n_fits
+    assert_same_rows(in_turns, together)
