@@ -236,3 +236,11 @@ def test_a_large_fit_beside_small_ones_may_collect_some_levels_and_shuffle_other
     for found, expected in zip(_fit(rows, settings).orderBy("part").collect(), in_tasks, strict=True):
         # A spread fit takes its mean in decimals, and a task in doubles.
         assert found.nodes == expected.nodes and found.base_score == pytest.approx(expected.base_score, abs=1e-15)
+
+
+def test_a_level_of_a_spread_fit_takes_a_single_job(spark, examples, configure, monkeypatch):
+    configure({skew.TASK_LIMIT_SETTING: 0})
+    monkeypatch.setattr(block_boosting, "PAIRS_PER_TASK", (200, 1000))
+    fit = partial(_fit, _rows(spark, *examples))
+    short, long = (count_jobs(spark, partial(fit, Settings(n_estimators=n, max_depth=3))) for n in (1, 8))
+    assert round((long - short) / (7 * 3)) == 1
