@@ -244,3 +244,11 @@ def test_a_level_of_a_spread_fit_takes_a_single_job(spark, examples, configure,
     fit = partial(_fit, _rows(spark, *examples))
     short, long = (count_jobs(spark, partial(fit, Settings(n_estimators=n, max_depth=3))) for n in (1, 8))
     assert round((long - short) / (7 * 3)) == 1
+
+
+def test_many_short_histories_get_the_same_models_however_they_are_bundled(spark, examples, monkeypatch):
+    rows, settings = _rows(spark, *examples, group=np.arange(600) // 10), Settings(n_estimators=3, min_child_samples=2)
+    monkeypatch.setattr(boosting, "TASKS_PER_CORE", 1)
+    together = _fit(rows, settings).orderBy("part").collect()
+    monkeypatch.setattr(boosting, "BUNDLE_VALUES", 1)
+    assert len(together) == 60 and _fit(rows, settings).orderBy("part").collect() == together
