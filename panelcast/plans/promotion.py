@@ -17,7 +17,7 @@ from panelcast.operators.skew import join_lookup
 from panelcast.operators.tracking import logged_runs
 from panelcast.plans.maintenance import candle_upsert, trade_merge
 from panelcast.plans.serving import SERVING_TIME, SERVING_WINDOW_DAYS, publish_last_session
-from panelcast.session import materialize_sized, resolve_output_dir
+from panelcast.session import materialize_sized, resolve_output_dir, run_together
 from panelcast.sources.catalog import read_table
 from panelcast.sources.ledger import browse_entries
 from panelcast.sources.registry import Registry
@@ -96,9 +96,15 @@ def serve_promoted_series(
 ) -> DataFrame:
     """Go live: apply the promotions, then serve the series whose production model is a promoted run's."""
     output_dir = resolve_output_dir(spark, output_dir)
-    live = promote_run(spark, data_dir, output_dir).where("is_live").select("model_name").distinct()
-    series = live.select(F.substr("model_name", F.lit(len(MODEL_PREFIX) + 1)).alias("series_ticker"))
-    return _serve_fresh(materialize_sized(series), data_dir, output_dir, end, window_days)
+
+    def promoted_series() -> DataFrame:
+        live = promote_run(spark, data_dir, output_dir).where("is_live").select("model_name").distinct()
+        series_ticker = F.substr("model_name", F.lit(len(MODEL_PREFIX) + 1)).alias("series_ticker")
+        return materialize_sized(live.select(series_ticker))
+
+    # Promoting is a chain of small jobs, which leave most cores to the merge. The two write different tables.
+    series, history = run_together(spark, promoted_series, lambda: _merged_history(spark, data_dir, output_dir))
+    return _serve_fresh(series, history, data_dir, output_dir, end, window_days)
 
 
 def serve_series(
@@ -115,10 +121,19 @@ def serve_series(
     ``session_pnl`` are replaced, and those that cannot be served are named in ``skipped_series``.
     """
     named = spark.range(1).select(F.explode(F.lit(sorted(set(series))).cast("array<string>")).alias("series_ticker"))
-    return _serve_fresh(named, data_dir, output_dir, end, window_days)
+    return _serve_fresh(named, _merged_history(spark, data_dir, output_dir), data_dir, output_dir, end, window_days)
 
 
-def _serve_fresh(series: DataFrame, data_dir: str, output_dir: str, end: datetime, window_days: int) -> DataFrame:
+def _merged_history(spark: SparkSession, data_dir: str, output_dir: str) -> list[DataFrame]:
+    """The candles and the trades, with the landed responses merged in."""
+    # A merged day has only one candle, so its version no longer matters.
+    candles = candle_upsert(spark, data_dir, output_dir).withColumn("candle_id", F.lit(0))
+    return [candles, trade_merge(spark, data_dir, output_dir)]
+
+
+def _serve_fresh(
+    series: DataFrame, history: list[DataFrame], data_dir: str, output_dir: str, end: datetime, window_days: int
+) -> DataFrame:
     spark = series.sparkSession
     registry = Registry(spark, data_dir, output_dir)
 
@@ -126,9 +141,7 @@ def _serve_fresh(series: DataFrame, data_dir: str, output_dir: str, end: datetim
         recent = rows.where(in_window(end, window_days)).withColumn("series_ticker", series_of())
         return join_lookup(recent, series, ["series_ticker"], "semi")
 
-    # A merged day has only one candle, so its version no longer matters.
-    candles = own(candle_upsert(spark, data_dir, output_dir)).withColumn("candle_id", F.lit(0))
-    trades = own(trade_merge(spark, data_dir, output_dir))
+    candles, trades = map(own, history)
     positions = publish_last_session(candles, trades, series, registry, output_dir)
     versions = registry.versions().select("model_id", "run_id", "version_no", "n_lags")
     columns = ("series_ticker", "ticker", "bar_date", *versions.columns[1:], *RESULT_VALUES)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import threading
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,3 +90,18 @@ def test_killed_promotions_are_completed_once(spark, odd_dir, output_dir):
     registry, promoted = Registry(spark, odd_dir, output_dir), as_pandas(expected).query("status == 'promoted'")
     assert registry.registered.read().count() == promoted.run_id.nunique()
     assert registry.alias_changes.read().count() == len(promoted)
+
+
+def test_going_live_merges_the_history_while_it_promotes(spark, output_dir):
+    both_begun = threading.Barrier(2, timeout=20)
+    promoted = spark.range(1).selectExpr("'model_A' AS model_name", "true AS is_live")
+
+    def meet(*_):
+        both_begun.wait()
+        return promoted
+
+    steps = {"promote_run": meet, "candle_upsert": meet, "trade_merge": mock.Mock(), "_serve_fresh": mock.Mock()}
+    with mock.patch.multiple(promotion, **steps):
+        promotion.serve_promoted_series(spark, "unread", output_dir)
+    steps["trade_merge"].assert_called_once()
+    assert tuples(steps["_serve_fresh"].call_args.args[0]) == [("A",)]
