@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.skew import join_lookup
@@ -19,16 +19,22 @@ def write_documents(rows: DataFrame, path: str, group: str, label: str, root: st
     own, and the lines are sorted into place as the file is written.
     """
     firsts = rows.groupBy(group).agg(F.min(label).alias("first_label"))
-    values = join_lookup(rows, firsts, [group]).select("*", F.posexplode(F.array(*members)))
-    as_object = F.to_json(F.create_map(label, "col"))
-    comma = F.when(F.col(label) == F.col("first_label"), "").otherwise(",")
-    pair = F.concat(comma, as_object.substr(F.lit(2), F.length(as_object) - 2))
-    value_lines = values.select(group, (2 * F.col("pos") + 1).alias("place"), pair.alias("value"), label)
+    is_first = F.col(label) == F.col("first_label")
+
+    def line(place: int, text: Column) -> Column:
+        return F.struct(F.lit(place).alias("place"), text.alias("value"))
+
+    def pair(member: str) -> Column:
+        as_object = F.to_json(F.create_map(label, member))
+        return F.concat(F.when(is_first, "").otherwise(","), as_object.substr(F.lit(2), F.length(as_object) - 2))
 
     openings = [f"{json.dumps(member)}:{{" for member in members]
     frame = [f"{{{json.dumps(root)}:{{{openings[0]}", *("}," + opening for opening in openings[1:]), "}}}"]
-    frame_lines = firsts.select(group, F.posexplode(F.lit(frame))).selectExpr(group, "2 * pos AS place", "col AS value")
+    frame_lines = [line(2 * index, F.lit(text)) for index, text in enumerate(frame)]
+    value_lines = [line(2 * index + 1, pair(member)) for index, member in enumerate(members)]
+    # A group's first row brings the frame along. After a union, Spark may skip the shuffle that unites the lines.
+    lines = F.when(is_first, F.array(*value_lines, *frame_lines)).otherwise(F.array(*value_lines))
 
     layout = {"partition_by": [group], "sort_by": ["place", label], "rows_per_file": ONE_FILE}
     table = Table(rows.sparkSession, path, f"value STRING, {group} STRING", file_format="json_document", **layout)
-    table.replace(value_lines.unionByName(frame_lines, allowMissingColumns=True))
+    table.replace(join_lookup(rows, firsts, [group]).select(group, label, F.inline(lines)))
