@@ -252,3 +252,31 @@ def test_many_short_histories_get_the_same_models_however_they_are_bundled(spark
     together = _fit(rows, settings).orderBy("part").collect()
     monkeypatch.setattr(boosting, "BUNDLE_VALUES", 1)
     assert len(together) == 60 and _fit(rows, settings).orderBy("part").collect() == together
+
+
+def test_gathered_fits_take_no_job_per_level_and_forecast_as_small_ones_do(spark, examples, configure, monkeypatch):
+    rows = _rows(spark, *examples)
+    schema = "part BIGINT, n_train BIGINT, n_test BIGINT, first_test BIGINT, last_test BIGINT"
+    fits, found = frame(spark, schema, [(0, first, 50, first, first + 49) for first in range(300, 600, 50)]), []
+
+    def forecast(n_trees: int) -> None:
+        settings = settings_column(Settings(n_estimators=n_trees, max_depth=3, subsample=0.8, colsample_bytree=0.7))
+        forecasts = boosting.forecast_boosted(rows, fits.select("*", settings), ["part"], "id")
+        found.append(as_pandas(forecasts, ["id"])[["y_hat", "r2_train", "acc_train"]])
+
+    forecast(20)
+    configure({skew.TASK_LIMIT_SETTING: 350 * 5, "spark.panelcast.maxBinnedValuesPerTask": 600 * 5})
+    monkeypatch.setattr(block_boosting, "PAIRS_PER_TASK", (200, 1000))
+    short, long = (count_jobs(spark, partial(forecast, n_trees)) for n_trees in (1, 20))
+    assert long <= 1.1 * short
+    np.testing.assert_allclose(found[2], found[0], rtol=0, atol=1e-12)
+
+
+def test_small_gathered_and_spread_fits_mix_without_changing_a_model(spark, examples, configure):
+    rows = _rows(spark, *examples, group=np.repeat([0, 1, 2, 3], [260, 150, 130, 60]))
+    settings = Settings(n_estimators=2, max_depth=3, min_child_samples=10)
+    in_tasks = _fit(rows, settings).orderBy("part").collect()
+
+    configure({skew.TASK_LIMIT_SETTING: 100 * 5, skew.BINNED_LIMIT_SETTING: 200 * 5})
+    for found, expected in zip(_fit(rows, settings).orderBy("part").collect(), in_tasks, strict=True):
+        assert found.nodes == expected.nodes and found.base_score == pytest.approx(expected.base_score, abs=1e-15)
